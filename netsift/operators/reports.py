@@ -15,11 +15,18 @@ from netsift.operators.ordinal import chunked_positions
 from netsift.rules import ACTIONABLE_LABELS, GAP_ALERT_COUNTS, LABELS, NOISE_LABELS
 
 
-def _miss_key(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("event_type_tier") == "fallback").select(
+def _miss_keyed(df: DataFrame) -> DataFrame:
+    """Rows with the upper-cased type and action key and a fallback flag.
+
+    The fallback test is kept as a column rather than a filter: a filter on
+    the tier would be pushed below the projection that computes the masked
+    message and inline the masking into every rule test.
+    """
+    return df.select(
         "seq",
         F.upper(F.coalesce(F.col("event_type"), F.lit(""))).alias("event_type"),
         F.upper(F.coalesce(F.col("event_action"), F.lit(""))).alias("event_action"),
+        (F.col("event_type_tier") == "fallback").alias("_miss"),
     )
 
 
@@ -44,8 +51,14 @@ def template_counts(events: DataFrame, registry: DataFrame) -> DataFrame:
 
 def gap_report(scored: DataFrame, n: int | None = 10) -> DataFrame:
     """Type and action pairs that fall through to the fallback tier most often."""
-    misses = _miss_key(scored).groupBy("event_type", "event_action").agg(
-        F.count("*").cast("long").alias("miss_count"), F.min("seq").alias("first_seq")
+    misses = (
+        _miss_keyed(scored)
+        .groupBy("event_type", "event_action")
+        .agg(
+            F.count_if(F.col("_miss")).cast("long").alias("miss_count"),
+            F.min(F.when(F.col("_miss"), F.col("seq"))).alias("first_seq"),
+        )
+        .filter(F.col("miss_count") > 0)
     )
     order = [F.col("miss_count").desc(), F.col("first_seq").asc()]
     top = misses.orderBy(*order)
@@ -61,8 +74,9 @@ def gap_report(scored: DataFrame, n: int | None = 10) -> DataFrame:
 
 def gap_alerts(scored: DataFrame, chunk_rows: int = 1 << 22) -> DataFrame:
     """The 10th, 50th and 200th fallback row of each upper-cased type and action."""
-    misses = chunked_positions(_miss_key(scored), ["event_type", "event_action"], chunk_rows)
-    return misses.filter(F.col("_pos").isin(*GAP_ALERT_COUNTS)).select(
+    keyed = _miss_keyed(scored)
+    misses = chunked_positions(keyed, ["event_type", "event_action"], chunk_rows, counted=F.col("_miss"))
+    return misses.filter(F.col("_miss") & F.col("_pos").isin(*GAP_ALERT_COUNTS)).select(
         "event_type", "event_action", F.col("_pos").cast("int").alias("miss_number"), "seq"
     )
 

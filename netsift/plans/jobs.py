@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.config import DEFAULT_CONFIG, TriageConfig
-from netsift.operators.anomaly import anomaly_proximity, counter_anomalies
+from netsift.operators.anomaly import anomaly_proximity as add_anomaly_proximity
+from netsift.operators.anomaly import counter_anomalies
 from netsift.operators.correlate import cluster_keys as add_cluster_keys
 from netsift.operators.correlate import cluster_summary as summarise_clusters
 from netsift.operators.correlate import correlate as add_correlation
@@ -136,13 +137,9 @@ def severity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_type_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed(spark, tables_dir)
-    s = event_type_score_of(F.col("event_type"), F.col("event_action"), mask_message(F.col("message")))
-    return typed.select(
-        "seq",
-        s["score"].alias("event_type_score"),
-        s["confidence"].alias("event_type_confidence"),
-        s["tier"].alias("event_type_tier"),
+    typed = _typed(spark, tables_dir).withColumn("masked", mask_message(F.col("message")))
+    return with_scores(typed, masked_col="masked").select(
+        "seq", "event_type_score", "event_type_confidence", "event_type_tier"
     )
 
 
@@ -150,9 +147,9 @@ def read_counter_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _anomalies(spark, tables_dir)
 
 
-def anomaly_proximity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def anomaly_proximity(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = _typed(spark, tables_dir).select("seq", "event_epoch")
-    out = anomaly_proximity(typed, _anomalies(spark, tables_dir), CFG.anomaly_delta_seconds)
+    out = add_anomaly_proximity(typed, _anomalies(spark, tables_dir), CFG.anomaly_delta_seconds)
     return out.select("seq", "event_epoch", "anomaly_score", "near_count")
 
 
@@ -177,7 +174,7 @@ def novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = _typed(spark, tables_dir)
     e = with_scores(typed.withColumn("masked", mask_message(F.col("message"))), masked_col="masked")
-    e = anomaly_proximity(e, _anomalies(spark, tables_dir), CFG.anomaly_delta_seconds)
+    e = add_anomaly_proximity(e, _anomalies(spark, tables_dir), CFG.anomaly_delta_seconds)
     return with_event_weight(e, CFG).select("seq", "severity_score", "event_type_score", "anomaly_score", "event_weight")
 
 
@@ -285,9 +282,8 @@ def template_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _type_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed(spark, tables_dir)
-    s = event_type_score_of(F.col("event_type"), F.col("event_action"), mask_message(F.col("message")))
-    return typed.select("seq", "event_type", "event_action", s["tier"].alias("event_type_tier"))
+    typed = _typed(spark, tables_dir).withColumn("masked", mask_message(F.col("message")))
+    return with_scores(typed, masked_col="masked").select("seq", "event_type", "event_action", "event_type_tier")
 
 
 def gap_report(spark: SparkSession, tables_dir: str, n: int | None = 10) -> DataFrame:
