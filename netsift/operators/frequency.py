@@ -18,6 +18,8 @@ a time get 0 and are not counted for others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +33,19 @@ def burst_frequency(
     template_col: str = "template_id",
     epoch_col: str = "event_epoch",
     seq: str = "seq",
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
-    """Adds `frequency` (bigint) to rows with `seq`, template and epoch columns."""
+    """Adds `frequency` (bigint) to rows with `seq`, template and epoch columns.
+
+    The positioned rows feed both the per-(template, m) count table and the
+    join back to it; `stage`, when given, materialises them once so that
+    the chunked window is not computed twice.
+    """
     timed = F.col(epoch_col).isNotNull()
     o = chunked_positions(df, [template_col], chunk_rows, seq=seq, counted=timed, running_max=epoch_col)
-    o = o.withColumn("_m", F.when(timed, F.col("_runmax")))
+    o = o.withColumn("_m", F.when(timed, F.col("_runmax"))).drop("_runmax", "_chunk")
+    if stage is not None:
+        o = stage(o, "positions")
 
     counts = o.filter(F.col("_m").isNotNull()).groupBy(template_col, "_m").agg(F.count("*").alias("_n"))
     older = (
@@ -47,7 +57,7 @@ def burst_frequency(
 
     out = o.join(counts, [template_col, "_m"], "left")
     freq = F.when(timed, F.col("_pos") - 1 - F.col("_older")).otherwise(F.lit(0)).cast("long")
-    return out.withColumn("frequency", freq).drop("_m", "_older", "_pos", "_runmax", "_chunk")
+    return out.withColumn("frequency", freq).drop("_m", "_older", "_pos")
 
 
 def window_occupancy(freq: DataFrame, template_col: str = "template_id", epoch_col: str = "event_epoch") -> DataFrame:

@@ -20,22 +20,21 @@ from netsift.functions.numeric import round4
 from netsift.operators.ordinal import chunked_positions
 
 
-def _history_stats(hist: Column, f: Column) -> dict[str, Column]:
-    n = F.size(hist)
-    total = F.aggregate(hist, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
-    avg = F.try_divide(total, n.cast("double"))
-    var = F.try_divide(
-        F.aggregate(hist, F.lit(0.0), lambda acc, x: acc + (x.cast("double") - avg) * (x.cast("double") - avg)),
-        n.cast("double"),
-    )
-    sd = F.sqrt(var)
+def _history_stats(n: Column, s1: Column, s2: Column, f: Column) -> dict[str, Column]:
+    """Mean, population deviation and z from the count, sum and sum of squares of
+    the history. The variance numerator n*s2 - s1^2 is an exact integer, so the
+    deviation is the correctly rounded square root, with no per-element pass."""
+    nd = n.cast("double")
+    avg = F.try_divide(s1.cast("double"), nd)
+    sd = F.try_divide(F.sqrt((n * s2 - s1 * s1).cast("double")), nd)
     fd = f.cast("double")
     z = F.try_divide(fd - avg, sd + F.lit(1e-9))
     return {"n": n, "avg": avg, "z": z, "f": fd}
 
 
-def novelty_of(hist: Column, f: Column) -> Column:
-    s = _history_stats(hist, f)
+def novelty_of(n: Column, s1: Column, s2: Column, f: Column) -> Column:
+    """Novelty from the history statistics (count n, sum s1, sum of squares s2)."""
+    s = _history_stats(n, s1, s2, f)
     score = (
         F.when(s["n"] == 0, F.lit(1.0))
         .when(s["avg"] == 0, F.lit(1.0))
@@ -45,36 +44,49 @@ def novelty_of(hist: Column, f: Column) -> Column:
     return round4(score)
 
 
-def spike_z(hist: Column, f: Column) -> Column:
+def spike_z(n: Column, s1: Column, s2: Column, f: Column) -> Column:
     """z-score of a spike, or null when the row is not a spike."""
-    s = _history_stats(hist, f)
+    s = _history_stats(n, s1, s2, f)
     return F.when((s["n"] > 0) & (s["avg"] != 0) & (s["z"] > 2.0), s["z"])
 
 
+def history_stats() -> tuple[Column, Column, Column]:
+    """The history columns added by `with_history`."""
+    return F.col("_hn"), F.col("_hs1"), F.col("_hs2")
+
+
 def with_history(
     df: DataFrame,
     history: int = 30,
     chunk_rows: int = 1 << 22,
     seq: str = "seq",
 ) -> DataFrame:
-    """Adds `_hist`: frequencies of the previous `history` rows of the same key."""
+    """Adds `_hn`, `_hs1`, `_hs2`: count, sum and sum of squares of the
+    frequencies of the previous `history` rows of the same key."""
     d = df.withColumn("_kt", F.upper(F.coalesce(F.col("event_type"), F.lit("")))).withColumn(
         "_ka", F.upper(F.coalesce(F.col("event_action"), F.lit("")))
     )
     o = chunked_positions(d, ["_kt", "_ka"], chunk_rows, seq=seq).drop("_chunk")
     block = max(chunk_rows, history + 1)
-    o = o.withColumn("_kc", F.floor((F.col("_pos") - 1) / F.lit(block)).cast("long"))
-    main = o.withColumn("_ctx", F.lit(False))
-    context = o.filter(F.pmod(F.col("_pos") - 1, F.lit(block)) >= block - history).select(
-        *[c for c in o.columns if c != "_kc"], (F.col("_kc") + 1).alias("_kc"), F.lit(True).alias("_ctx")
+    # Each row belongs to block (pos-1)/block; the last `history` rows of a block
+    # are also sent to the next block as context, in the same pass (no union).
+    kc = F.floor((F.col("_pos") - 1) / F.lit(block)).cast("long")
+    tail = F.pmod(F.col("_pos") - 1, F.lit(block)) >= block - history
+    copies = F.when(tail, F.array(F.struct(kc.alias("kc"), F.lit(False).alias("ctx")), F.struct((kc + 1).alias("kc"), F.lit(True).alias("ctx")))).otherwise(
+        F.array(F.struct(kc.alias("kc"), F.lit(False).alias("ctx")))
     )
-    u = main.unionByName(context)
+    u = o.withColumn("_copy", F.explode(copies)).withColumn("_kc", F.col("_copy.kc")).withColumn("_ctx", F.col("_copy.ctx")).drop("_copy")
     w = Window.partitionBy("_kt", "_ka", "_kc").orderBy("_pos").rowsBetween(-history, -1)
-    u = u.withColumn("_hist", F.collect_list(F.col("frequency")).over(w))
+    f = F.col("frequency").cast("long")
+    u = (
+        u.withColumn("_hn", F.count(f).over(w))
+        .withColumn("_hs1", F.coalesce(F.sum(f).over(w), F.lit(0)).cast("long"))
+        .withColumn("_hs2", F.coalesce(F.sum(f * f).over(w), F.lit(0)).cast("long"))
+    )
     return u.filter(~F.col("_ctx")).drop("_ctx", "_kc", "_kt", "_ka", "_pos")
 
 
 def novelty(df: DataFrame, history: int = 30, chunk_rows: int = 1 << 22, seq: str = "seq") -> DataFrame:
     """Adds `novelty_score` to rows with seq, event_type, event_action and frequency."""
     h = with_history(df, history, chunk_rows, seq)
-    return h.withColumn("novelty_score", novelty_of(F.col("_hist"), F.col("frequency"))).drop("_hist")
+    return h.withColumn("novelty_score", novelty_of(*history_stats(), F.col("frequency"))).drop("_hn", "_hs1", "_hs2")

@@ -4,8 +4,9 @@ A window partitioned only by the key puts every row of a hot key (a storm
 of one message kind) into one task. Here the window is partitioned by the
 key *and* a chunk of the sequence number, so no window partition holds more
 than `chunk_rows` sequence numbers. A small per-(key, chunk) summary —
-counts and maxima — is prefix-summed over chunks and joined back, which
-turns the local values into exact per-key values.
+counts and maxima, aggregated straight from the input with map-side partial
+aggregation — is prefix-summed over chunks and joined back, which turns the
+local values into exact per-key values.
 
 Keys must be non-null; callers coalesce them.
 """
@@ -38,23 +39,21 @@ def chunked_positions(
       (all rows when `counted` is None), or the running sum of `weight`;
     - `_runmax`: running maximum of `running_max`, this row included, when given;
     - `_total`: counted rows of the key, when `with_total`.
+
+    The rows are shuffled once (by key and chunk); the summary is computed
+    from the input, not from the windowed rows, so the window runs once.
     """
-    d = df.withColumn(CHUNK, chunk_of(seq, chunk_rows))
     if weight is not None:
         one = weight
     elif counted is not None:
         one = F.when(counted, 1).otherwise(0)
     else:
         one = F.lit(1)
-    d = d.withColumn("_one", one)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(seq)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_lpos", F.sum("_one").over(upto))
+    d = df.withColumn(CHUNK, chunk_of(seq, chunk_rows)).withColumn("_one", one)
+
     aggs = [F.sum("_one").alias("_ccount")]
     if running_max is not None:
-        d = d.withColumn("_lmax", F.max(running_max).over(upto))
         aggs.append(F.max(running_max).alias("_cmax"))
-
     summary = d.groupBy(*keys, CHUNK).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(CHUNK)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -63,9 +62,15 @@ def chunked_positions(
         cols.append(F.max("_cmax").over(before).alias("_pmax"))
     if with_total:
         cols.append(F.sum("_ccount").over(Window.partitionBy(*keys)).alias("_total"))
-    # Re-partition the small summary like the windowed rows so the join keeps
-    # their partitioning instead of re-shuffling the large side by the key alone.
-    summary = summary.select(*cols).repartition(*keys, CHUNK) if keys else summary.select(*cols)
+    # Partition the small summary like the windowed rows so the join keeps
+    # their partitioning instead of re-shuffling the large side.
+    summary = summary.select(*cols).repartition(*keys, CHUNK)
+
+    w = Window.partitionBy(*keys, CHUNK).orderBy(seq)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_lpos", F.sum("_one").over(upto))
+    if running_max is not None:
+        d = d.withColumn("_lmax", F.max(running_max).over(upto))
 
     out = d.join(summary, [*keys, CHUNK], "inner")
     out = out.withColumn("_pos", (F.col("_before") + F.col("_lpos")).cast("long"))

@@ -9,6 +9,8 @@ write them under a fresh folder of the session's shared work area
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from netsift.operators.score import (
 )
 from netsift.functions.text import mask_message
 from netsift.plans.pipeline import SCORED_COLUMNS, collector_events, score_events, typed_events
-from netsift.session import work_dir, write_table
+from netsift.session import Stager, work_dir, write_table
 from netsift.sinks.text_reports import cluster_report_lines, explain_rows, ranked_lines, write_lines
 from netsift.sources.tables import (
     read_collector_events,
@@ -68,12 +70,22 @@ def _notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_template_notes(spark, _path(tables_dir, "template_notes"))
 
 
+def materialized(spark: SparkSession, name: str, build: Callable[[Stager], DataFrame]) -> DataFrame:
+    """Run `build` with a stager for its intermediate tables, write its result
+    to a fresh folder of the work area, drop the intermediates and return the
+    written table."""
+    stage = Stager(spark, name + "-stages")
+    try:
+        return write_table(build(stage), work_dir(spark, name))
+    finally:
+        stage.close()
+
+
 def scored_table(spark: SparkSession, tables_dir: str, with_counters: bool = False, name: str = "scored") -> DataFrame:
     """Score the log lines once and write the full scored table (all internal
     columns) to the work area; later steps read the written table."""
     anomalies = _anomalies(spark, tables_dir) if with_counters else None
-    scored = score_events(_typed(spark, tables_dir), CFG, anomalies)
-    return write_table(scored, work_dir(spark, name))
+    return materialized(spark, name, lambda stage: score_events(_typed(spark, tables_dir), CFG, anomalies, stage=stage))
 
 
 # --- sources and parsing -------------------------------------------------------------
@@ -153,22 +165,29 @@ def anomaly_proximity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", "event_epoch", "anomaly_score", "near_count")
 
 
+def _frequencies(spark: SparkSession, tables_dir: str, stage: Stager, *extra: str) -> DataFrame:
+    typed = stage(_typed(spark, tables_dir).select("seq", "template_id", "event_epoch", *extra), "typed")
+    return add_frequency(typed, CFG.frequency_window_seconds, CFG.chunk_rows, stage=stage)
+
+
 def burst_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed(spark, tables_dir).select("seq", "template_id", "event_epoch")
-    return add_frequency(typed, CFG.frequency_window_seconds, CFG.chunk_rows).select(
-        "seq", "template_id", "event_epoch", "frequency"
+    return materialized(
+        spark,
+        "burst_frequency",
+        lambda stage: _frequencies(spark, tables_dir, stage).select("seq", "template_id", "event_epoch", "frequency"),
     )
 
 
 def window_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed(spark, tables_dir).select("seq", "template_id", "event_epoch")
-    return occupancy_of(add_frequency(typed, CFG.frequency_window_seconds, CFG.chunk_rows))
+    return materialized(spark, "window_occupancy", lambda stage: occupancy_of(_frequencies(spark, tables_dir, stage)))
 
 
 def novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed(spark, tables_dir).select("seq", "template_id", "event_epoch", "event_type", "event_action")
-    freq = add_frequency(typed, CFG.frequency_window_seconds, CFG.chunk_rows)
-    return add_novelty(freq, CFG.history_window, CFG.chunk_rows).select("seq", "frequency", "novelty_score")
+    def build(stage: Stager) -> DataFrame:
+        freq = _frequencies(spark, tables_dir, stage, "event_type", "event_action")
+        return add_novelty(freq, CFG.history_window, CFG.chunk_rows).select("seq", "frequency", "novelty_score")
+
+    return materialized(spark, "novelty", build)
 
 
 def event_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,11 +200,13 @@ def event_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- correlation ------------------------------------------------------------------------
 
 
-def _correlated(spark: SparkSession, tables_dir: str, running: bool) -> DataFrame:
+def _correlated(spark: SparkSession, tables_dir: str, running: bool, stage: Stager | None = None) -> DataFrame:
     typed = _typed(spark, tables_dir).select(
         "seq", "timestamp", "host", "service", "event_type", "event_action", "event_epoch"
     )
     keyed = add_cluster_keys(typed, CFG.correlation_window_seconds)
+    if stage is not None:
+        keyed = stage(keyed, "keyed")
     return add_correlation(keyed, CFG.chunk_rows, running=running)
 
 
@@ -195,27 +216,37 @@ def cluster_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def correlate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _correlated(spark, tables_dir, False).select(
-        "seq", "cluster_key", "cluster_size", "correlation_score", "correlation_id"
+    return materialized(
+        spark,
+        "correlate",
+        lambda stage: _correlated(spark, tables_dir, False, stage).select(
+            "seq", "cluster_key", "cluster_size", "correlation_score", "correlation_id"
+        ),
     )
 
 
 def correlate_running(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _correlated(spark, tables_dir, True).select(
-        "seq", "cluster_key", F.col("cluster_size").alias("size"), "correlation_score", "correlation_id"
+    return materialized(
+        spark,
+        "correlate_running",
+        lambda stage: _correlated(spark, tables_dir, True, stage).select(
+            "seq", "cluster_key", F.col("cluster_size").alias("size"), "correlation_score", "correlation_id"
+        ),
     )
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summarise_clusters(_correlated(spark, tables_dir, False))
+    return materialized(
+        spark, "cluster_summary", lambda stage: summarise_clusters(_correlated(spark, tables_dir, False, stage))
+    )
 
 
 # --- scoring ----------------------------------------------------------------------------
 
 
 def _scored_lazy(spark: SparkSession, tables_dir: str, with_counters: bool = False) -> DataFrame:
-    anomalies = _anomalies(spark, tables_dir) if with_counters else None
-    return score_events(_typed(spark, tables_dir), CFG, anomalies)
+    """The written scored table; reports on top of it are lazy scans of it."""
+    return scored_table(spark, tables_dir, with_counters, "scored-counters" if with_counters else "scored")
 
 
 def score_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,7 +370,7 @@ def write_ranked_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    correlated = _correlated(spark, tables_dir, False)
+    correlated = materialized(spark, "correlated", lambda stage: _correlated(spark, tables_dir, False, stage))
     return _written_lines(cluster_report_lines(correlated, CFG.chunk_rows), work_dir(spark, "cluster_report"))
 
 
@@ -356,13 +387,18 @@ def explain_critical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _collector_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_collector_events(spark, _path(tables_dir, "collector_events"))
-    events = write_table(collector_events(raw, CFG), work_dir(spark, "collector_sequenced"))
-    return score_events(events, CFG, None)
+    """Collector events sequenced in arrival order, scored and written once."""
+
+    def build(stage: Stager) -> DataFrame:
+        raw = read_collector_events(spark, _path(tables_dir, "collector_events"))
+        events = stage(collector_events(raw, CFG), "sequenced")
+        return score_events(events, CFG, None, stage=stage)
+
+    return materialized(spark, "score_collector_events", build)
 
 
 def score_collector_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = write_table(_collector_scored(spark, tables_dir), work_dir(spark, "score_collector_events"))
+    scored = _collector_scored(spark, tables_dir)
     return scored.select(
         "event_id", "host", "event_type", "event_action", "template_id", "severity_score", "event_type_score",
         "event_type_tier", "frequency", "novelty_score", "event_weight", "correlation_id", "correlation_score",
@@ -381,7 +417,7 @@ def triage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score once, then deliver every side output from the written table:
     ranked report, cluster report, top-10 gap report and the summary row."""
     root = work_dir(spark, "triage_run")
-    scored = write_table(_scored_lazy(spark, tables_dir), root + "/scored")
+    scored = scored_table(spark, tables_dir, name="triage_run-scored")
     ranked = rank(scored, None, chunk_rows=CFG.chunk_rows)
     _written_lines(ranked_lines(ranked), root + "/ranked_report")
     _written_lines(cluster_report_lines(scored, CFG.chunk_rows), root + "/cluster_report")

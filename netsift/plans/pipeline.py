@@ -9,6 +9,8 @@ the event rows plus small summary tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ from netsift.operators.anomaly import anomaly_proximity
 from netsift.operators.correlate import cluster_keys, correlate
 from netsift.operators.frequency import burst_frequency
 from netsift.operators.lookup import with_scores
-from netsift.operators.novelty import novelty_of, spike_z, with_history
+from netsift.operators.novelty import history_stats, novelty_of, spike_z, with_history
 from netsift.operators.parse import classify, parse_syslog, template_id_of
 from netsift.operators.score import with_event_weight, with_importance
+from netsift.session import spread
 
 SCORED_COLUMNS = (
     "seq",
@@ -50,7 +53,7 @@ SCORED_COLUMNS = (
 
 def typed_events(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed lines with template id, event time and epoch."""
-    parsed = parse_syslog(lines, keep)
+    parsed = parse_syslog(spread(lines), keep)
     ts = parse_header_time(F.col("timestamp"), cfg.year)
     return (
         parsed.withColumn("template_id", template_id_of(F.col("service"), F.col("event_action")))
@@ -64,6 +67,7 @@ def score_events(
     cfg: TriageConfig = DEFAULT_CONFIG,
     anomalies: DataFrame | None = None,
     running_correlation: bool = False,
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Score typed events.
 
@@ -72,20 +76,26 @@ def score_events(
     keeps those (message replaced by its masked form) and adds every feature
     and score, plus cluster_key, member, near_count and novelty_z for the
     reports built on top.
+
+    Every per-row rule (masking, the type-score cascade, the anomaly band
+    join, cluster keys) runs first as one narrow pass; `stage`, when given,
+    materialises that pass once, because each order-sensitive window below
+    reads its input more than once.
     """
-    e = events.withColumn("_raw_message", F.col("message")).withColumn("message", mask_message(F.col("message")))
+    e = events.withColumn("message", mask_message(F.col("message")))
     e = with_scores(e, masked_col="message")
     e = anomaly_proximity(e, anomalies, cfg.anomaly_delta_seconds)
-    e = burst_frequency(e, cfg.frequency_window_seconds, cfg.chunk_rows)
+    e = cluster_keys(e, cfg.correlation_window_seconds)
+    if stage is not None:
+        e = stage(e, "enriched")
+    e = burst_frequency(e, cfg.frequency_window_seconds, cfg.chunk_rows, stage=stage)
     e = with_history(e, cfg.history_window, cfg.chunk_rows)
-    e = e.withColumn("novelty_score", novelty_of(F.col("_hist"), F.col("frequency"))).withColumn(
-        "novelty_z", spike_z(F.col("_hist"), F.col("frequency"))
-    ).drop("_hist")
+    e = e.withColumn("novelty_score", novelty_of(*history_stats(), F.col("frequency"))).withColumn(
+        "novelty_z", spike_z(*history_stats(), F.col("frequency"))
+    ).drop("_hn", "_hs1", "_hs2")
     e = with_event_weight(e, cfg)
-    e = cluster_keys(e, cfg.correlation_window_seconds)
     e = correlate(e, cfg.chunk_rows, running=running_correlation)
-    e = with_importance(e, cfg)
-    return e.drop("_raw_message")
+    return with_importance(e, cfg)
 
 
 def score_logs(

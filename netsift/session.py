@@ -52,6 +52,51 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as parquet at `path` (replacing it) and read it back, cutting lineage."""
-    df.write.mode("overwrite").parquet(path)
+    """Write `df` as parquet at the fresh folder `path` and read it back, cutting lineage.
+
+    The folder must not exist yet: nothing is ever replaced.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer partitions than
+    the cluster has (one large row group, one small file); a scan that is
+    already split widely is left alone, so large inputs are never re-shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
+
+
+class Stager:
+    """Materialises intermediate tables of one job run.
+
+    Each stage is written as parquet under one fresh folder of the shared
+    work area (`spark.checkpoint.dir`), so a lost executor never forces the
+    plan before it to be recomputed, and later steps that read a stage twice
+    scan a table instead of re-running its lineage. `close()` removes that
+    folder — only ever the folder this object created.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_dir(spark, name)
+        self._count = 0
+
+    def __call__(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        self._count += 1
+        return write_table(df, f"{self.root}/{self._count:02d}-{name}")
+
+    def close(self) -> None:
+        if self._count:
+            _delete_folder(self.spark, self.root)
+            self._count = 0
