@@ -21,6 +21,22 @@ def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Column layout of a stored log-line table.
+LINES_SCHEMA = "line_id bigint, source_file string, line_no bigint, received_at timestamp_ntz, value string"
+
+
+def read_syslog_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Log-line files arriving in a folder, as a stream with the columns of
+    `read_stored_lines`. Files are taken oldest first, so lines must land in
+    line_id order; `files_per_batch` bounds the size of one micro-batch."""
+    reader = spark.readStream.schema(LINES_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).select(
+        F.col("line_id").alias("seq"), "source_file", "line_no", "received_at", "value"
+    )
+
+
 def read_syslog(spark: SparkSession, path: str) -> DataFrame:
     """Log lines as text rows ready for parsing: seq, source_file, line_no, received_at, value,
     with one leading byte-order mark removed from value and nothing else changed."""

@@ -1,0 +1,203 @@
+"""Keyed state for the live forms of the order-sensitive features.
+
+Each processor runs under `groupBy(key).transformWithStateInPandas`. Within
+a micro-batch it sorts its key's rows by `seq` (the line order) and walks
+them once, carrying a small state between micro-batches in the state store.
+Processors emit integers only (counts, sums, sizes); every score and id is
+then computed on the JVM with the same Column expressions as the batch
+jobs, so stream and batch agree to the last bit.
+
+State per key is bounded: at most W + 1 (time, count) pairs for the burst
+window, the last H frequencies for novelty, one counter otherwise, and k
+(score, seq) pairs for a top-k bucket.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+
+def _ordered(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """All of this key's rows in this micro-batch, in line order."""
+    return pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable").reset_index(drop=True)
+
+
+class BurstWindow(StatefulProcessor):
+    """Per template: the trailing-window queue of event times, as counts per
+    running-maximum time. A row at time t raises the running maximum m to
+    max(m, t), evicts times below m - W, takes the remaining count as its
+    frequency and then joins the window. Rows without a time get 0 and
+    leave the state alone."""
+
+    def __init__(self, window_seconds: int, epoch_col: str = "event_epoch"):
+        self.window = window_seconds
+        self.epoch_col = epoch_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.runmax = handle.getValueState("runmax", "m long")
+        self.counts = handle.getListState("counts", "m long, c long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _ordered(rows)
+        m = self.runmax.get()[0] if self.runmax.exists() else None
+        window: dict[int, int] = {}
+        if self.counts.exists():
+            for mm, c in self.counts.get():
+                window[int(mm)] = int(c)
+        out = []
+        for t in pdf[self.epoch_col]:
+            if pd.isna(t):
+                out.append(0)
+                continue
+            t = int(t)
+            m = t if m is None else max(m, t)
+            for old in [x for x in window if x < m - self.window]:
+                del window[old]
+            out.append(sum(window.values()))
+            window[m] = window.get(m, 0) + 1
+        if m is not None:
+            self.runmax.update((m,))
+            self.counts.put([(k, v) for k, v in sorted(window.items())])
+        yield pdf.assign(frequency=pd.Series(out, dtype="int64"))
+
+    def close(self) -> None:
+        pass
+
+
+class History(StatefulProcessor):
+    """Per upper-cased type and action: the frequencies of the last H rows.
+    Each row is given the count, sum and sum of squares of the history
+    before it joins (score first, then add to history)."""
+
+    def __init__(self, history: int):
+        self.history = history
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.hist = handle.getListState("hist", "f long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _ordered(rows)
+        hist = [int(x[0]) for x in self.hist.get()] if self.hist.exists() else []
+        n, s1, s2 = [], [], []
+        for f in pdf["frequency"]:
+            n.append(len(hist))
+            s1.append(sum(hist))
+            s2.append(sum(x * x for x in hist))
+            hist.append(int(f))
+            if len(hist) > self.history:
+                hist = hist[-self.history :]
+        self.hist.put([(x,) for x in hist])
+        yield pdf.assign(
+            hist_n=pd.Series(n, dtype="int64"), hist_sum=pd.Series(s1, dtype="int64"), hist_sumsq=pd.Series(s2, dtype="int64")
+        )
+
+    def close(self) -> None:
+        pass
+
+
+class RunningCount(StatefulProcessor):
+    """Per key: rows seen so far. Each row gets its 1-based number in line
+    order (the cluster size as of its arrival); earlier rows are never
+    revised."""
+
+    def __init__(self, out_col: str = "member"):
+        self.out_col = out_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _ordered(rows)
+        start = self.count.get()[0] if self.count.exists() else 0
+        numbers = pd.Series(range(start + 1, start + len(pdf) + 1), dtype="int64")
+        self.count.update((start + len(pdf),))
+        yield pdf.assign(**{self.out_col: numbers})
+
+    def close(self) -> None:
+        pass
+
+
+class MissAlerts(StatefulProcessor):
+    """Per upper-cased type and action: number of fallback-tier rows so far.
+    Emits only the rows whose number is one of the alert points."""
+
+    def __init__(self, alert_points: tuple[int, ...]):
+        self.points = set(alert_points)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _ordered(rows)
+        start = self.count.get()[0] if self.count.exists() else 0
+        numbers = pd.Series(range(start + 1, start + len(pdf) + 1), dtype="int64")
+        self.count.update((start + len(pdf),))
+        hits = pdf.assign(miss_number=numbers.astype("int32"))[numbers.isin(self.points).to_numpy()]
+        yield hits[["event_type", "event_action", "miss_number", "seq"]]
+
+    def close(self) -> None:
+        pass
+
+
+class KeyTotals(StatefulProcessor):
+    """Per key (a group and a salt): running row count and smallest seq.
+    Emits one row per key and micro-batch with the totals so far; the count
+    only grows, so the final totals of a key are those of its largest count."""
+
+    def __init__(self, key_cols: tuple[str, ...]):
+        self.key_cols = key_cols
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getValueState("totals", "n long, first long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        n, first = self.totals.get() if self.totals.exists() else (0, None)
+        n = int(n) + len(pdf)
+        low = int(pdf["seq"].min())
+        first = low if first is None else min(int(first), low)
+        self.totals.update((n, first))
+        row = {c: [v] for c, v in zip(self.key_cols, key)}
+        row.update({"running_count": pd.Series([n], dtype="int64"), "first_seq": pd.Series([first], dtype="int64")})
+        yield pd.DataFrame(row)
+
+    def close(self) -> None:
+        pass
+
+
+class TopEntries(StatefulProcessor):
+    """Per bucket: the k best (score desc, seq asc) rows seen so far.
+
+    Emits every row at the moment it enters its bucket's top k. Any row of
+    the final overall top k must have entered its bucket's top k on arrival,
+    so the emitted rows always contain the overall top k, and the log stays
+    small (about k log n entries per bucket)."""
+
+    def __init__(self, k: int, score_col: str = "importance_score"):
+        self.k = k
+        self.score_col = score_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.best = handle.getListState("best", "score double, seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _ordered(rows)
+        best = [(float(s), int(q)) for s, q in self.best.get()] if self.best.exists() else []
+        entered = []
+        for i, (score, seq) in enumerate(zip(pdf[self.score_col], pdf["seq"])):
+            item = (float(score), int(seq))
+            best.append(item)
+            best.sort(key=lambda x: (-x[0], x[1]))
+            if len(best) > self.k:
+                dropped = best.pop()
+                if dropped == item:
+                    continue
+            entered.append(i)
+        self.best.put(best)
+        yield pdf.iloc[entered]
+
+    def close(self) -> None:
+        pass
