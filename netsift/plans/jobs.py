@@ -9,6 +9,7 @@ write them under a fresh folder of the session's shared work area
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from netsift.operators.score import (
 from netsift.functions.text import mask_message
 from netsift.plans.pipeline import SCORED_COLUMNS, collector_events, score_events, typed_events
 from netsift.session import Stager, work_dir, write_table
-from netsift.sinks.text_reports import cluster_report_lines, explain_rows, ranked_lines, write_lines
+from netsift.sinks.text_reports import cluster_report_lines, explain_blocks, explain_rows, ranked_lines, write_blocks, write_lines
 from netsift.sources.tables import (
     read_collector_events,
     read_counter_samples,
@@ -46,6 +47,14 @@ from netsift.sources.tables import (
 )
 
 CFG: TriageConfig = DEFAULT_CONFIG
+SQL_DIR = os.path.dirname(os.path.abspath(__file__))
+
+
+def reference_sql(name: str) -> str:
+    """Text of a reference SQL statement kept beside the jobs (`<name>.sql`),
+    written for DuckDB over the tables registered as views under their names."""
+    with open(os.path.join(SQL_DIR, name + ".sql"), encoding="utf-8") as f:
+        return f.read()
 RANK_COLUMNS = ("rank", "seq", "importance_score", "label", "host", "template_id")
 RECORD_COLUMNS = ("seq", "host", "template_id", "importance_score", "label", "correlation_id")
 
@@ -375,8 +384,12 @@ def write_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = explain_rows(_scored_lazy(spark, tables_dir))
-    return write_table(rows, work_dir(spark, "explain_scores"))
+    """Audit rows of every scored event, written as a table, plus the same
+    breakdown as a text export (one block per event, in line order)."""
+    scored = _scored_lazy(spark, tables_dir)
+    root = work_dir(spark, "explain_scores")
+    write_blocks(explain_blocks(scored), root + "/text")
+    return write_table(explain_rows(scored), root + "/rows")
 
 
 def explain_critical(spark: SparkSession, tables_dir: str) -> DataFrame:

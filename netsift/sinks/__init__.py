@@ -2,9 +2,11 @@
 
 from netsift.sinks.text_reports import (
     cluster_report_lines,
+    explain_blocks,
     explain_rows,
     ranked_lines,
+    write_blocks,
     write_lines,
 )
 
-__all__ = ["cluster_report_lines", "explain_rows", "ranked_lines", "write_lines"]
+__all__ = ["cluster_report_lines", "explain_blocks", "explain_rows", "ranked_lines", "write_blocks", "write_lines"]
