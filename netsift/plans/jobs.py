@@ -27,7 +27,7 @@ from netsift.operators.lookup import describe_templates as add_descriptions
 from netsift.operators.lookup import event_type_score_of, severity_score_of, with_scores
 from netsift.operators.novelty import novelty as add_novelty
 from netsift.operators.parse import classify, log_level_of, parse_fields, parse_rejects as rejected_lines, parse_syslog as parse_lines
-from netsift.operators import reports
+from netsift.operators import delivery, reports
 from netsift.operators.score import (
     actionable_records as keep_actionable,
     critical_records as keep_critical,
@@ -149,6 +149,19 @@ def ingest_syslog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(out, work_dir(spark, "ingest_syslog"))
 
 
+def late_lines(spark: SparkSession, tables_dir: str, min_delay_seconds: int = 60) -> DataFrame:
+    """Kept lines that arrived more than `min_delay_seconds` after their header
+    time, or whose header runs that far ahead of arrival."""
+    typed = typed_events(_lines(spark, tables_dir), CFG, keep=("received_at",))
+    return delivery.late_lines(typed, min_delay_seconds)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept line texts received more than once (retransmissions, several collectors)."""
+    parsed = parse_lines(_lines(spark, tables_dir), keep=("value",))
+    return delivery.repeated_lines(parsed.select("seq", "value"))
+
+
 # --- features ---------------------------------------------------------------------------
 
 
