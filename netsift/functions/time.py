@@ -20,15 +20,22 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_header_time(col: Column | str, year: int) -> Column:
-    """timestamp_ntz of a header time in `year`, or null when it is not a valid time."""
+    """timestamp_ntz of a header time in `year`, or null when it is not a valid time.
+
+    The pattern runs once: the anchored match is replaced by its five groups
+    joined by spaces (no group holds whitespace, and a match always holds a
+    colon, so the result differs from the text exactly when it matches).
+    """
     text = _c(col)
     month_map = F.create_map(*[x for i, m in enumerate(_MONTHS) for x in (F.lit(m), F.lit(i + 1))])
-    matched = text.rlike(_HEADER)
-    month = F.try_element_at(month_map, F.lower(F.regexp_extract(text, _HEADER, 1)))
-    day = F.regexp_extract(text, _HEADER, 2).try_cast("int")
-    hour = F.regexp_extract(text, _HEADER, 3).cast("int")
-    minute = F.regexp_extract(text, _HEADER, 4).cast("int")
-    second = F.regexp_extract(text, _HEADER, 5).cast("int")
+    joined = F.regexp_replace(text, _HEADER, "$1 $2 $3 $4 $5")
+    parts = F.split(joined, " ")
+    matched = joined != text
+    month = F.try_element_at(month_map, F.lower(parts[0]))
+    day = parts[1].try_cast("int")
+    hour = parts[2].try_cast("int")
+    minute = parts[3].try_cast("int")
+    second = parts[4].try_cast("int")
     valid = matched & (hour <= 23) & (minute <= 59) & (second <= 59)
     ts = F.try_make_timestamp_ntz(F.lit(year), month, day, hour, minute, second)
     return F.when(valid, ts)

@@ -85,22 +85,41 @@ def _prepared(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_line", line).withColumn("_body", lstrip_unicode(F.col("_line")))
 
 
+# A matched line holds no newline except inside the header time's whitespace
+# (`.` stops at \n), so the groups are joined by newlines with the header
+# last and split with a limit: one regex evaluation yields every field.
+_FIELDS = "$1\n$3\n$4\n$5\n$2"
+
+
 def parse_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Matched lines with every grammar field, the priority and classification.
 
     `lines` has `seq` and `value`; columns named in `keep` are carried along.
+    The grammar runs once per line: the replacement of the (anchored) match
+    by its joined groups differs from the line exactly when the line
+    matches. Unmatched lines are dropped by exploding an empty array, which,
+    unlike a filter, is not pushed below the projection that runs the regex.
     """
-    p = _prepared(lines).filter(F.col("_body").rlike(LINE_PATTERN))
-    body = F.col("_body")
+    line = rstrip_unicode(without_bom(F.col("value")))
+    body = lstrip_unicode(line)
+    p = lines.select("seq", *keep, line.alias("raw_line"), body.alias("_body")).select(
+        "seq", *keep, "raw_line", F.regexp_replace(F.col("_body"), LINE_PATTERN, _FIELDS).alias("_joined"), "_body"
+    )
+    p = p.select(
+        "seq",
+        *keep,
+        "raw_line",
+        F.explode(F.when(F.col("_joined") != F.col("_body"), F.array(F.split(F.col("_joined"), "\n", 5)))).alias("_f"),
+    )
     p = p.select(
         "seq",
         *keep,
-        _group(body, 1).alias("_pri"),
-        _group(body, 2).alias("timestamp"),
-        _group(body, 3).alias("host"),
-        _group(body, 4).alias("service"),
-        strip_unicode(_group(body, 5)).alias("message"),
-        F.col("_line").alias("raw_line"),
+        F.col("_f")[0].alias("_pri"),
+        F.col("_f")[4].alias("timestamp"),
+        F.col("_f")[1].alias("host"),
+        F.col("_f")[2].alias("service"),
+        strip_unicode(F.col("_f")[3]).alias("message"),
+        "raw_line",
     )
     cls = classify(F.col("service"), F.col("message"))
     return p.select(
