@@ -48,7 +48,7 @@ def cluster_keys(df: DataFrame, window_seconds: int = 30, epoch_col: str = "even
     )
 
 
-def correlate(df: DataFrame, chunk_rows: int = 1 << 22, running: bool = False, seq: str = "seq") -> DataFrame:
+def correlate(df: DataFrame, chunk_rows: int | None = 1 << 22, running: bool = False, seq: str = "seq") -> DataFrame:
     """Adds cluster_size (final, or as of arrival when `running`), member,
     correlation_score and correlation_id to rows that have cluster_key."""
     o = chunked_positions(df, ["cluster_key"], chunk_rows, seq=seq, with_total=not running).drop("_chunk")

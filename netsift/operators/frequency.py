@@ -29,7 +29,7 @@ from netsift.operators.ordinal import chunked_positions
 def burst_frequency(
     df: DataFrame,
     window_seconds: int = 60,
-    chunk_rows: int = 1 << 22,
+    chunk_rows: int | None = 1 << 22,
     template_col: str = "template_id",
     epoch_col: str = "event_epoch",
     seq: str = "seq",

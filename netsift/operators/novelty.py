@@ -58,7 +58,7 @@ def history_stats() -> tuple[Column, Column, Column]:
 def with_history(
     df: DataFrame,
     history: int = 30,
-    chunk_rows: int = 1 << 22,
+    chunk_rows: int | None = 1 << 22,
     seq: str = "seq",
 ) -> DataFrame:
     """Adds `_hn`, `_hs1`, `_hs2`: count, sum and sum of squares of the
@@ -67,15 +67,17 @@ def with_history(
         "_ka", F.upper(F.coalesce(F.col("event_action"), F.lit("")))
     )
     o = chunked_positions(d, ["_kt", "_ka"], chunk_rows, seq=seq).drop("_chunk")
-    block = max(chunk_rows, history + 1)
-    # Each row belongs to block (pos-1)/block; the last `history` rows of a block
-    # are also sent to the next block as context, in the same pass (no union).
-    kc = F.floor((F.col("_pos") - 1) / F.lit(block)).cast("long")
-    tail = F.pmod(F.col("_pos") - 1, F.lit(block)) >= block - history
-    copies = F.when(tail, F.array(F.struct(kc.alias("kc"), F.lit(False).alias("ctx")), F.struct((kc + 1).alias("kc"), F.lit(True).alias("ctx")))).otherwise(
-        F.array(F.struct(kc.alias("kc"), F.lit(False).alias("ctx")))
-    )
-    u = o.withColumn("_copy", F.explode(copies)).withColumn("_kc", F.col("_copy.kc")).withColumn("_ctx", F.col("_copy.ctx")).drop("_copy")
+    if chunk_rows is None:
+        u = o.withColumn("_kc", F.lit(0).cast("long")).withColumn("_ctx", F.lit(False))
+    else:
+        block = max(chunk_rows, history + 1)
+        # Each row belongs to block (pos-1)/block; the last `history` rows of a block
+        # are also sent to the next block as context, in the same pass (no union).
+        kc = F.floor((F.col("_pos") - 1) / F.lit(block)).cast("long")
+        tail = F.pmod(F.col("_pos") - 1, F.lit(block)) >= block - history
+        own = F.struct(kc.alias("kc"), F.lit(False).alias("ctx"))
+        copies = F.when(tail, F.array(own, F.struct((kc + 1).alias("kc"), F.lit(True).alias("ctx")))).otherwise(F.array(own))
+        u = o.withColumn("_copy", F.explode(copies)).withColumn("_kc", F.col("_copy.kc")).withColumn("_ctx", F.col("_copy.ctx")).drop("_copy")
     w = Window.partitionBy("_kt", "_ka", "_kc").orderBy("_pos").rowsBetween(-history, -1)
     f = F.col("frequency").cast("long")
     u = (

@@ -77,7 +77,7 @@ def rank_records(
     k: int | None = 10,
     score_col: str = "importance_score",
     seq: str = "seq",
-    chunk_rows: int = 1 << 22,
+    chunk_rows: int | None = 1 << 22,
     max_broadcast_scores: int = 1_000_000,
 ) -> DataFrame:
     """Rows ordered by score descending then seq ascending, numbered `rank` from 1.

@@ -26,6 +26,7 @@ from netsift.operators.frequency import window_occupancy as occupancy_of
 from netsift.operators.lookup import describe_templates as add_descriptions
 from netsift.operators.lookup import event_type_score_of, severity_score_of, with_scores
 from netsift.operators.novelty import novelty as add_novelty
+from netsift.operators.ordinal import single_chunk
 from netsift.operators.parse import classify, log_level_of, parse_fields, parse_rejects as rejected_lines, parse_syslog as parse_lines
 from netsift.operators import delivery, reports
 from netsift.operators.score import (
@@ -79,6 +80,12 @@ def _notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_template_notes(spark, _path(tables_dir, "template_notes"))
 
 
+def chunks_of(table: DataFrame) -> int | None:
+    """Chunk size for the windows over a written table: none needed when all
+    of its line numbers fall in one chunk."""
+    return None if single_chunk(table, CFG.chunk_rows) else CFG.chunk_rows
+
+
 def materialized(spark: SparkSession, name: str, build: Callable[[Stager], DataFrame]) -> DataFrame:
     """Run `build` with a stager for its intermediate tables, write its result
     to a fresh folder of the work area, drop the intermediates and return the
@@ -187,27 +194,28 @@ def anomaly_proximity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", "event_epoch", "anomaly_score", "near_count")
 
 
-def _frequencies(spark: SparkSession, tables_dir: str, stage: Stager, *extra: str) -> DataFrame:
+def _frequencies(spark: SparkSession, tables_dir: str, stage: Stager, *extra: str) -> tuple[DataFrame, int | None]:
     typed = stage(_typed(spark, tables_dir).select("seq", "template_id", "event_epoch", *extra), "typed")
-    return add_frequency(typed, CFG.frequency_window_seconds, CFG.chunk_rows, stage=stage)
+    chunks = chunks_of(typed)
+    return add_frequency(typed, CFG.frequency_window_seconds, chunks, stage=stage), chunks
 
 
 def burst_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialized(
         spark,
         "burst_frequency",
-        lambda stage: _frequencies(spark, tables_dir, stage).select("seq", "template_id", "event_epoch", "frequency"),
+        lambda stage: _frequencies(spark, tables_dir, stage)[0].select("seq", "template_id", "event_epoch", "frequency"),
     )
 
 
 def window_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialized(spark, "window_occupancy", lambda stage: occupancy_of(_frequencies(spark, tables_dir, stage)))
+    return materialized(spark, "window_occupancy", lambda stage: occupancy_of(_frequencies(spark, tables_dir, stage)[0]))
 
 
 def novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build(stage: Stager) -> DataFrame:
-        freq = _frequencies(spark, tables_dir, stage, "event_type", "event_action")
-        return add_novelty(freq, CFG.history_window, CFG.chunk_rows).select("seq", "frequency", "novelty_score")
+        freq, chunks = _frequencies(spark, tables_dir, stage, "event_type", "event_action")
+        return add_novelty(freq, CFG.history_window, chunks).select("seq", "frequency", "novelty_score")
 
     return materialized(spark, "novelty", build)
 
@@ -227,9 +235,11 @@ def _correlated(spark: SparkSession, tables_dir: str, running: bool, stage: Stag
         "seq", "timestamp", "host", "service", "event_type", "event_action", "event_epoch"
     )
     keyed = add_cluster_keys(typed, CFG.correlation_window_seconds)
+    chunks = CFG.chunk_rows
     if stage is not None:
         keyed = stage(keyed, "keyed")
-    return add_correlation(keyed, CFG.chunk_rows, running=running)
+        chunks = chunks_of(keyed)
+    return add_correlation(keyed, chunks, running=running)
 
 
 def cluster_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,7 +309,7 @@ def critical_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_records(spark: SparkSession, tables_dir: str, k: int | None = 10) -> DataFrame:
     scored = _scored_lazy(spark, tables_dir) if k is not None else scored_table(spark, tables_dir)
-    return rank(scored, k, chunk_rows=CFG.chunk_rows).select(*RANK_COLUMNS)
+    return rank(scored, k, chunk_rows=chunks_of(scored) if k is None else None).select(*RANK_COLUMNS)
 
 
 def top_critical_events(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -310,7 +320,7 @@ def top_critical_events(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 
 def actionable_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = scored_table(spark, tables_dir, name="actionable")
-    return rank(keep_actionable(scored), None, chunk_rows=CFG.chunk_rows).select(*RANK_COLUMNS)
+    return rank(keep_actionable(scored), None, chunk_rows=chunks_of(scored)).select(*RANK_COLUMNS)
 
 
 def describe_ranked(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -387,13 +397,13 @@ def _written_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 def write_ranked_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = scored_table(spark, tables_dir, name="ranked")
-    ranked = rank(scored, None, chunk_rows=CFG.chunk_rows)
+    ranked = rank(scored, None, chunk_rows=chunks_of(scored))
     return _written_lines(ranked_lines(ranked), work_dir(spark, "ranked_report"))
 
 
 def write_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     correlated = materialized(spark, "correlated", lambda stage: _correlated(spark, tables_dir, False, stage))
-    return _written_lines(cluster_report_lines(correlated, CFG.chunk_rows), work_dir(spark, "cluster_report"))
+    return _written_lines(cluster_report_lines(correlated, chunks_of(correlated)), work_dir(spark, "cluster_report"))
 
 
 def explain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,9 +454,9 @@ def triage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked report, cluster report, top-10 gap report and the summary row."""
     root = work_dir(spark, "triage_run")
     scored = scored_table(spark, tables_dir, name="triage_run-scored")
-    ranked = rank(scored, None, chunk_rows=CFG.chunk_rows)
+    ranked = rank(scored, None, chunk_rows=chunks_of(scored))
     _written_lines(ranked_lines(ranked), root + "/ranked_report")
-    _written_lines(cluster_report_lines(scored, CFG.chunk_rows), root + "/cluster_report")
+    _written_lines(cluster_report_lines(scored, chunks_of(scored)), root + "/cluster_report")
     write_table(reports.gap_report(scored, 10), root + "/gap_report")
     summary = reports.scoring_summary(scored)
     return write_table(summary, root + "/summary").select(

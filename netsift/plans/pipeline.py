@@ -21,6 +21,7 @@ from netsift.operators.anomaly import anomaly_proximity
 from netsift.operators.correlate import cluster_keys, correlate
 from netsift.operators.frequency import burst_frequency
 from netsift.operators.lookup import with_scores
+from netsift.operators.ordinal import single_chunk
 from netsift.operators.novelty import history_stats, novelty_of, spike_z, with_history
 from netsift.operators.parse import classify, parse_syslog, template_id_of
 from netsift.operators.score import with_event_weight, with_importance
@@ -80,21 +81,25 @@ def score_events(
     Every per-row rule (masking, the type-score cascade, the anomaly band
     join, cluster keys) runs first as one narrow pass; `stage`, when given,
     materialises that pass once, because each order-sensitive window below
-    reads its input more than once.
+    reads its input more than once. When the written table spans a single
+    chunk of line numbers, its windows need no cross-chunk summaries.
     """
     e = events.withColumn("message", mask_message(F.col("message")))
     e = with_scores(e, masked_col="message")
     e = anomaly_proximity(e, anomalies, cfg.anomaly_delta_seconds)
     e = cluster_keys(e, cfg.correlation_window_seconds)
+    chunks: int | None = cfg.chunk_rows
     if stage is not None:
-        e = stage(e, "enriched")
-    e = burst_frequency(e, cfg.frequency_window_seconds, cfg.chunk_rows, stage=stage)
-    e = with_history(e, cfg.history_window, cfg.chunk_rows)
+        e = stage(e.drop("raw_line", "event_time"), "enriched")
+        if single_chunk(e, cfg.chunk_rows):
+            chunks = None
+    e = burst_frequency(e, cfg.frequency_window_seconds, chunks, stage=stage)
+    e = with_history(e, cfg.history_window, chunks)
     e = e.withColumn("novelty_score", novelty_of(*history_stats(), F.col("frequency"))).withColumn(
         "novelty_z", spike_z(*history_stats(), F.col("frequency"))
     ).drop("_hn", "_hs1", "_hs2")
     e = with_event_weight(e, cfg)
-    e = correlate(e, cfg.chunk_rows, running=running_correlation)
+    e = correlate(e, chunks, running=running_correlation)
     return with_importance(e, cfg)
 
 
