@@ -29,12 +29,15 @@ from netsift.operators.novelty import novelty_of, spike_z
 from netsift.operators.score import rank_records, with_event_weight, with_importance
 from netsift.plans.pipeline import typed_events
 from netsift.rules import GAP_ALERT_COUNTS, LABELS
-from netsift.streaming.processors import BurstWindow, History, KeyTotals, MissAlerts, RunningCount, TopEntries
+from netsift.streaming.processors import BucketClusters, BurstWindow, History, KeyTotals, MissAlerts, TopEntries
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Running totals and top-k keep one state entry per (group, salt), so a hot
 # group is spread over this many keys and tasks.
 SALTS = 16
+# Live cluster counts are kept per span of this many seconds of correlation
+# buckets: one state entry holds the clusters of one span.
+CLUSTER_STATE_SECONDS = 300
 
 
 def _stateful(df: DataFrame, keys: list[str], processor: StatefulProcessor, new: list[tuple[str, DataType]]) -> DataFrame:
@@ -66,8 +69,10 @@ def with_live_novelty(events: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) ->
 
 
 def with_live_correlation(events: DataFrame) -> DataFrame:
-    """Cluster size as of arrival, its score and the member's id."""
-    c = _stateful(events, ["cluster_key"], RunningCount("member"), [("member", LongType())])
+    """Cluster size as of arrival, its score and the member's id. Needs
+    bucket and cluster_key; state is kept per span of buckets."""
+    spanned = events.withColumn("cluster_span", F.floor(F.col("bucket") / F.lit(CLUSTER_STATE_SECONDS)).cast("long"))
+    c = _stateful(spanned, ["cluster_span"], BucketClusters(), [("member", LongType())]).drop("cluster_span")
     return (
         c.withColumn("size", F.col("member"))
         .withColumn("correlation_score", correlation_score_of(F.col("size")))
@@ -105,7 +110,7 @@ def live_scores(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG, anomalies:
     score as of arrival (rows are never revised)."""
     e = _enriched(live_typed(lines, cfg), cfg, anomalies)
     e = e.select(
-        "seq", "timestamp", "host", "template_id", "event_epoch", "key_type", "key_action", "cluster_key",
+        "seq", "timestamp", "host", "template_id", "event_epoch", "key_type", "key_action", "bucket", "cluster_key",
         "severity_score", "event_type_score", "event_type_confidence", "event_weight",
     )
     e = with_live_novelty(with_live_frequency(e, cfg), cfg)

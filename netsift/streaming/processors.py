@@ -8,8 +8,9 @@ then computed on the JVM with the same Column expressions as the batch
 jobs, so stream and batch agree to the last bit.
 
 State per key is bounded: at most W + 1 (time, count) pairs for the burst
-window, the last H frequencies for novelty, one counter otherwise, and k
-(score, seq) pairs for a top-k bucket.
+window, the last H frequencies for novelty, one count per cluster of a
+correlation bucket, one counter otherwise, and k (score, seq) pairs for a
+top-k bucket.
 """
 
 from __future__ import annotations
@@ -22,7 +23,18 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 def _ordered(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     """All of this key's rows in this micro-batch, in line order."""
-    return pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable").reset_index(drop=True)
+    parts = list(rows)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(pdf) > 1 and not pdf["seq"].is_monotonic_increasing:
+        pdf = pdf.sort_values("seq", kind="stable")
+    return pdf.reset_index(drop=True)
+
+
+def _value(state, default):
+    """The stored tuple of a value state, or `default` when it holds none
+    (one round trip to the state store instead of two)."""
+    got = state.get()
+    return default if got is None else got
 
 
 class BurstWindow(StatefulProcessor):
@@ -42,11 +54,8 @@ class BurstWindow(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _ordered(rows)
-        m = self.runmax.get()[0] if self.runmax.exists() else None
-        window: dict[int, int] = {}
-        if self.counts.exists():
-            for mm, c in self.counts.get():
-                window[int(mm)] = int(c)
+        m = _value(self.runmax, (None,))[0]
+        window: dict[int, int] = {int(mm): int(c) for mm, c in self.counts.get()} if m is not None else {}
         out = []
         for t in pdf[self.epoch_col]:
             if pd.isna(t):
@@ -80,7 +89,7 @@ class History(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _ordered(rows)
-        hist = [int(x[0]) for x in self.hist.get()] if self.hist.exists() else []
+        hist = [int(x[0]) for x in self.hist.get()]
         n, s1, s2 = [], [], []
         for f in pdf["frequency"]:
             n.append(len(hist))
@@ -98,23 +107,28 @@ class History(StatefulProcessor):
         pass
 
 
-class RunningCount(StatefulProcessor):
-    """Per key: rows seen so far. Each row gets its 1-based number in line
-    order (the cluster size as of its arrival); earlier rows are never
-    revised."""
+class BucketClusters(StatefulProcessor):
+    """Per span of correlation buckets: the number of rows seen so far of
+    every cluster in it. Each row gets its 1-based member number within its
+    cluster in line order (the cluster size as of its arrival); earlier rows
+    are never revised and clusters never expire.
 
-    def __init__(self, out_col: str = "member"):
-        self.out_col = out_col
+    Keying by a span of buckets rather than the cluster key makes one call
+    and two state round trips per span and micro-batch, with member numbers
+    computed for all of the span's clusters at once."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
+        self.sizes = handle.getListState("sizes", "cluster_key string, n long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _ordered(rows)
-        start = self.count.get()[0] if self.count.exists() else 0
-        numbers = pd.Series(range(start + 1, start + len(pdf) + 1), dtype="int64")
-        self.count.update((start + len(pdf),))
-        yield pdf.assign(**{self.out_col: numbers})
+        prior = {k: int(n) for k, n in self.sizes.get()}
+        clusters = pdf["cluster_key"]
+        start = clusters.map(prior).fillna(0).astype("int64")
+        member = start + clusters.groupby(clusters).cumcount().astype("int64") + 1
+        prior.update(member.groupby(clusters).max().astype("int64").to_dict())
+        self.sizes.put([(k, int(n)) for k, n in prior.items()])
+        yield pdf.assign(member=member.astype("int64"))
 
     def close(self) -> None:
         pass
@@ -132,7 +146,7 @@ class MissAlerts(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _ordered(rows)
-        start = self.count.get()[0] if self.count.exists() else 0
+        start = int(_value(self.count, (0,))[0])
         numbers = pd.Series(range(start + 1, start + len(pdf) + 1), dtype="int64")
         self.count.update((start + len(pdf),))
         hits = pdf.assign(miss_number=numbers.astype("int32"))[numbers.isin(self.points).to_numpy()]
@@ -155,7 +169,7 @@ class KeyTotals(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
-        n, first = self.totals.get() if self.totals.exists() else (0, None)
+        n, first = _value(self.totals, (0, None))
         n = int(n) + len(pdf)
         low = int(pdf["seq"].min())
         first = low if first is None else min(int(first), low)
@@ -185,7 +199,7 @@ class TopEntries(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _ordered(rows)
-        best = [(float(s), int(q)) for s, q in self.best.get()] if self.best.exists() else []
+        best = [(float(s), int(q)) for s, q in self.best.get()]
         entered = []
         for i, (score, seq) in enumerate(zip(pdf[self.score_col], pdf["seq"])):
             item = (float(score), int(seq))
