@@ -29,7 +29,7 @@ from netsift.operators.novelty import novelty_of, spike_z
 from netsift.operators.score import rank_records, with_event_weight, with_importance
 from netsift.plans.pipeline import typed_events
 from netsift.rules import GAP_ALERT_COUNTS, LABELS
-from netsift.streaming.processors import BucketClusters, BurstWindow, History, KeyTotals, MissAlerts, TopEntries
+from netsift.streaming.processors import BucketClusters, BurstWindow, History, KeyTotals, MissAlerts, SpanTotals, TopEntries
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Running totals and top-k keep one state entry per (group, salt), so a hot
@@ -68,11 +68,24 @@ def with_live_novelty(events: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) ->
     )
 
 
+def _cluster_span(events: DataFrame) -> DataFrame:
+    return events.withColumn("cluster_span", F.floor(F.col("bucket") / F.lit(CLUSTER_STATE_SECONDS)).cast("long"))
+
+
+def cluster_totals(events: DataFrame) -> DataFrame:
+    """Log of running (size, first seq) per cluster, one entry per touched
+    cluster and micro-batch. Needs seq, bucket and cluster_key."""
+    spanned = _cluster_span(events.select("seq", "bucket", "cluster_key"))
+    schema = StructType(
+        [StructField("cluster_key", StringType()), StructField("running_count", LongType()), StructField("first_seq", LongType())]
+    )
+    return spanned.groupBy("cluster_span").transformWithStateInPandas(SpanTotals(), schema, "Append", "None")
+
+
 def with_live_correlation(events: DataFrame) -> DataFrame:
     """Cluster size as of arrival, its score and the member's id. Needs
     bucket and cluster_key; state is kept per span of buckets."""
-    spanned = events.withColumn("cluster_span", F.floor(F.col("bucket") / F.lit(CLUSTER_STATE_SECONDS)).cast("long"))
-    c = _stateful(spanned, ["cluster_span"], BucketClusters(), [("member", LongType())]).drop("cluster_span")
+    c = _stateful(_cluster_span(events), ["cluster_span"], BucketClusters(), [("member", LongType())]).drop("cluster_span")
     return (
         c.withColumn("size", F.col("member"))
         .withColumn("correlation_score", correlation_score_of(F.col("size")))
@@ -165,12 +178,12 @@ def final_totals(log: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def final_cluster_summary(log: DataFrame) -> DataFrame:
-    totals = final_totals(log, ["cluster_key"])
+    """Current size, score and first seq per cluster from a `cluster_totals` log."""
+    totals = log.groupBy("cluster_key").agg(
+        F.max("running_count").cast("long").alias("cluster_size"), F.min("first_seq").alias("first_seq")
+    )
     return totals.select(
-        "cluster_key",
-        F.col("event_count").alias("cluster_size"),
-        correlation_score_of(F.col("event_count")).alias("correlation_score"),
-        "first_seq",
+        "cluster_key", "cluster_size", correlation_score_of(F.col("cluster_size")).alias("correlation_score"), "first_seq"
     )
 
 

@@ -134,6 +134,33 @@ class BucketClusters(StatefulProcessor):
         pass
 
 
+class SpanTotals(StatefulProcessor):
+    """Per span of correlation buckets: row count and smallest seq of every
+    cluster in it. Emits, per micro-batch, the totals so far of each cluster
+    the batch touched; counts only grow, so a cluster's final totals are
+    those of its largest count."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getListState("totals", "cluster_key string, n long, first long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        totals = {k: (int(n), int(f)) for k, n, f in self.totals.get()}
+        batch = pdf.groupby("cluster_key")["seq"].agg(["count", "min"])
+        touched = []
+        for cluster, (count, low) in batch.iterrows():
+            n, first = totals.get(cluster, (0, int(low)))
+            totals[cluster] = (n + int(count), min(first, int(low)))
+            touched.append((cluster, *totals[cluster]))
+        self.totals.put([(k, n, f) for k, (n, f) in totals.items()])
+        yield pd.DataFrame(touched, columns=["cluster_key", "running_count", "first_seq"]).astype(
+            {"running_count": "int64", "first_seq": "int64"}
+        )
+
+    def close(self) -> None:
+        pass
+
+
 class MissAlerts(StatefulProcessor):
     """Per upper-cased type and action: number of fallback-tier rows so far.
     Emits only the rows whose number is one of the alert points."""
