@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from netsift.functions.numeric import round4
 from netsift.operators.ordinal import chunked_positions
 
+# The correlation score is log2(size + 1), capped at this value.
+SCORE_CEILING = 3.0
+# Smallest cluster whose score reaches the ceiling: 2^3 - 1 = 7 members.
+CEILING_SIZE = int(2**SCORE_CEILING) - 1
+
 
 def bucket_of(epoch: Column, window_seconds: int) -> Column:
     return F.coalesce(epoch - F.pmod(epoch, F.lit(window_seconds)), F.lit(0)).cast("long")
@@ -31,7 +36,7 @@ def cluster_key_of(host: Column, event_type: Column, event_action: Column, bucke
 
 def correlation_score_of(size: Column) -> Column:
     """min(log2(size + 1), 3) rounded to 4 places; 0 for an empty cluster."""
-    return F.when(size <= 0, F.lit(0.0)).otherwise(round4(F.least(F.log2(size.cast("double") + 1.0), F.lit(3.0))))
+    return F.when(size <= 0, F.lit(0.0)).otherwise(round4(F.least(F.log2(size.cast("double") + 1.0), F.lit(SCORE_CEILING))))
 
 
 def correlation_id_of(cluster_key: Column, member: Column) -> Column:

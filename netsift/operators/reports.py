@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsift.operators.correlate import correlation_score_of
+from netsift.operators.correlate import CEILING_SIZE, correlation_score_of
 from netsift.operators.lookup import describe_templates
 from netsift.operators.ordinal import chunked_positions
 from netsift.rules import ACTIONABLE_LABELS, GAP_ALERT_COUNTS, LABELS, NOISE_LABELS
@@ -149,6 +149,58 @@ def novelty_spikes(scored: DataFrame) -> DataFrame:
     )
 
 
+def cluster_storms(keyed: DataFrame, min_size: int = CEILING_SIZE) -> DataFrame:
+    """Correlation clusters with at least `min_size` members: by default the
+    clusters whose score has reached its ceiling, i.e. one host repeating one
+    type and action at least 7 times inside one bucket.
+
+    `keyed` has seq, host, event_type, event_action, bucket and cluster_key
+    (`cluster_keys`). A cluster is one (host, type, action, bucket); grouping
+    by those columns next to the key keeps every aggregation buffer
+    fixed-width, so the plan is a hash aggregation with map-side partial
+    counts (a storm is reduced in every map task before the shuffle) and no
+    sort of the input.
+    """
+    sizes = keyed.groupBy("cluster_key", "host", "event_type", "event_action", "bucket").agg(
+        F.count("*").cast("long").alias("cluster_size"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+    )
+    return sizes.filter(F.col("cluster_size") >= min_size).select(
+        "cluster_key",
+        "host",
+        "event_type",
+        "event_action",
+        "bucket",
+        "cluster_size",
+        correlation_score_of(F.col("cluster_size")).alias("correlation_score"),
+        "first_seq",
+        "last_seq",
+    )
+
+
+def host_case_variants(events: DataFrame) -> DataFrame:
+    """Hosts reported under several spellings that differ only in letter case
+    or surrounding spaces: one row per spelling, with its row count, its
+    first seq and how many spellings share its lower-cased, trimmed name.
+
+    Clusters and per-host reports key on the host text as sent, so each
+    spelling is a separate device there. Rows are first counted per spelling
+    (map-side partial aggregation), so the window runs over distinct host
+    names only, never over events.
+    """
+    per_spelling = events.groupBy("host").agg(
+        F.count("*").cast("long").alias("event_count"), F.min("seq").alias("first_seq")
+    )
+    keyed = per_spelling.filter(F.col("host").isNotNull()).withColumn("host_key", F.lower(F.trim(F.col("host"))))
+    spellings = F.count("*").over(Window.partitionBy("host_key")).cast("long")
+    return (
+        keyed.withColumn("spellings", spellings)
+        .filter(F.col("spellings") > 1)
+        .select("host_key", "host", "spellings", "event_count", "first_seq")
+    )
+
+
 __all__ = [
     "template_counts",
     "gap_report",
@@ -160,4 +212,6 @@ __all__ = [
     "scoring_summary",
     "critical_clusters",
     "novelty_spikes",
+    "cluster_storms",
+    "host_case_variants",
 ]

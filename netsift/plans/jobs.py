@@ -169,6 +169,12 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.repeated_lines(parsed.select("seq", "value"))
 
 
+def host_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host names that reach the logs under several spellings (case, spaces),
+    one row per spelling with its row count."""
+    return reports.host_case_variants(parse_lines(_lines(spark, tables_dir)).select("seq", "host"))
+
+
 # --- features ---------------------------------------------------------------------------
 
 
@@ -273,6 +279,17 @@ def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cluster_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation clusters whose score has reached its ceiling (7 or more
+    members in one bucket), largest first: the storms to triage first.
+
+    Only cluster keys are needed, so this is one aggregation over the parsed
+    lines, without the order-sensitive windows of the scoring plan."""
+    typed = _typed(spark, tables_dir).select("seq", "host", "event_type", "event_action", "event_epoch")
+    keyed = add_cluster_keys(typed, CFG.correlation_window_seconds)
+    return reports.cluster_storms(keyed).orderBy(F.col("cluster_size").desc(), F.col("first_seq"))
+
+
 # --- scoring ----------------------------------------------------------------------------
 
 

@@ -24,6 +24,7 @@ from netsift.config import DEFAULT_CONFIG, TriageConfig
 from netsift.functions.text import mask_message
 from netsift.operators.anomaly import anomaly_proximity
 from netsift.operators.correlate import cluster_keys, correlation_id_of, correlation_score_of
+from netsift.operators.delivery import late_lines
 from netsift.operators.lookup import with_scores
 from netsift.operators.novelty import novelty_of, spike_z
 from netsift.operators.score import rank_records, with_event_weight, with_importance
@@ -158,6 +159,13 @@ def live_gap_alerts(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> Dat
     )
 
 
+def live_late_lines(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG, min_delay_seconds: int = 60) -> DataFrame:
+    """Each arriving line whose arrival differs from its header time by more
+    than `min_delay_seconds`, flagged as it lands (no state: the test needs
+    only the line itself)."""
+    return late_lines(typed_events(lines, cfg, keep=("received_at",)), min_delay_seconds)
+
+
 def _salt(seq: Column) -> Column:
     return F.pmod(seq, F.lit(SALTS)).cast("int")
 

@@ -1,4 +1,4 @@
-"""Delivery audits against a brute-force pass over the stored lines."""
+"""Delivery and data-quality audits against a brute-force pass over the stored lines."""
 
 import calendar
 from collections import defaultdict
@@ -8,6 +8,8 @@ import pytest
 from conftest import data_dir
 
 import model
+from netsift.operators import reports
+from netsift.operators.correlate import cluster_keys
 from netsift.plans import jobs
 
 
@@ -43,3 +45,63 @@ def test_late_lines(spark, stored):
             want[p["seq"]] = delay
     got = {r["seq"]: r["delay_seconds"] for r in jobs.late_lines(spark, tables).collect()}
     assert got == want
+
+
+def test_host_case_variants(spark, stored):
+    tables, rows = stored
+    per_host = defaultdict(list)
+    for p in model.parse_table([(s, v) for s, v, _r in rows]):
+        per_host[p["host"]].append(p["seq"])
+    by_key = defaultdict(list)
+    for host in per_host:
+        by_key[host.strip(" ").lower()].append(host)
+    want = sorted(
+        (key, host, len(hosts), len(per_host[host]), min(per_host[host]))
+        for key, hosts in by_key.items()
+        if len(hosts) > 1
+        for host in hosts
+    )
+    got = sorted(tuple(r) for r in jobs.host_case_variants(spark, tables).collect())
+    assert got == want
+
+
+def test_host_case_variants_small(spark):
+    # Made-up host names: three spellings of one switch, one lone router, a null host.
+    events = spark.createDataFrame(
+        [(1, "sw-01"), (2, "SW-01"), (3, "sw-01"), (4, " Sw-01 "), (5, "rtr-9"), (6, None), (7, "rtr-9")],
+        "seq long, host string",
+    )
+    got = sorted(tuple(r) for r in reports.host_case_variants(events).collect())
+    assert got == [("sw-01", " Sw-01 ", 3, 1, 4), ("sw-01", "SW-01", 3, 1, 2), ("sw-01", "sw-01", 3, 2, 1)]
+
+
+def test_cluster_storms(spark, stored):
+    tables, rows = stored
+    members = defaultdict(list)
+    for o in model.score(model.parse_table([(s, v) for s, v, _r in rows])):
+        members[o["cluster_key"]].append(o)
+    want = sorted(
+        (key, m[0]["host"], m[0]["event_type"], m[0]["event_action"], len(m), model.corr_score(len(m)),
+         min(o["seq"] for o in m), max(o["seq"] for o in m))
+        for key, m in members.items()
+        if len(m) >= 7
+    )
+    got_df = jobs.cluster_storms(spark, tables)
+    got = sorted(
+        (r["cluster_key"], r["host"], r["event_type"], r["event_action"], r["cluster_size"], r["correlation_score"],
+         r["first_seq"], r["last_seq"])
+        for r in got_df.collect()
+    )
+    assert got == want
+    sizes = [(r["cluster_size"], r["first_seq"]) for r in got_df.collect()]
+    assert sizes == sorted(sizes, key=lambda t: (-t[0], t[1]))
+
+
+def test_cluster_storms_small(spark):
+    # Made-up events: 7 rows of one host, type and action in one 30 s bucket, 6 in the next.
+    rows = [(i, "fw-1", "LINK", "DOWN", 60 + i) for i in range(7)] + [(10 + i, "fw-1", "LINK", "DOWN", 90 + i) for i in range(6)]
+    keyed = cluster_keys(
+        spark.createDataFrame(rows, "seq long, host string, event_type string, event_action string, event_epoch long"), 30
+    )
+    got = [tuple(r) for r in reports.cluster_storms(keyed).collect()]
+    assert got == [("fw-1|LINK|DOWN|60", "fw-1", "LINK", "DOWN", 60, 7, 3.0, 0, 6)]
