@@ -6,12 +6,18 @@ from conftest import data_dir
 
 from netsift.plans import jobs
 
-CASES = [("severity_score", "severity_scores"), ("classify_events", "event_classes")]
+CASES = [
+    ("severity_score", "severity_scores"),
+    ("classify_events", "event_classes"),
+    ("read_counter_anomalies", "counter_anomalies"),
+]
+TABLES = ["collector_events", "counter_samples"]
 
 
 def duck(scale: str, sql: str):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW collector_events AS SELECT * FROM '{data_dir(scale)}/collector_events.parquet'")
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir(scale)}/{table}.parquet'")
     return sorted(tuple(r) for r in con.execute(sql).fetchall())
 
 
