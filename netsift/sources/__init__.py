@@ -1,5 +1,6 @@
 """Readers for raw syslog lines, counter samples and structured collector events."""
 
+from netsift.sources.files import read_log_files
 from netsift.sources.tables import read_collector_events, read_counter_samples, read_stored_lines, read_syslog, read_syslog_stream, read_template_notes
 
-__all__ = ["read_collector_events", "read_counter_samples", "read_stored_lines", "read_syslog", "read_syslog_stream", "read_template_notes"]
+__all__ = ["read_log_files", "read_collector_events", "read_counter_samples", "read_stored_lines", "read_syslog", "read_syslog_stream", "read_template_notes"]

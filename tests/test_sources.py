@@ -1,8 +1,9 @@
-"""Sources: counter samples exported as CSV give the same anomalies as the stored table."""
+"""Sources: raw log files read in file order, and counter samples exported as CSV."""
 
 import os
 import tempfile
 
+import duckdb
 import pytest
 from conftest import data_dir
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from netsift.operators.anomaly import counter_anomalies
 from netsift.plans import jobs
+from netsift.sources.files import read_log_files
 from netsift.sources.tables import read_counter_csv
 
 
@@ -33,3 +35,67 @@ def test_missing_counter_csv_is_an_error(spark):
     missing = os.path.join(tempfile.mkdtemp(prefix="counter-csv-"), "absent")
     with pytest.raises(AnalysisException):
         counter_anomalies(read_counter_csv(spark, missing)).collect()
+
+
+def _read_like_a_file(path):
+    """Lines of a text file: UTF-8 with bad bytes replaced and a leading byte-order
+    mark dropped, split at \\n, \\r\\n or \\r."""
+    with open(path, encoding="utf-8-sig", errors="replace", newline=None) as f:
+        text = f.read()
+    lines = text.split("\n")
+    return lines[:-1] if text.endswith("\n") else lines
+
+
+def _expected(folder):
+    rows = []
+    for name in sorted(os.listdir(folder)):
+        for i, line in enumerate(_read_like_a_file(os.path.join(folder, name))):
+            rows.append((name, i + 1, line))
+    return rows
+
+
+def _got(spark, folder):
+    df = read_log_files(spark, folder).orderBy("seq")
+    rows = df.collect()
+    assert [r["seq"] for r in rows] == list(range(len(rows)))
+    return [(os.path.basename(r["source_file"]), r["line_no"], r["value"]) for r in rows]
+
+
+def test_log_files_small(spark):
+    folder = tempfile.mkdtemp(prefix="log-files-")
+    # Made-up lines: a byte-order mark, CRLF and bare CR endings, a blank line,
+    # a byte that is not UTF-8, and a last line without a newline.
+    with open(os.path.join(folder, "a.log"), "wb") as f:
+        f.write(b"\xef\xbb\xbf<13>Jan  5 10:00:00 sw-1 PORT: link down\r\n\n<13>x \xff y\rtail")
+    with open(os.path.join(folder, "b.log"), "wb") as f:
+        f.write(b"first\nsecond\n")
+    assert _got(spark, folder) == _expected(folder)
+
+
+@pytest.mark.parametrize("split_bytes", [None, 2048])
+def test_log_files_round_trip(spark, split_bytes):
+    stored = duckdb.sql(
+        f"select source_file, value from '{data_dir('sf0.001')}/syslog_lines.parquet' order by source_file, line_no"
+    ).fetchall()
+    folder = tempfile.mkdtemp(prefix="log-files-")
+    by_file = {}
+    for source, value in stored:
+        by_file.setdefault(source, []).append(value)
+    for i, (source, values) in enumerate(sorted(by_file.items())):
+        with open(os.path.join(folder, f"{i:03d}-{os.path.basename(source)}"), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(values) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    if split_bytes is not None:
+        # Small splits put every file in several tasks, so line order must be rebuilt across splits.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = _got(spark, folder)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == _expected(folder)
+
+
+def test_missing_log_files_are_an_error(spark):
+    missing = os.path.join(tempfile.mkdtemp(prefix="log-files-"), "absent")
+    with pytest.raises(AnalysisException):
+        read_log_files(spark, missing).collect()
