@@ -39,6 +39,7 @@ from netsift.functions.text import mask_message
 from netsift.plans.pipeline import SCORED_COLUMNS, collector_events, score_events, typed_events
 from netsift.session import Stager, work_dir, write_table
 from netsift.sinks.text_reports import cluster_report_lines, explain_blocks, explain_rows, ranked_lines, write_blocks, write_lines
+from netsift.sources.files import read_log_files
 from netsift.sources.tables import (
     read_collector_events,
     read_counter_samples,
@@ -306,6 +307,24 @@ def score_logs_with_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored_table(spark, tables_dir, True, "score_logs_with_counters").select(*SCORED_COLUMNS)
 
 
+def score_log_files(spark: SparkSession, logs_path: str, counters_path: str | None = None) -> DataFrame:
+    """Score raw log files: every text file under `logs_path`, in file-path
+    then line order, with the counter-anomaly feature on when
+    `counters_path` names a counter_samples table. The lines are written once
+    first, so their order numbers are fixed before the windows read them.
+    Returns the scored columns with each line's source file and line number."""
+
+    def build(stage: Stager) -> DataFrame:
+        lines = stage(read_log_files(spark, logs_path), "lines")
+        anomalies = None
+        if counters_path is not None:
+            anomalies = counter_anomalies(read_counter_samples(spark, counters_path), CFG.year)
+        typed = typed_events(lines, CFG, keep=("source_file", "line_no"))
+        return score_events(typed, CFG, anomalies, stage=stage).select("source_file", "line_no", *SCORED_COLUMNS)
+
+    return materialized(spark, "score_log_files", build)
+
+
 def importance_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scored_lazy(spark, tables_dir).select(
         "seq", "event_weight", "event_type_confidence", "novelty_score", "correlation_score", "importance_score"
