@@ -1,8 +1,10 @@
 """Keyed state for the live forms of the order-sensitive features.
 
 Each processor runs under `groupBy(key).transformWithStateInPandas`. Within
-a micro-batch it sorts its key's rows by `seq` (the line order) and walks
-them once, carrying a small state between micro-batches in the state store.
+a micro-batch it sorts its key's rows by `seq` (the line order) and handles
+them together with numpy (running maxima, integer prefix sums, binary
+search) rather than row by row, carrying a small state between micro-batches
+in the state store.
 Processors emit integers only (counts, sums, sizes); every score and id is
 then computed on the JVM with the same Column expressions as the batch
 jobs, so stream and batch agree to the last bit.
@@ -15,8 +17,10 @@ top-k bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -54,22 +58,32 @@ class BurstWindow(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _ordered(rows)
-        m = _value(self.runmax, (None,))[0]
-        window: dict[int, int] = {int(mm): int(c) for mm, c in self.counts.get()} if m is not None else {}
-        out = []
-        for t in pdf[self.epoch_col]:
-            if pd.isna(t):
-                out.append(0)
-                continue
-            t = int(t)
-            m = t if m is None else max(m, t)
-            for old in [x for x in window if x < m - self.window]:
-                del window[old]
-            out.append(sum(window.values()))
-            window[m] = window.get(m, 0) + 1
-        if m is not None:
-            self.runmax.update((m,))
-            self.counts.put([(k, v) for k, v in sorted(window.items())])
+        t = pdf[self.epoch_col]
+        timed = t.notna().to_numpy()
+        out = np.zeros(len(pdf), dtype=np.int64)
+        if timed.any():
+            m_prev = _value(self.runmax, (None,))[0]
+            prior = sorted((int(mm), int(c)) for mm, c in self.counts.get()) if m_prev is not None else []
+            # Running maximum of the new timed rows, never below the stored one.
+            m = np.maximum.accumulate(t.to_numpy()[timed].astype(np.int64))
+            if m_prev is not None:
+                m = np.maximum(m, np.int64(m_prev))
+            # Stored entries (all at most m_prev) then the new rows form one
+            # non-decreasing sequence of running maxima with weights; a row's
+            # queue is every earlier entry not below its own maximum minus W.
+            all_m = np.concatenate([np.array([p[0] for p in prior], dtype=np.int64), m])
+            all_w = np.concatenate([np.array([p[1] for p in prior], dtype=np.int64), np.ones(len(m), dtype=np.int64)])
+            before = np.concatenate([[0], np.cumsum(all_w)])
+            pos = np.arange(len(prior), len(all_m))
+            first = np.searchsorted(all_m, m - self.window, side="left")
+            out[timed] = before[pos] - before[first]
+            last = m[-1]
+            keep = np.searchsorted(all_m, last - self.window, side="left")
+            km, kw = all_m[keep:], all_w[keep:]
+            starts = np.flatnonzero(np.concatenate([[True], km[1:] != km[:-1]]))
+            kept_m, kept_c = km[starts], np.add.reduceat(kw, starts)
+            self.runmax.update((int(last),))
+            self.counts.put([(int(a), int(b)) for a, b in zip(kept_m, kept_c)])
         yield pdf.assign(frequency=pd.Series(out, dtype="int64"))
 
     def close(self) -> None:
@@ -83,24 +97,32 @@ class History(StatefulProcessor):
 
     def __init__(self, history: int):
         self.history = history
+        # Largest frequency for which H squares always sum within a long.
+        self.fast_max = math.isqrt((2**63 - 1) // max(history, 1))
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.hist = handle.getListState("hist", "f long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _ordered(rows)
-        hist = [int(x[0]) for x in self.hist.get()]
-        n, s1, s2 = [], [], []
-        for f in pdf["frequency"]:
-            n.append(len(hist))
-            s1.append(sum(hist))
-            s2.append(sum(x * x for x in hist))
-            hist.append(int(f))
-            if len(hist) > self.history:
-                hist = hist[-self.history :]
-        self.hist.put([(x,) for x in hist])
+        prior = np.array([int(x[0]) for x in self.hist.get()], dtype=np.int64)
+        values = np.concatenate([prior, pdf["frequency"].to_numpy(dtype=np.int64)])
+        # Integer prefix sums: the history of the row at position i is
+        # values[max(i - H, 0):i]. Wrapped int64 sums still give exact
+        # differences whenever the true window sums fit in int64, which holds
+        # below `fast_max`; above it the sums are taken in exact integers and
+        # a window sum that does not fit in a long raises.
+        if values.size and int(np.abs(values).max()) > self.fast_max:
+            values = values.astype(object)
+        c1 = np.concatenate([[0], np.cumsum(values)])
+        c2 = np.concatenate([[0], np.cumsum(values * values)])
+        pos = np.arange(len(prior), len(values))
+        lo = np.maximum(pos - self.history, 0)
+        self.hist.put([(int(x),) for x in values[-self.history :]])
         yield pdf.assign(
-            hist_n=pd.Series(n, dtype="int64"), hist_sum=pd.Series(s1, dtype="int64"), hist_sumsq=pd.Series(s2, dtype="int64")
+            hist_n=pd.Series(pos - lo, dtype="int64"),
+            hist_sum=pd.Series(c1[pos] - c1[lo], dtype="int64"),
+            hist_sumsq=pd.Series(c2[pos] - c2[lo], dtype="int64"),
         )
 
     def close(self) -> None:

@@ -1,0 +1,106 @@
+"""The live processors, fed micro-batch by micro-batch with an in-memory state,
+against a plain row-by-row queue and history."""
+
+import random
+from collections import deque
+
+import pandas as pd
+import pytest
+
+from netsift.streaming.processors import BurstWindow, History
+
+
+class _Value:
+    def __init__(self):
+        self.v = None
+
+    def get(self):
+        return self.v
+
+    def update(self, v):
+        self.v = v
+
+
+class _List:
+    def __init__(self):
+        self.v = []
+
+    def get(self):
+        return iter(list(self.v))
+
+    def put(self, v):
+        self.v = list(v)
+
+
+class _Handle:
+    def __init__(self):
+        self.states = {}
+
+    def getValueState(self, name, schema):
+        return self.states.setdefault(name, _Value())
+
+    def getListState(self, name, schema):
+        return self.states.setdefault(name, _List())
+
+
+def _run(processor, batches):
+    processor.init(_Handle())
+    out = []
+    for pdf in batches:
+        out.extend(pd.concat(list(processor.handleInputRows(("k",), iter([pdf]), None))).to_dict("records"))
+    return out
+
+
+def _batches(rows, rng):
+    """Cut rows into micro-batches of random sizes, each shuffled (the processor orders by seq)."""
+    batches, i = [], 0
+    while i < len(rows):
+        n = rng.randint(1, 40)
+        part = rows[i : i + n]
+        rng.shuffle(part)
+        batches.append(pd.DataFrame(part))
+        i += n
+    return batches
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_burst_window_equals_queue(seed):
+    rng = random.Random(seed)
+    window = 60
+    rows, t = [], 1_000
+    for seq in range(300):
+        t += rng.choice([0, 0, 1, 5, 30, 61, 200])
+        # Out-of-order and missing times are part of the input.
+        epoch = None if rng.random() < 0.1 else t - rng.choice([0, 0, 0, 10, 90])
+        rows.append({"seq": seq, "event_epoch": epoch})
+    want, queue, m = {}, deque(), None
+    for r in rows:
+        if r["event_epoch"] is None:
+            want[r["seq"]] = 0
+            continue
+        m = r["event_epoch"] if m is None else max(m, r["event_epoch"])
+        while queue and queue[0] < m - window:
+            queue.popleft()
+        want[r["seq"]] = len(queue)
+        queue.append(m)
+    got = {r["seq"]: r["frequency"] for r in _run(BurstWindow(window), _batches([dict(r) for r in rows], rng))}
+    assert got == want
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_history_equals_last_h(seed):
+    rng = random.Random(seed)
+    history = 30
+    rows = [{"seq": s, "frequency": rng.choice([0, 1, 2, 7, 40, 500_000_000])} for s in range(250)]
+    want, hist = {}, []
+    for r in rows:
+        want[r["seq"]] = (len(hist), sum(hist), sum(x * x for x in hist))
+        hist = (hist + [r["frequency"]])[-history:]
+    got = {r["seq"]: (r["hist_n"], r["hist_sum"], r["hist_sumsq"]) for r in _run(History(history), _batches([dict(r) for r in rows], rng))}
+    assert got == want
+
+
+def test_history_too_large_for_a_long_raises():
+    rows = [{"seq": s, "frequency": 3_000_000_000} for s in range(5)]
+    with pytest.raises(OverflowError):
+        _run(History(30), [pd.DataFrame(rows)])
