@@ -72,6 +72,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of `df` where `condition` holds, by exploding an empty array for
+    the others. Unlike a filter, this is not pushed below the projections
+    that compute the condition's inputs, so an expensive column (such as the
+    masked message) is never copied into the condition once per use."""
+    return df.withColumn("_keep", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_keep")
+
+
 def _delete_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -30,6 +30,7 @@ from netsift.operators.novelty import novelty_of, spike_z
 from netsift.operators.score import rank_records, with_event_weight, with_importance
 from netsift.plans.pipeline import typed_events
 from netsift.rules import GAP_ALERT_COUNTS, LABELS
+from netsift.session import keep_where
 from netsift.streaming.processors import BucketClusters, BurstWindow, History, KeyTotals, MissAlerts, SpanTotals, TopEntries
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -135,17 +136,14 @@ def live_scores(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG, anomalies:
 def live_gap_alerts(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row when a type and action reaches an alert count of fallback-tier rows.
 
-    Rows that are not misses are dropped by exploding an empty array rather
-    than by a filter: a filter on the tier would be pushed below the
-    projection that masks the message and copy the masking into every rule
-    test (running it once per rule and overflowing generated code).
+    Rows that are not misses are dropped with `keep_where` rather than a
+    filter: a filter on the tier would be pushed below the projection that
+    masks the message and copy the masking into every rule test (running it
+    once per rule and overflowing generated code).
     """
     e = live_typed(lines, cfg).withColumn("message", mask_message(F.col("message")))
-    scored = with_scores(e, masked_col="message")
-    only_misses = F.explode(F.when(F.col("event_type_tier") == "fallback", F.array(F.lit(True))))
-    keyed = scored.select(
-        F.col("key_type").alias("event_type"), F.col("key_action").alias("event_action"), "seq", only_misses.alias("_miss")
-    ).drop("_miss")
+    misses = keep_where(with_scores(e, masked_col="message"), F.col("event_type_tier") == "fallback")
+    keyed = misses.select(F.col("key_type").alias("event_type"), F.col("key_action").alias("event_action"), "seq")
     schema = StructType(
         [
             StructField("event_type", StringType()),

@@ -63,3 +63,24 @@ def test_independent_of_partitioning_and_zone(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == base
+
+
+def test_keep_where_does_not_copy_the_masking(spark):
+    """Dropping rows on the rule tier keeps the six mask replacements once;
+    a plain filter would be pushed below the masking and repeat them."""
+    from pyspark.sql import functions as F
+
+    from netsift.functions.text import mask_message
+    from netsift.operators.lookup import with_scores
+    from netsift.session import keep_where
+
+    lines = read_stored_lines(spark, f"{data_dir('sf0.001')}/syslog_lines.parquet")
+    masked = typed_events(lines).withColumn("message", mask_message(F.col("message")))
+    scored = with_scores(masked, masked_col="message")
+    miss = F.col("event_type_tier") == "fallback"
+
+    def replacements(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(")
+
+    assert replacements(keep_where(scored, miss)) == replacements(scored)
+    assert replacements(scored.filter(miss)) > replacements(scored)
