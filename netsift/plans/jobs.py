@@ -37,7 +37,7 @@ from netsift.operators.score import (
 )
 from netsift.functions.text import mask_message
 from netsift.plans.pipeline import SCORED_COLUMNS, collector_events, score_events, typed_events
-from netsift.session import Stager, work_dir, write_table
+from netsift.session import materialized, work_dir, write_table
 from netsift.sinks.text_reports import cluster_report_lines, explain_blocks, explain_rows, ranked_lines, write_blocks, write_lines
 from netsift.sources.files import read_log_files
 from netsift.sources.tables import (
@@ -87,17 +87,6 @@ def chunks_of(table: DataFrame) -> int | None:
     return None if single_chunk(table, CFG.chunk_rows) else CFG.chunk_rows
 
 
-def materialized(spark: SparkSession, name: str, build: Callable[[Stager], DataFrame]) -> DataFrame:
-    """Run `build` with a stager for its intermediate tables, write its result
-    to a fresh folder of the work area, drop the intermediates and return the
-    written table."""
-    stage = Stager(spark, name + "-stages")
-    try:
-        return write_table(build(stage), work_dir(spark, name))
-    finally:
-        stage.close()
-
-
 def scored_table(spark: SparkSession, tables_dir: str, with_counters: bool = False, name: str = "scored") -> DataFrame:
     """Score the log lines once and write the full scored table (all internal
     columns) to the work area; later steps read the written table."""

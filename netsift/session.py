@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,26 +30,16 @@ def join_small(
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for tables a job writes: under `spark.checkpoint.dir`
-    (the cluster's shared folder) when set, else under the SQL warehouse."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/netsift-work"
-        spark.sparkContext.setCheckpointDir(base + "/checkpoints")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
+    """A fresh folder for tables a job writes, under the folder that
+    `spark.checkpoint.dir` (or `setCheckpointDir`) names.
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint()` usable: keep the configured folder, or
-    fall back to one under the SQL warehouse when none is configured."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    Executors and the Spark driver must share that folder, so there is no
+    default: without it a job stops here instead of writing to a local disk.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/netsift-work/checkpoints"
-    spark.sparkContext.setCheckpointDir(base)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share; jobs write their tables there")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -110,3 +101,14 @@ class Stager:
         if self._count:
             _delete_folder(self.spark, self.root)
             self._count = 0
+
+
+def materialized(spark: SparkSession, name: str, build: Callable[[Stager], DataFrame]) -> DataFrame:
+    """Run `build` with a stager for its intermediate tables, write its result
+    to a fresh folder of the work area, drop the intermediates and return the
+    written table."""
+    stage = Stager(spark, name + "-stages")
+    try:
+        return write_table(build(stage), work_dir(spark, name))
+    finally:
+        stage.close()
