@@ -37,7 +37,7 @@ from netsift.operators.score import (
 )
 from netsift.functions.text import mask_message
 from netsift.plans.pipeline import SCORED_COLUMNS, collector_events, score_events, typed_events
-from netsift.session import materialized, work_dir, write_table
+from netsift.session import Stager, materialized, work_dir, write_table
 from netsift.sinks.text_reports import cluster_report_lines, explain_blocks, explain_rows, ranked_lines, write_blocks, write_lines
 from netsift.sources.files import read_log_files
 from netsift.sources.tables import (
