@@ -13,11 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.llm.context_trees import score_texts
 from netsift.llm.jaccard import near_duplicate_groups
+from netsift.llm.languages import fit_language_models, identify_languages
 from netsift.llm.packing import pack_documents
 from netsift.llm.passages import remove_repeated_passages
 from netsift.llm.quality import SPACE, quality_verdicts
 from netsift.llm.token_files import read_token_files, write_token_files
+from netsift.llm.vectors import near_duplicate_vectors
+from netsift.llm.warc import read_archives, write_archives
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +59,28 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and report each document as read back from them."""
     return read_token_files(write_token_files(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end=2))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = _table(spark, tables_dir, "documents")
+    found = identify_languages(documents, fit_language_models(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of each document under models learned from nine tenths of them."""
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 10 = 0"
+    scored = score_texts(_table(spark, tables_dir, "documents"), f"NOT {held_out}")
+    return scored.withColumn("held_out", F.expr(held_out))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives and report each record as read back from them."""
+    return read_archives(write_archives(_table(spark, tables_dir, "pages")), with_html=False).drop("url")
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of vectors with equal labels and a cosine of at least 0.98."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), 0.98)

@@ -153,3 +153,28 @@ def gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     total = int(counts.sum())
     shift = np.repeat(starts - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) if total else np.empty(0, np.int64)
     return np.arange(total, dtype=np.int64) + shift.astype(np.int64)
+
+
+def packed_grams(codes: np.ndarray, bounds: np.ndarray, order: int, bits: int) -> np.ndarray:
+    """For each place, the code there and the `order` - 1 before it as one number.
+
+    The newest code takes the lowest `bits` bits. Text t has the places
+    `bounds[t]` to `bounds[t + 1] - 1`; before its first code stand zeros.
+    """
+    grams = codes.astype(np.uint64)
+    starts, ends = bounds[:-1, None], bounds[1:, None]
+    for back in range(1, order):
+        older = np.zeros(len(codes), np.uint64)
+        older[back:] = codes[: max(0, len(codes) - back)]
+        edge = starts + np.arange(back)
+        older[edge[edge < ends]] = 0
+        grams |= older << np.uint64(bits * back)
+    return grams
+
+
+def found_at(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of `values` in the sorted `table`, and whether each is there."""
+    if not len(table):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values
