@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from netsift.llm.words import LOWER_CODES, Words, gather, text_slices
+from netsift.llm.words import LOWER_CODES, Spans, Words, found_at, gather, text_slices
 
 KEPT_WORDS = 2_000_000
 TOGETHER = 200
@@ -25,55 +25,78 @@ KINDS[[*range(65, 91), *range(97, 123)]] = 1
 KINDS[[b for b in range(33, 127) if not chr(b).isalpha() and chr(b) != "'"]] = 2
 
 
-class WordTokens:
-    """Encodes texts with the tokenizer file at `path`, which ignores the case of A-Z."""
+class UnitTokens:
+    """Token ids of texts, put together from the ids of their distinct units.
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
+    A unit is a part of a text that gets the same ids wherever it stands. The
+    subclasses say how a text falls into units and how new ones are encoded.
+    At most KEPT_WORDS units are remembered.
+    """
 
-    def _forget(self) -> None:
+    def __init__(self) -> None:
         self.hashes = np.empty(0, np.uint64)
         self.starts = self.counts = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        lines = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
-        ids, counts = [], []
-        for line, found in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
-            begins = np.cumsum([0, *(len(w) + 1 for w in line)])
-            owner = np.searchsorted(begins, [a for a, _ in found.offsets], "right") - 1
-            counts.append(np.bincount(owner, minlength=len(line)))
-            ids.append(np.array(found.ids, np.uint32))
-        count = np.concatenate(counts)
+    def units(self, texts: pa.Array) -> tuple[Spans, np.ndarray]:
+        """The units of all texts and their hashes."""
+        raise NotImplementedError
+
+    def ids_of(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units one after another, and how many each has."""
+        raise NotImplementedError
+
+    def _learn(self, hashes: np.ndarray, units: list[str]) -> None:
+        ids, count = self.ids_of(units)
         start = len(self.ids) + np.cumsum(count) - count
         order = np.argsort(every := np.concatenate([self.hashes, hashes]))
         self.hashes = every[order]
         self.starts = np.concatenate([self.starts, start])[order]
         self.counts = np.concatenate([self.counts, count])[order]
-        self.ids = np.concatenate([self.ids, *ids])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's ids begin (with the end last)."""
-        words = Words(texts, KINDS)
-        if not len(words.starts):
+        units, hashes = self.units(texts)
+        if not len(hashes):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        codes, distinct = pd.factorize(words.hashes(LOWER_CODES))
-        new = distinct[~np.isin(distinct, self.hashes)] if len(self.hashes) else distinct
-        if len(self.hashes) + len(new) > KEPT_WORDS:
-            self._forget()
-            new = distinct
-        if len(new):
+        codes, distinct = pd.factorize(hashes)
+        new = ~found_at(self.hashes, distinct)[1]
+        if len(self.hashes) + new.sum() > KEPT_WORDS:
+            UnitTokens.__init__(self)
+            new[:] = True
+        if new.any():
             first = np.empty(len(distinct), np.int64)
             first[codes[::-1]] = np.arange(len(codes))[::-1]
-            at = first if len(new) == len(distinct) else first[np.isin(distinct, new)]
-            data = words.data.tobytes()
-            self._learn(new, [data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
+            at, data = first[new], units.data.tobytes()
+            self._learn(distinct[new], [data[a:b].decode() for a, b in zip(units.starts[at].tolist(), units.ends[at].tolist())])
         row = np.searchsorted(self.hashes, distinct)[codes]
         counts = self.counts[row]
-        return self.ids[gather(self.starts[row], counts)], np.concatenate([[0], np.cumsum(counts)])[words.first]
+        return self.ids[gather(self.starts[row], counts)], np.concatenate([[0], np.cumsum(counts)])[units.first]
+
+
+class WordTokens(UnitTokens):
+    """Encodes with the tokenizer file at `path`, which drops white space and ignores the case of A-Z."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+
+    def units(self, texts: pa.Array) -> tuple[Spans, np.ndarray]:
+        words = Words(texts, KINDS)
+        return words, words.hashes(LOWER_CODES)
+
+    def ids_of(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lines = [units[i : i + TOGETHER] for i in range(0, len(units), TOGETHER)]
+        ids, counts = [], []
+        for line, found in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
+            begins = np.cumsum([0, *(len(w) + 1 for w in line)])
+            owner = np.searchsorted(begins, [a for a, _ in found.offsets], "right") - 1
+            counts.append(np.bincount(owner, minlength=len(line)))
+            ids.append(np.array(found.ids, np.uint32))
+        return np.concatenate(ids), np.concatenate(counts)
 
 
 #: One encoder for each tokenizer file that this process has used, so later tasks find its words known.

@@ -96,13 +96,22 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-class Words:
-    """Where the words of a column of texts lie.
+class Spans:
+    """Parts of a column of texts: `data` holds all bytes, part i is
+    `data[starts[i]:ends[i]]`, and text t has the parts `first[t]` to `first[t + 1] - 1`."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+
+    def hashes(self, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+        return span_hashes(self.data, self.starts, self.ends, codes)
 
-    `data` holds all bytes; word i is `data[starts[i]:ends[i]]`, and text t has
-    the words `first[t]` to `first[t + 1] - 1`. With `kinds`, a word also ends
-    between a byte of kind 1 and one of kind 2.
-    """
+
+class Words(Spans):
+    """The words of a column of texts. With `kinds`, a word also ends between a
+    byte of kind 1 and one of kind 2."""
 
     def __init__(self, texts: pa.Array, kinds: np.ndarray | None = None):
         self.data, self.offsets = text_bytes(texts)
@@ -122,9 +131,6 @@ class Words:
         self.ends = np.flatnonzero(last) + 1
         self.first = np.searchsorted(self.starts, self.offsets)
 
-    def hashes(self, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-        return span_hashes(self.data, self.starts, self.ends, codes)
-
     def joined(self) -> tuple[bytes, np.ndarray]:
         """All words with one space after each, and the place where each begins."""
         lengths = self.ends - self.starts
