@@ -18,7 +18,7 @@ from netsift.llm.jaccard import near_duplicate_groups
 from netsift.llm.languages import fit_language_models, identify_languages
 from netsift.llm.packing import pack_documents
 from netsift.llm.passages import remove_repeated_passages
-from netsift.llm.pieces import decode_pieces, encode_pieces
+from netsift.llm.pieces import encode_pieces
 from netsift.llm.quality import SPACE, quality_verdicts
 from netsift.llm.token_files import read_token_files, write_token_files
 from netsift.llm.vectors import near_duplicate_vectors
@@ -89,7 +89,5 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of each document: how many, their checksum, and whether they decode to its text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(_table(spark, tables_dir, "documents"), model), model)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32", same.alias("same_text"))
+    encoded = encode_pieces(_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32", "same_text")

@@ -109,7 +109,9 @@ def _pieces(length: int, filter_bits: int, repeated: object) -> Callable:
             joined, offsets = words.joined()
             low, high = offsets[starts[first]], offsets[starts[first] + count + length - 1] - 1
             packed = [None if k else joined[a:b] for k, a, b in zip(known[first].tolist(), low.tolist(), high.tolist())]
-            columns = [minimisers[first].view(np.int64), doc[first], at[first], count]
+            # Ranges that are settled go to any bucket, by document, so that none gets them all.
+            bucket = np.where(known[first], mix(doc[first].astype(np.uint64)), minimisers[first])
+            columns = [bucket.view(np.int64), doc[first], at[first], count]
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(packed, pa.binary())], schema=PIECES)
 
     return run
@@ -128,11 +130,14 @@ def later_windows(pieces: list[tuple[int, int, bytes]], length: int) -> Iterator
 
 
 def _repeats(length: int) -> Callable:
-    """Ranges of repeated windows, from pieces that arrive sorted by minimiser."""
+    """Ranges of repeated windows, from pieces that arrive sorted by minimiser and from settled ranges."""
 
     def found(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
         bucket, pieces = None, []
-        for minimiser, *piece in rows:
+        for minimiser, windows, *piece in rows:
+            if piece[2] is None:
+                yield from ((piece[0], piece[1] + i) for i in range(windows))
+                continue
             if minimiser != bucket:
                 if len(pieces) > 1:
                     yield from later_windows(pieces, length)
@@ -142,7 +147,7 @@ def _repeats(length: int) -> Callable:
             yield from later_windows(pieces, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("minimiser", "doc_id", "start", "packed"))))
+        rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("minimiser", "windows", "doc_id", "start", "packed"))))
         held: list[tuple[int, int]] = []
         for item in found(rows):
             held.append(item)
@@ -214,10 +219,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 20, filter_bits
         table[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().view(np.uint64)
         repeated = spark.sparkContext.broadcast(table)
 
-        pieces = stage(texts.mapInArrow(_pieces(length, filter_bits, repeated), "minimiser long, doc_id long, start long, windows long, packed binary"), "pieces")
-        sent = pieces.where("packed is not null").select("minimiser", "doc_id", "start", "packed").repartition("minimiser").sortWithinPartitions("minimiser")
-        found = sent.mapInArrow(_repeats(length), "doc_id long, start long, windows long")
-        ranges = pieces.where("packed is null").select("doc_id", "start", "windows").union(found)
+        pieces = texts.mapInArrow(_pieces(length, filter_bits, repeated), "minimiser long, doc_id long, start long, windows long, packed binary")
+        ranges = pieces.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(_repeats(length), "doc_id long, start long, windows long")
         ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("ranges")).withColumnRenamed("doc_id", "_doc")
 
         others = [c for c in documents.columns if c not in ("n_words", "n_removed")]

@@ -174,35 +174,40 @@ def _loaded(path: str) -> PieceTokens:
 
 
 def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
-    """doc_id, text and ids: the whole text's piece ids under the SentencePiece model file `model`.
+    """The whole text's piece ids of each document under the SentencePiece model file `model`.
 
-    `model` is a path that every executor can read. A null or empty text has no
-    ids. Other columns are left out.
+    Returns doc_id, ids, ids_crc32 (checksum of the ids as little-endian
+    unsigned 32-bit numbers) and same_text: whether the ids decode to the text,
+    which fails for texts that hold the model's own space mark. `model` is a
+    path that every executor can read. A null or empty text has no ids. Other
+    columns are left out.
     """
+    names = ["doc_id", "ids", "ids_crc32", "same_text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _loaded(model)
         for batch in text_slices(batches):
-            ids, bounds = _loaded(model).encode(batch.column("text"))
+            ids, bounds = tokens.encode(batch.column("text"))
+            sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(bounds, bounds[1:])]
+            same = pc.equal(pa.array(tokens.decode(ids, bounds), batch.column("text").type), pc.fill_null(batch.column("text"), ""))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), lists], names=["doc_id", "text", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(sums, pa.int64()), same], names=names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, text string, ids array<int>")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, ids_crc32 long, same_text boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """`encoded` (doc_id, text, ids) with ids_crc32, the checksum of the ids as little-endian
-    unsigned 32-bit numbers, and decoded, the text that the ids stand for."""
-    names = ["doc_id", "text", "ids", "ids_crc32", "decoded"]
+    """doc_id and text of each row of `encoded` (doc_id, ids); null ids give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            lists = pc.fill_null(batch.column("ids"), [])
-            ids = lists.flatten().to_numpy().view(np.uint32)
-            bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(bounds, bounds[1:])]
-            columns = [*(batch.column(n) for n in names[:3]), pa.array(sums, pa.int64()), pa.array(_loaded(model).decode(ids, bounds), pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+        for batch in batches:
+            for low in range(0, batch.num_rows, 200):
+                part = batch.slice(low, 200)
+                lists = pc.fill_null(part.column("ids"), [])
+                bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+                texts = _loaded(model).decode(lists.flatten().to_numpy(), bounds)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select(*names[:3]).mapInArrow(run, f"doc_id {kind}, text string, ids array<int>, ids_crc32 long, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, text string")

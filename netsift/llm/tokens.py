@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 
 from netsift.llm.words import LOWER_CODES, Spans, Words, found_at, gather, text_slices
 
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_500_000
+AT_ONCE = 10_000
 TOGETHER = 200
 KINDS = np.zeros(256, np.uint8)
 KINDS[[*range(65, 91), *range(97, 123)]] = 1
@@ -47,7 +48,9 @@ class UnitTokens:
         raise NotImplementedError
 
     def _learn(self, hashes: np.ndarray, units: list[str]) -> None:
-        ids, count = self.ids_of(units)
+        # The library's results are large, so few are held at once.
+        parts = [self.ids_of(units[i : i + AT_ONCE]) for i in range(0, len(units), AT_ONCE)]
+        ids, count = (np.concatenate(x) for x in zip(*parts))
         start = len(self.ids) + np.cumsum(count) - count
         order = np.argsort(every := np.concatenate([self.hashes, hashes]))
         self.hashes = every[order]

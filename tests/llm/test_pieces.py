@@ -19,10 +19,10 @@ def test_whole_texts_encode_and_decode_as_in_sentencepiece(spark, peer):
     draw = random.Random(1)
     signs = ["a", "B", "é", " ", "  ", "\n", ".", ",", "▁", "<0x0A>", "<s>", "中", "😀", "\x00", "́", "12", "the", "'s"]
     texts = ODD + ["".join(draw.choice(signs) for _ in range(draw.randint(1, 30))) for _ in range(2000)]
-    rows = decode_pieces(encode_pieces(documents(spark, texts), jobs.tokenizer_file(MODEL)), jobs.tokenizer_file(MODEL)).orderBy("doc_id").collect()
-    expected = peer.encode([t or "" for t in texts])
-    assert [r.ids for r in rows] == expected
-    assert [r.decoded for r in rows] == [peer.decode(ids) for ids in expected]
+    model, expected = jobs.tokenizer_file(MODEL), peer.encode([t or "" for t in texts])
+    encoded = encode_pieces(documents(spark, texts), model)
+    assert [r.ids for r in encoded.orderBy("doc_id").collect()] == expected
+    assert [r.text for r in decode_pieces(encoded, model).orderBy("doc_id").collect()] == [peer.decode(ids) for ids in expected]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
