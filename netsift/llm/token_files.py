@@ -122,4 +122,5 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_token_files(files: DataFrame) -> DataFrame:
     """One row per document of the listed `files`: doc_id, start (ids of all documents
     before it), n_tokens and ids_crc32, all taken from the files' frames."""
-    return files.select("path", "tokens_before").repartition("path").mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A stated number of partitions: the list of files is tiny, but reading them is not.
+    return files.select("path", "tokens_before").repartition(max(1, files.count())).mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -232,11 +232,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
 
         sizes = entries.groupBy("grp").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
         dealt = entries.join(sizes, "grp").withColumn("shard", F.pmod(F.xxhash64("id"), "shards").cast("int"))
-        graphs = stage(dealt.groupBy("grp", "shard").applyInPandas(_build(least), "grp string, shard int, graph binary"), "graphs")
+        # Stated numbers of partitions: few bytes take long to search, so size is no guide.
+        shards, searches = sizes.agg(F.coalesce(F.sum("shards"), F.lit(1)), F.coalesce(F.sum(F.col("shards") * F.col("blocks")), F.lit(1))).first()
+        graphs = stage(dealt.repartition(shards, "grp", "shard").groupBy("grp", "shard").applyInPandas(_build(least), "grp string, shard int, graph binary"), "graphs")
         queries = dealt.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), "blocks").cast("int"))
         queries = queries.select("id", "vector", "grp", "block", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
         spread = graphs.join(sizes, "grp").select("grp", "shard", "graph", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
         by = ["grp", "shard", "block"]
+        queries, spread = (side.repartition(searches, *by) for side in (queries, spread))
         found = stage(queries.groupBy(*by).cogroup(spread.groupBy(*by)).applyInPandas(_search(least), "a long, b long, n long"), "found")
 
         counts = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("links"))

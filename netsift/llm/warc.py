@@ -185,4 +185,5 @@ def read_archives(files: DataFrame, with_html: bool = True) -> DataFrame:
     names = [n for n in SCHEMA.names if with_html or n != "html"]
     types = {pa.int64(): "long", pa.string(): "string"}
     schema = ", ".join(f"{n} {types[SCHEMA.field(n).type]}" for n in names)
-    return files.repartition("path").mapInArrow(_read(names), schema)
+    # A stated number of partitions: the list of files is tiny, but reading them is not.
+    return files.repartition(max(1, files.count())).mapInArrow(_read(names), schema)
