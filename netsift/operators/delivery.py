@@ -30,17 +30,9 @@ def late_lines(events: DataFrame, min_delay_seconds: int = 60) -> DataFrame:
 def repeated_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Line texts received more than once: copies, first and last seq.
 
-    The first pass groups 64-bit hashes of the text (partial aggregation,
-    8 bytes per row through the shuffle); only rows whose hash repeats are
-    then grouped by their full text, so long messages are shuffled only
-    when they may be copies, and hash collisions never merge distinct texts.
+    Equal texts are counted within each task before they are shuffled.
     """
-    h = lines.select("seq", F.col(value_col).alias("_v"), F.xxhash64(F.col(value_col)).alias("_h"))
-    candidates = h.groupBy("_h").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select("_h")
-    return (
-        h.join(candidates, "_h", "left_semi")
-        .groupBy("_v")
-        .agg(F.count("*").cast("long").alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-        .filter(F.col("copies") > 1)
-        .select(F.col("_v").alias("value"), "copies", "first_seq", "last_seq")
+    copies = lines.groupBy(F.col(value_col).alias("value")).agg(
+        F.count("*").cast("long").alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
+    return copies.filter(F.col("copies") > 1)

@@ -26,7 +26,7 @@ def chunk_of(seq: str, chunk_rows: int) -> Column:
 def chunked_positions(
     df: DataFrame,
     keys: list[str],
-    chunk_rows: int | None,
+    chunk_rows: int,
     seq: str = "seq",
     counted: Column | None = None,
     weight: Column | None = None,
@@ -42,12 +42,7 @@ def chunked_positions(
 
     The rows are shuffled once (by key and chunk); the summary is computed
     from the input, not from the windowed rows, so the window runs once.
-    `chunk_rows=None` states that the whole input holds at most one chunk of
-    sequence numbers: the per-key window is then already bounded and no
-    summary is needed.
     """
-    if chunk_rows is None:
-        return _single_chunk_positions(df, keys, seq, counted, weight, running_max, with_total)
     if weight is not None:
         one = weight
     elif counted is not None:
@@ -84,36 +79,3 @@ def chunked_positions(
     if with_total:
         out = out.withColumn("_total", F.col("_total").cast("long"))
     return out.drop("_one", "_lpos", "_lmax", "_before", "_pmax", "_ccount")
-
-
-def _single_chunk_positions(
-    df: DataFrame,
-    keys: list[str],
-    seq: str,
-    counted: Column | None,
-    weight: Column | None,
-    running_max: str | None,
-    with_total: bool,
-) -> DataFrame:
-    if weight is not None:
-        one = weight
-    elif counted is not None:
-        one = F.when(counted, 1).otherwise(0)
-    else:
-        one = F.lit(1)
-    d = df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn("_one", one)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(seq)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_pos", F.sum("_one").over(upto).cast("long"))
-    if running_max is not None:
-        d = d.withColumn("_runmax", F.max(running_max).over(upto))
-    if with_total:
-        d = d.withColumn("_total", F.sum("_one").over(Window.partitionBy(*keys, CHUNK)).cast("long"))
-    return d.drop("_one")
-
-
-def single_chunk(df: DataFrame, chunk_rows: int, seq: str = "seq") -> bool:
-    """Whether every sequence number of `df` falls in one chunk (a cheap
-    min/max scan; meant for written tables)."""
-    lo, hi = df.agg(F.min(seq), F.max(seq)).first()
-    return lo is None or lo // chunk_rows == hi // chunk_rows

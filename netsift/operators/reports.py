@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from netsift.operators.correlate import CEILING_SIZE, correlation_score_of
 from netsift.operators.lookup import describe_templates
 from netsift.operators.ordinal import chunked_positions
+from netsift.operators.score import rank_records
 from netsift.rules import ACTIONABLE_LABELS, GAP_ALERT_COUNTS, LABELS, NOISE_LABELS
+from netsift.session import keep_where
 
 
 def _miss_keyed(df: DataFrame) -> DataFrame:
@@ -72,11 +74,15 @@ def gap_report(scored: DataFrame, n: int | None = 10) -> DataFrame:
     )
 
 
-def gap_alerts(scored: DataFrame, chunk_rows: int = 1 << 22) -> DataFrame:
-    """The 10th, 50th and 200th fallback row of each upper-cased type and action."""
-    keyed = _miss_keyed(scored)
-    misses = chunked_positions(keyed, ["event_type", "event_action"], chunk_rows, counted=F.col("_miss"))
-    return misses.filter(F.col("_miss") & F.col("_pos").isin(*GAP_ALERT_COUNTS)).select(
+def rule_misses(scored: DataFrame) -> DataFrame:
+    """seq and the upper-cased type and action of each fallback row."""
+    return keep_where(_miss_keyed(scored), F.col("_miss")).select("seq", "event_type", "event_action")
+
+
+def gap_alerts(misses: DataFrame, chunk_rows: int = 1 << 22) -> DataFrame:
+    """The 10th, 50th and 200th of the `rule_misses` of each type and action."""
+    numbered = chunked_positions(misses, ["event_type", "event_action"], chunk_rows)
+    return numbered.filter(F.col("_pos").isin(*GAP_ALERT_COUNTS)).select(
         "event_type", "event_action", F.col("_pos").cast("int").alias("miss_number"), "seq"
     )
 
@@ -201,7 +207,46 @@ def host_case_variants(events: DataFrame) -> DataFrame:
     )
 
 
+def rule_candidates(scored: DataFrame) -> DataFrame:
+    """Message shapes whose type score is only guessed, most frequent first.
+
+    A shape is a service's masked message. Counts are aggregated per spelling
+    of a host first, so no task holds all hosts of a frequent shape.
+    """
+    guessed = keep_where(scored, F.col("event_type_tier").isin("pattern", "keyword", "fallback"))
+    shape = ["service", F.col("message").alias("shape"), "event_type_tier", "event_type_score"]
+    per_host = guessed.groupBy(*shape, F.lower("host").alias("host")).agg(F.count("*").alias("n"), F.min("seq").alias("first"))
+    shapes = per_host.groupBy("service", "shape", "event_type_tier", "event_type_score").agg(
+        F.sum("n").alias("event_count"), F.count("host").alias("host_count"), F.min("first").alias("example_seq")
+    )
+    return rank_records(shapes, None, "event_count", "example_seq").select(
+        "rank", "service", "shape", "event_type_tier", "event_type_score", "event_count", "host_count", "example_seq"
+    )
+
+
+def port_outages(events: DataFrame) -> DataFrame:
+    """Times a port was down, from interface down and up lines (typed events with raw_line).
+
+    Only changes count: a down line after an up line or none starts an outage,
+    and the next up line ends it. Retransmitted lines count once.
+    """
+    port = F.regexp_extract("message", r"\b([0-9]+/[0-9]+/[0-9]+)\b", 1)
+    moves = events.where(F.col("event_action").isin("PORT_DOWN", "PORT_UP") & F.col("event_epoch").isNotNull() & (port != ""))
+    moves = moves.select("raw_line", F.lower("host").alias("host"), port.alias("port"), (F.col("event_action") == "PORT_DOWN").alias("down"), "event_epoch", "seq")
+    once = moves.groupBy("raw_line", "host", "port", "down", "event_epoch").agg(F.min("seq").alias("seq"))
+    line = Window.partitionBy("host", "port").orderBy("event_epoch", "seq")
+    changes = once.withColumn("before", F.lag("down", 1, False).over(line)).where(F.col("down") != F.col("before"))
+    ends = changes.select("*", F.lead("seq").over(line).alias("up_seq"), F.lead("event_epoch").over(line).alias("up_epoch"))
+    return ends.where("down").select(
+        "host", "port", F.col("seq").alias("down_seq"), F.col("event_epoch").alias("down_epoch"), "up_seq", "up_epoch",
+        (F.col("up_epoch") - F.col("event_epoch")).alias("seconds"),
+    )
+
+
 __all__ = [
+    "rule_misses",
+    "rule_candidates",
+    "port_outages",
     "template_counts",
     "gap_report",
     "gap_alerts",

@@ -26,7 +26,6 @@ from netsift.operators.frequency import window_occupancy as occupancy_of
 from netsift.operators.lookup import describe_templates as add_descriptions
 from netsift.operators.lookup import event_type_score_of, severity_score_of, with_scores
 from netsift.operators.novelty import novelty as add_novelty
-from netsift.operators.ordinal import single_chunk
 from netsift.operators.parse import classify, log_level_of, parse_fields, parse_rejects as rejected_lines, parse_syslog as parse_lines
 from netsift.operators import delivery, reports
 from netsift.operators.score import (
@@ -36,12 +35,13 @@ from netsift.operators.score import (
     with_event_weight,
 )
 from netsift.functions.text import mask_message
-from netsift.plans.pipeline import SCORED_COLUMNS, collector_events, score_events, typed_events
+from netsift.plans.pipeline import SCORED_COLUMNS, collector_events, in_time_order, score_events, typed_collector_events, typed_events, with_novelty
 from netsift.session import Stager, materialized, work_dir, write_table
 from netsift.sinks.text_reports import cluster_report_lines, explain_blocks, explain_rows, ranked_lines, write_blocks, write_lines
 from netsift.sources.files import read_log_files
 from netsift.sources.tables import (
     read_collector_events,
+    read_counter_csv,
     read_counter_samples,
     read_stored_lines,
     read_syslog as read_lines,
@@ -57,6 +57,8 @@ def reference_sql(name: str) -> str:
     written for DuckDB over the tables registered as views under their names."""
     with open(os.path.join(SQL_DIR, name + ".sql"), encoding="utf-8") as f:
         return f.read()
+
+
 RANK_COLUMNS = ("rank", "seq", "importance_score", "label", "host", "template_id")
 RECORD_COLUMNS = ("seq", "host", "template_id", "importance_score", "label", "correlation_id")
 
@@ -81,17 +83,19 @@ def _notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_template_notes(spark, _path(tables_dir, "template_notes"))
 
 
-def chunks_of(table: DataFrame) -> int | None:
-    """Chunk size for the windows over a written table: none needed when all
-    of its line numbers fall in one chunk."""
-    return None if single_chunk(table, CFG.chunk_rows) else CFG.chunk_rows
+def scored_table(
+    spark: SparkSession, tables_dir: str, with_counters: bool = False, name: str = "scored", columns: tuple[str, ...] = (), cfg: TriageConfig = CFG
+) -> DataFrame:
+    """Score the log lines once and write the scored table, or only its
+    `columns`, to a fresh folder of the work area. The folder is the caller's
+    to remove once nothing reads the table any more."""
+    anomalies = _anomalies(spark, tables_dir) if with_counters else None
 
+    def build(stage: Stager) -> DataFrame:
+        scored = score_events(typed_events(_lines(spark, tables_dir), cfg), cfg, anomalies, stage=stage)
+        return scored.select(*columns) if columns else scored
 
-def scored_table(spark: SparkSession, tables_dir: str, with_counters: bool = False, name: str = "scored") -> DataFrame:
-    """Score the log lines once and write the full scored table (all internal
-    columns) to the work area; later steps read the written table."""
-    anomalies = _anomalies(spark, tables_dir) if with_counters else None
-    return materialized(spark, name, lambda stage: score_events(_typed(spark, tables_dir), CFG, anomalies, stage=stage))
+    return materialized(spark, name, build)
 
 
 # --- sources and parsing -------------------------------------------------------------
@@ -155,8 +159,7 @@ def late_lines(spark: SparkSession, tables_dir: str, min_delay_seconds: int = 60
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept line texts received more than once (retransmissions, several collectors)."""
-    parsed = parse_lines(_lines(spark, tables_dir), keep=("value",))
-    return delivery.repeated_lines(parsed.select("seq", "value"))
+    return delivery.repeated_lines(parse_lines(_lines(spark, tables_dir), keep=("value",)).select("seq", "value"))
 
 
 def host_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,28 +193,27 @@ def anomaly_proximity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", "event_epoch", "anomaly_score", "near_count")
 
 
-def _frequencies(spark: SparkSession, tables_dir: str, stage: Stager, *extra: str) -> tuple[DataFrame, int | None]:
+def _frequencies(spark: SparkSession, tables_dir: str, stage: Stager, *extra: str) -> DataFrame:
     typed = stage(_typed(spark, tables_dir).select("seq", "template_id", "event_epoch", *extra), "typed")
-    chunks = chunks_of(typed)
-    return add_frequency(typed, CFG.frequency_window_seconds, chunks, stage=stage), chunks
+    return add_frequency(typed, CFG.frequency_window_seconds, CFG.chunk_rows, stage=stage)
 
 
 def burst_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialized(
         spark,
         "burst_frequency",
-        lambda stage: _frequencies(spark, tables_dir, stage)[0].select("seq", "template_id", "event_epoch", "frequency"),
+        lambda stage: _frequencies(spark, tables_dir, stage).select("seq", "template_id", "event_epoch", "frequency"),
     )
 
 
 def window_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialized(spark, "window_occupancy", lambda stage: occupancy_of(_frequencies(spark, tables_dir, stage)[0]))
+    return materialized(spark, "window_occupancy", lambda stage: occupancy_of(_frequencies(spark, tables_dir, stage)))
 
 
 def novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build(stage: Stager) -> DataFrame:
-        freq, chunks = _frequencies(spark, tables_dir, stage, "event_type", "event_action")
-        return add_novelty(freq, CFG.history_window, chunks).select("seq", "frequency", "novelty_score")
+        freq = stage(_frequencies(spark, tables_dir, stage, "event_type", "event_action"), "frequency")
+        return add_novelty(freq, CFG.history_window, CFG.chunk_rows).select("seq", "frequency", "novelty_score")
 
     return materialized(spark, "novelty", build)
 
@@ -231,11 +233,9 @@ def _correlated(spark: SparkSession, tables_dir: str, running: bool, stage: Stag
         "seq", "timestamp", "host", "service", "event_type", "event_action", "event_epoch"
     )
     keyed = add_cluster_keys(typed, CFG.correlation_window_seconds)
-    chunks = CFG.chunk_rows
     if stage is not None:
         keyed = stage(keyed, "keyed")
-        chunks = chunks_of(keyed)
-    return add_correlation(keyed, chunks, running=running)
+    return add_correlation(keyed, CFG.chunk_rows, running=running)
 
 
 def cluster_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,80 +283,81 @@ def cluster_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- scoring ----------------------------------------------------------------------------
 
 
-def _scored_lazy(spark: SparkSession, tables_dir: str, with_counters: bool = False) -> DataFrame:
-    """The written scored table; reports on top of it are lazy scans of it."""
-    return scored_table(spark, tables_dir, with_counters, "scored-counters" if with_counters else "scored")
+def _scored(spark: SparkSession, tables_dir: str, scored: DataFrame | None, *columns: str, with_counters: bool = False) -> DataFrame:
+    """The columns a report needs: from the `scored` table it was given, or else
+    from lines scored for it, of which only these columns are written."""
+    if scored is not None:
+        return scored.select(*columns)
+    return scored_table(spark, tables_dir, with_counters, "scored-columns", columns)
 
 
-def score_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored_table(spark, tables_dir, False, "score_logs").select(*SCORED_COLUMNS)
+def score_logs(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
+    return scored_table(spark, tables_dir, False, "score_logs", SCORED_COLUMNS, cfg)
 
 
-def score_logs_with_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored_table(spark, tables_dir, True, "score_logs_with_counters").select(*SCORED_COLUMNS)
+def score_logs_with_counters(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
+    return scored_table(spark, tables_dir, True, "score_logs_with_counters", SCORED_COLUMNS, cfg)
 
 
-def score_log_files(spark: SparkSession, logs_path: str, counters_path: str | None = None) -> DataFrame:
-    """Score raw log files: every text file under `logs_path`, in file-path
-    then line order, with the counter-anomaly feature on when
-    `counters_path` names a counter_samples table. The lines are written once
-    first, so their order numbers are fixed before the windows read them.
-    Returns the scored columns with each line's source file and line number."""
+def score_log_files(spark: SparkSession, logs_path: str, counters_csv: str | None = None, cfg: TriageConfig = CFG) -> DataFrame:
+    """Score raw log files: every text file under `logs_path`, read as one log in
+    time order (see `in_time_order`), with the counter-anomaly feature on when
+    `counters_csv` names a CSV export of counter samples. A missing folder or
+    export is an error. Returns the scored columns with each line's source
+    file and line number."""
 
     def build(stage: Stager) -> DataFrame:
-        lines = stage(read_log_files(spark, logs_path), "lines")
-        anomalies = None
-        if counters_path is not None:
-            anomalies = counter_anomalies(read_counter_samples(spark, counters_path), CFG.year)
-        typed = typed_events(lines, CFG, keep=("source_file", "line_no"))
-        return score_events(typed, CFG, anomalies, stage=stage).select("source_file", "line_no", *SCORED_COLUMNS)
+        anomalies = counter_anomalies(read_counter_csv(spark, counters_csv), cfg.year) if counters_csv else None
+        typed = stage(typed_events(read_log_files(spark, logs_path), cfg, keep=("source_file", "line_no")), "lines")
+        ordered = stage(in_time_order(typed, cfg), "ordered")
+        return score_events(ordered, cfg, anomalies, stage=stage).select("source_file", "line_no", *SCORED_COLUMNS)
 
     return materialized(spark, "score_log_files", build)
 
 
-def importance_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scored_lazy(spark, tables_dir).select(
+def importance_score(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return _scored(spark, tables_dir, scored, "seq", "event_weight", "event_type_confidence", "novelty_score", "correlation_score", "importance_score").select(
         "seq", "event_weight", "event_type_confidence", "novelty_score", "correlation_score", "importance_score"
     )
 
 
-def label_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scored_lazy(spark, tables_dir).select("seq", "importance_score", "label")
+def label_records(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return _scored(spark, tables_dir, scored, "seq", "importance_score", "label").select("seq", "importance_score", "label")
 
 
-def actionable_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keep_actionable(_scored_lazy(spark, tables_dir)).select(*RECORD_COLUMNS)
+def actionable_records(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return keep_actionable(_scored(spark, tables_dir, scored, *RECORD_COLUMNS)).select(*RECORD_COLUMNS)
 
 
-def critical_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keep_critical(_scored_lazy(spark, tables_dir)).select(*RECORD_COLUMNS)
+def critical_records(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return keep_critical(_scored(spark, tables_dir, scored, *RECORD_COLUMNS)).select(*RECORD_COLUMNS)
 
 
-def rank_records(spark: SparkSession, tables_dir: str, k: int | None = 10) -> DataFrame:
-    scored = _scored_lazy(spark, tables_dir) if k is not None else scored_table(spark, tables_dir)
-    return rank(scored, k, chunk_rows=chunks_of(scored) if k is None else None).select(*RANK_COLUMNS)
+def rank_records(spark: SparkSession, tables_dir: str, k: int | None = 10, scored: DataFrame | None = None) -> DataFrame:
+    table = _scored(spark, tables_dir, scored, "seq", "importance_score", "label", "host", "template_id")
+    return rank(table, k, chunk_rows=CFG.chunk_rows).select(*RANK_COLUMNS)
 
 
-def top_critical_events(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return rank(keep_critical(_scored_lazy(spark, tables_dir)), k).select(
+def top_critical_events(spark: SparkSession, tables_dir: str, k: int = 10, scored: DataFrame | None = None) -> DataFrame:
+    return rank(keep_critical(_scored(spark, tables_dir, scored, *RECORD_COLUMNS)), k).select(
         "rank", "seq", "importance_score", "host", "template_id", "correlation_id"
     )
 
 
-def actionable_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = scored_table(spark, tables_dir, name="actionable")
-    return rank(keep_actionable(scored), None, chunk_rows=chunks_of(scored)).select(*RANK_COLUMNS)
+def actionable_ranked(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    table = _scored(spark, tables_dir, scored, "seq", "importance_score", "label", "host", "template_id")
+    return rank(keep_actionable(table), None, chunk_rows=CFG.chunk_rows).select(*RANK_COLUMNS)
 
 
-def describe_ranked(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    top = rank(_scored_lazy(spark, tables_dir), k)
+def describe_ranked(spark: SparkSession, tables_dir: str, k: int = 10, scored: DataFrame | None = None) -> DataFrame:
+    top = rank(_scored(spark, tables_dir, scored, "seq", "importance_score", "template_id"), k)
     return add_descriptions(top, _notes(spark, tables_dir)).select(
         "rank", "seq", "importance_score", "template_id", "description"
     )
 
 
-def anomaly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = _scored_lazy(spark, tables_dir, with_counters=True)
+def anomaly_events(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    scored = _scored(spark, tables_dir, scored, "seq", "host", "template_id", "near_count", "importance_score", "label", "anomaly_score", with_counters=True)
     return scored.filter(F.col("anomaly_score") == 1.0).select(
         "seq", "host", "template_id", "near_count", "importance_score", "label"
     )
@@ -379,35 +380,61 @@ def gap_report(spark: SparkSession, tables_dir: str, n: int | None = 10) -> Data
 
 
 def gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.gap_alerts(_type_scored(spark, tables_dir), CFG.chunk_rows)
+    return materialized(
+        spark,
+        "gap_alerts",
+        lambda stage: reports.gap_alerts(stage(reports.rule_misses(_type_scored(spark, tables_dir)), "misses"), CFG.chunk_rows),
+    )
+
+
+def rule_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message shapes that no exact rule covers, most frequent first, to show which rules to write."""
+
+    def build(stage: Stager) -> DataFrame:
+        masked = _typed(spark, tables_dir).withColumn("message", mask_message(F.col("message")))
+        wanted = with_scores(masked, masked_col="message").select("seq", "host", "service", "message", "event_type_tier", "event_type_score")
+        return reports.rule_candidates(stage(wanted, "shapes"))
 
+    return materialized(spark, "rule_candidates", build)
 
-def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.label_distribution(_scored_lazy(spark, tables_dir))
 
+def port_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ports were down, since when and for how long."""
+    return reports.port_outages(_typed(spark, tables_dir))
 
-def label_distribution_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.label_distribution_by_host(_scored_lazy(spark, tables_dir))
 
+def label_distribution(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return reports.label_distribution(_scored(spark, tables_dir, scored, "label"))
 
-def template_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.template_label_counts(_scored_lazy(spark, tables_dir))
 
+def label_distribution_by_host(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return reports.label_distribution_by_host(_scored(spark, tables_dir, scored, "host", "label"))
 
-def noise_suppression_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.noise_suppression_ratio(_scored_lazy(spark, tables_dir))
 
+def template_label_counts(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return reports.template_label_counts(_scored(spark, tables_dir, scored, "template_id", "label"))
 
-def scoring_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.scoring_summary(_scored_lazy(spark, tables_dir))
 
+def noise_suppression_ratio(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return reports.noise_suppression_ratio(_scored(spark, tables_dir, scored, "label"))
 
-def critical_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.critical_clusters(_scored_lazy(spark, tables_dir))
+
+def scoring_summary(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return reports.scoring_summary(_scored(spark, tables_dir, scored, "label"))
+
+
+def critical_clusters(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return reports.critical_clusters(_scored(spark, tables_dir, scored, "cluster_key", "label", "seq"))
 
 
 def novelty_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.novelty_spikes(_scored_lazy(spark, tables_dir))
+    """Needs burst counts and their history only, so nothing else is scored."""
+
+    def build(stage: Stager) -> DataFrame:
+        typed = _typed(spark, tables_dir).select("seq", "template_id", "event_type", "event_action", "event_epoch")
+        return reports.novelty_spikes(with_novelty(stage(typed, "typed"), CFG, stage))
+
+    return materialized(spark, "novelty_spikes", build)
 
 
 # --- text exports -----------------------------------------------------------------------
@@ -422,26 +449,26 @@ def _written_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 def write_ranked_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = scored_table(spark, tables_dir, name="ranked")
-    ranked = rank(scored, None, chunk_rows=chunks_of(scored))
+    ranked = rank(scored, None, chunk_rows=CFG.chunk_rows)
     return _written_lines(ranked_lines(ranked), work_dir(spark, "ranked_report"))
 
 
 def write_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     correlated = materialized(spark, "correlated", lambda stage: _correlated(spark, tables_dir, False, stage))
-    return _written_lines(cluster_report_lines(correlated, chunks_of(correlated)), work_dir(spark, "cluster_report"))
+    return _written_lines(cluster_report_lines(correlated, CFG.chunk_rows), work_dir(spark, "cluster_report"))
 
 
-def explain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def explain_scores(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Audit rows of every scored event, written as a table, plus the same
     breakdown as a text export (one block per event, in line order)."""
-    scored = _scored_lazy(spark, tables_dir)
+    scored = _scored(spark, tables_dir, scored, *SCORED_COLUMNS)
     root = work_dir(spark, "explain_scores")
     write_blocks(explain_blocks(scored), root + "/text")
     return write_table(explain_rows(scored), root + "/rows")
 
 
-def explain_critical(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return explain_rows(keep_critical(_scored_lazy(spark, tables_dir)))
+def explain_critical(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    return explain_rows(keep_critical(_scored(spark, tables_dir, scored, *SCORED_COLUMNS)))
 
 
 # --- collector events -------------------------------------------------------------------
@@ -468,7 +495,36 @@ def score_collector_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collector_gap_report(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return reports.gap_report(_collector_scored(spark, tables_dir), n)
+    """Pairs that fall through to the fallback tier; ties go to the one that arrived first.
+    Arrival time and event number make one decimal, so this is a single hash aggregation."""
+    raw = read_collector_events(spark, _path(tables_dir, "collector_events"))
+    arrival = F.unix_micros(F.col("received_at").cast("timestamp")).cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)") + F.col("event_id")
+    events = typed_collector_events(raw.withColumn("seq", arrival), CFG)
+    masked = events.withColumn("masked", mask_message(F.col("message")))
+    return reports.gap_report(with_scores(masked, masked_col="masked"), n)
+
+
+def triage_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw log lines and collector events scored as one log in order of arrival,
+    so that bursts and clusters count what both feeds report. Copies of a
+    collector event count once."""
+
+    def build(stage: Stager) -> DataFrame:
+        lines = typed_events(_lines(spark, tables_dir), CFG, keep=("received_at",)).withColumn("feed", F.lit("syslog")).withColumn("record_id", F.col("seq"))
+        raw = read_collector_events(spark, _path(tables_dir, "collector_events")).dropDuplicates(["event_id"]).withColumn("seq", F.col("event_id"))
+        collected = typed_collector_events(raw, CFG).withColumn("feed", F.lit("collector")).withColumn("record_id", F.col("event_id"))
+        columns = [
+            "feed", "record_id", "received_at", "timestamp", "log_level", "host", "service", "event_type", "event_action", "message",
+            "template_id", "event_epoch",
+        ]
+        both = lines.select(*columns).unionByName(collected.select(*columns)).orderBy("received_at", "feed", "record_id")
+        one_log = stage(both.withColumn("seq", F.monotonically_increasing_id()), "one-log")
+        return score_events(one_log, CFG, _anomalies(spark, tables_dir), stage=stage).select(
+            "feed", "record_id", "host", "template_id", "event_type_tier", "anomaly_score", "frequency", "novelty_score", "event_weight",
+            "correlation_id", "correlation_score", "importance_score", "label",
+        )
+
+    return materialized(spark, "triage_all_feeds", build)
 
 
 # --- the whole batch run ----------------------------------------------------------------
@@ -479,9 +535,9 @@ def triage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked report, cluster report, top-10 gap report and the summary row."""
     root = work_dir(spark, "triage_run")
     scored = scored_table(spark, tables_dir, name="triage_run-scored")
-    ranked = rank(scored, None, chunk_rows=chunks_of(scored))
+    ranked = rank(scored, None, chunk_rows=CFG.chunk_rows)
     _written_lines(ranked_lines(ranked), root + "/ranked_report")
-    _written_lines(cluster_report_lines(scored, chunks_of(scored)), root + "/cluster_report")
+    _written_lines(cluster_report_lines(scored, CFG.chunk_rows), root + "/cluster_report")
     write_table(reports.gap_report(scored, 10), root + "/gap_report")
     summary = reports.scoring_summary(scored)
     return write_table(summary, root + "/summary").select(

@@ -21,11 +21,10 @@ from netsift.operators.anomaly import anomaly_proximity
 from netsift.operators.correlate import cluster_keys, correlate
 from netsift.operators.frequency import burst_frequency
 from netsift.operators.lookup import with_scores
-from netsift.operators.ordinal import single_chunk
+from netsift.operators.ordinal import chunked_positions
 from netsift.operators.novelty import history_stats, novelty_of, spike_z, with_history
 from netsift.operators.parse import classify, parse_syslog, template_id_of
 from netsift.operators.score import with_event_weight, with_importance
-from netsift.session import spread
 
 SCORED_COLUMNS = (
     "seq",
@@ -54,7 +53,7 @@ SCORED_COLUMNS = (
 
 def typed_events(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed lines with template id, event time and epoch."""
-    parsed = parse_syslog(spread(lines), keep)
+    parsed = parse_syslog(lines, keep)
     ts = parse_header_time(F.col("timestamp"), cfg.year)
     return (
         parsed.withColumn("template_id", template_id_of(F.col("service"), F.col("event_action")))
@@ -79,28 +78,44 @@ def score_events(
     reports built on top.
 
     Every per-row rule (masking, the type-score cascade, the anomaly band
-    join, cluster keys) runs first as one narrow pass; `stage`, when given,
-    materialises that pass once, because each order-sensitive window below
-    reads its input more than once. When the written table spans a single
-    chunk of line numbers, its windows need no cross-chunk summaries.
+    join, cluster keys) runs first as one narrow pass. The order-sensitive
+    features then work on slim rows of keys and times, without the message,
+    and meet the wide rows once, on seq. `stage`, when given, materialises
+    each step that more than one later step reads, so none runs twice.
     """
+    stage = stage or (lambda df, name: df)
     e = events.withColumn("message", mask_message(F.col("message")))
     e = with_scores(e, masked_col="message")
     e = anomaly_proximity(e, anomalies, cfg.anomaly_delta_seconds)
     e = cluster_keys(e, cfg.correlation_window_seconds)
-    chunks: int | None = cfg.chunk_rows
-    if stage is not None:
-        e = stage(e.drop("raw_line", "event_time"), "enriched")
-        if single_chunk(e, cfg.chunk_rows):
-            chunks = None
-    e = burst_frequency(e, cfg.frequency_window_seconds, chunks, stage=stage)
-    e = with_history(e, cfg.history_window, chunks)
-    e = e.withColumn("novelty_score", novelty_of(*history_stats(), F.col("frequency"))).withColumn(
-        "novelty_z", spike_z(*history_stats(), F.col("frequency"))
-    ).drop("_hn", "_hs1", "_hs2")
     e = with_event_weight(e, cfg)
-    e = correlate(e, chunks, running=running_correlation)
-    return with_importance(e, cfg)
+    e = stage(e.drop("raw_line", "event_time"), "enriched")
+    unusual = with_novelty(e, cfg, stage).drop("template_id")
+    clusters = correlate(e.select("seq", "cluster_key"), cfg.chunk_rows, running=running_correlation).drop("cluster_key")
+    return with_importance(e.join(unusual, "seq").join(clusters, "seq"), cfg)
+
+
+def with_novelty(events: DataFrame, cfg: TriageConfig, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """seq, template_id, frequency, novelty_score and novelty_z of typed events."""
+    slim = events.select("seq", "template_id", "event_type", "event_action", "event_epoch")
+    counted = burst_frequency(slim, cfg.frequency_window_seconds, cfg.chunk_rows, stage=stage)
+    h = with_history(stage(counted.drop("event_epoch"), "frequency"), cfg.history_window, cfg.chunk_rows)
+    stats = (*history_stats(), F.col("frequency"))
+    return h.select("seq", "template_id", "frequency", novelty_of(*stats).alias("novelty_score"), spike_z(*stats).alias("novelty_z"))
+
+
+def in_time_order(events: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Typed events of several files with `seq` renumbered as one log.
+
+    An event's place is the latest header time so far in its file, then the
+    file, then the line. So files that cover the same hours interleave, while
+    each file's own lines keep their order, late ones included. Events before
+    a file's first valid time come first. The caller should materialise the
+    result once.
+    """
+    latest = chunked_positions(events, ["source_file"], cfg.chunk_rows, running_max="event_epoch")
+    ordered = latest.orderBy(F.col("_runmax").asc_nulls_first(), "source_file", "line_no").drop("_runmax", "_pos", "_chunk")
+    return ordered.withColumn("seq", F.monotonically_increasing_id())
 
 
 def score_logs(
@@ -121,7 +136,11 @@ def collector_events(raw: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> Data
     (it is consumed by several windows).
     """
     order = [F.col("received_at").asc(), F.col("event_id").asc()]
-    sequenced = raw.orderBy(*order).withColumn("seq", F.monotonically_increasing_id())
+    return typed_collector_events(raw.orderBy(*order).withColumn("seq", F.monotonically_increasing_id()), cfg)
+
+
+def typed_collector_events(sequenced: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Typed events of collector rows that already have `seq`."""
     message = F.coalesce(F.col("message"), F.lit(""))
     cls = classify(F.col("service"), message)
     ts = parse_header_time(F.col("timestamp"), cfg.year)

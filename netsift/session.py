@@ -51,18 +51,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer partitions than
-    the cluster has (one large row group, one small file); a scan that is
-    already split widely is left alone, so large inputs are never re-shuffled."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     """Rows of `df` where `condition` holds, by exploding an empty array for
     the others. Unlike a filter, this is not pushed below the projections

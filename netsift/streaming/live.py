@@ -40,6 +40,9 @@ SALTS = 16
 # Live cluster counts are kept per span of this many seconds of correlation
 # buckets: one state entry holds the clusters of one span.
 CLUSTER_STATE_SECONDS = 300
+# Nearly all lines of a live stream belong to the current span, so its clusters
+# are dealt over this many state entries by a hash of their key.
+CLUSTER_STATE_PARTS = 64
 
 
 def _stateful(df: DataFrame, keys: list[str], processor: StatefulProcessor, new: list[tuple[str, DataType]]) -> DataFrame:
@@ -71,7 +74,9 @@ def with_live_novelty(events: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) ->
 
 
 def _cluster_span(events: DataFrame) -> DataFrame:
-    return events.withColumn("cluster_span", F.floor(F.col("bucket") / F.lit(CLUSTER_STATE_SECONDS)).cast("long"))
+    part = F.pmod(F.xxhash64("cluster_key"), F.lit(CLUSTER_STATE_PARTS)).cast("int")
+    span = F.floor(F.col("bucket") / F.lit(CLUSTER_STATE_SECONDS)).cast("long")
+    return events.withColumn("cluster_span", span).withColumn("cluster_part", part)
 
 
 def cluster_totals(events: DataFrame) -> DataFrame:
@@ -81,13 +86,13 @@ def cluster_totals(events: DataFrame) -> DataFrame:
     schema = StructType(
         [StructField("cluster_key", StringType()), StructField("running_count", LongType()), StructField("first_seq", LongType())]
     )
-    return spanned.groupBy("cluster_span").transformWithStateInPandas(SpanTotals(), schema, "Append", "None")
+    return spanned.groupBy("cluster_span", "cluster_part").transformWithStateInPandas(SpanTotals(), schema, "Append", "None")
 
 
 def with_live_correlation(events: DataFrame) -> DataFrame:
     """Cluster size as of arrival, its score and the member's id. Needs
     bucket and cluster_key; state is kept per span of buckets."""
-    c = _stateful(_cluster_span(events), ["cluster_span"], BucketClusters(), [("member", LongType())]).drop("cluster_span")
+    c = _stateful(_cluster_span(events), ["cluster_span", "cluster_part"], BucketClusters(), [("member", LongType())]).drop("cluster_span", "cluster_part")
     return (
         c.withColumn("size", F.col("member"))
         .withColumn("correlation_score", correlation_score_of(F.col("size")))
