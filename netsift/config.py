@@ -38,9 +38,26 @@ class TriageConfig:
     # Order-sensitive windows are cut into chunks of at most this many
     # sequence numbers per key, so one hot key never lands in one task.
     chunk_rows: int = 1 << 22
+    # Site rules, added to the built-in tables: (service, needle, action) rules are tried
+    # first, and (type, action or "*", score) entries replace those with the same key.
+    class_rules: tuple[tuple[str, str, str], ...] = ()
+    score_rules: tuple[tuple[str, str, float], ...] = ()
 
     def with_(self, **changes) -> "TriageConfig":
         return replace(self, **changes)
 
 
 DEFAULT_CONFIG = TriageConfig()
+
+# Candidate settings for sites whose faults build up slowly: longer windows, and more
+# weight on the kind of event than on its severity.
+SLOW_FAULTS_CONFIG = DEFAULT_CONFIG.with_(
+    w1=0.4,
+    w2=0.4,
+    beta=0.30,
+    gamma=0.10,
+    threshold_high=1.7,
+    frequency_window_seconds=120,
+    anomaly_delta_seconds=60,
+    correlation_window_seconds=300,
+)

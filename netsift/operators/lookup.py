@@ -40,13 +40,20 @@ def _scored(score: float, confidence: float, tier: str) -> Column:
     )
 
 
-def event_type_score_of(event_type: Column, event_action: Column, masked: Column) -> Column:
+def event_type_score_of(
+    event_type: Column, event_action: Column, masked: Column, score_rules: tuple[tuple[str, str, float], ...] = ()
+) -> Column:
     """struct(score, confidence, tier): the first tier that matches wins.
 
     exact (type, action) -> wildcard (type, "*") -> first pattern found in the
     masked message -> first keyword group with a substring in it -> fallback.
-    An empty message skips the pattern and keyword tiers.
+    An empty message skips the pattern and keyword tiers. `score_rules` (type,
+    action or "*", score; in any letter case) join the entries of the first two
+    tiers and replace those with the same key.
     """
+    scores = {etype: dict(actions) for etype, actions in TYPE_SCORES.items()}
+    for etype, action, score in score_rules:
+        scores.setdefault(etype.upper(), {})[action.upper()] = float(score)
     t = F.upper(F.coalesce(event_type, F.lit("")))
     a = F.upper(F.coalesce(event_action, F.lit("")))
     t = F.when(t == "", F.lit("*")).otherwise(t)
@@ -54,7 +61,7 @@ def event_type_score_of(event_type: Column, event_action: Column, masked: Column
     table = F.create_map(
         *[
             x
-            for etype, actions in TYPE_SCORES.items()
+            for etype, actions in scores.items()
             for x in (
                 F.lit(etype),
                 F.create_map(*[y for act, s in actions.items() for y in (F.lit(act), F.lit(s))]),
@@ -84,9 +91,9 @@ def event_type_score_of(event_type: Column, event_action: Column, masked: Column
     return result.otherwise(_scored(FALLBACK_SCORE, FALLBACK_CONFIDENCE, "fallback"))
 
 
-def with_scores(df: DataFrame, masked_col: str = "masked") -> DataFrame:
+def with_scores(df: DataFrame, masked_col: str = "masked", score_rules: tuple[tuple[str, str, float], ...] = ()) -> DataFrame:
     """Adds severity_score, event_type_score, event_type_confidence and event_type_tier."""
-    s = event_type_score_of(F.col("event_type"), F.col("event_action"), F.col(masked_col))
+    s = event_type_score_of(F.col("event_type"), F.col("event_action"), F.col(masked_col), score_rules)
     return (
         df.withColumn("severity_score", severity_score_of(F.col("log_level")))
         .withColumn("_ets", s)

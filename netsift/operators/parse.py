@@ -34,10 +34,6 @@ PARSED_COLUMNS = (
 )
 
 
-def _group(text: Column, index: int) -> Column:
-    return F.regexp_extract(text, LINE_PATTERN, index)
-
-
 def log_level_of(priority_text: Column) -> Column:
     """Level from the priority digits: priority mod 8, taken from the last three
     digits (1000 is a multiple of 8), so it never overflows and is never null."""
@@ -46,11 +42,12 @@ def log_level_of(priority_text: Column) -> Column:
     return F.element_at(levels, low_bits + 1)
 
 
-def classify(service: Column, message: Column) -> Column:
+def classify(service: Column, message: Column, class_rules: tuple[tuple[str, str, str], ...] = ()) -> Column:
     """struct(event_type, event_action) from the service and the raw message.
 
     The service is compared exactly; needles are substrings of the lower-cased
-    message and the first rule that matches wins.
+    message and the first rule that matches wins. `class_rules` (service,
+    needle, action) come before the built-in ones and keep the service as type.
     """
     lowered = F.lower(F.coalesce(message, F.lit("")))
     svc = F.coalesce(service, F.lit(""))
@@ -69,10 +66,14 @@ def classify(service: Column, message: Column) -> Column:
         is_service = svc == F.lit(name)
         type_expr = (F.when(is_service, F.lit(etype)) if type_expr is None else type_expr.when(is_service, F.lit(etype)))
         action_expr = (F.when(is_service, action) if action_expr is None else action_expr.when(is_service, action))
-    return F.struct(
+    found = F.struct(
         type_expr.otherwise(event_type).alias("event_type"),
         action_expr.otherwise(event_action).alias("event_action"),
     )
+    for name, needle, rule_action in reversed(class_rules):
+        hit = (svc == F.lit(name)) & lowered.contains(needle.lower())
+        found = F.when(hit, F.struct(svc.alias("event_type"), F.lit(rule_action).alias("event_action"))).otherwise(found)
+    return found
 
 
 def template_id_of(service: Column, event_action: Column) -> Column:
@@ -91,7 +92,7 @@ def _prepared(lines: DataFrame) -> DataFrame:
 _FIELDS = "$1\n$3\n$4\n$5\n$2"
 
 
-def parse_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_fields(lines: DataFrame, keep: tuple[str, ...] = (), class_rules: tuple[tuple[str, str, str], ...] = ()) -> DataFrame:
     """Matched lines with every grammar field, the priority and classification.
 
     `lines` has `seq` and `value`; columns named in `keep` are carried along.
@@ -121,7 +122,7 @@ def parse_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         strip_unicode(F.col("_f")[3]).alias("message"),
         "raw_line",
     )
-    cls = classify(F.col("service"), F.col("message"))
+    cls = classify(F.col("service"), F.col("message"), class_rules)
     return p.select(
         "seq",
         *keep,
@@ -137,9 +138,9 @@ def parse_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def parse_syslog(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_syslog(lines: DataFrame, keep: tuple[str, ...] = (), class_rules: tuple[tuple[str, str, str], ...] = ()) -> DataFrame:
     """Typed event rows; blank and malformed lines are dropped, repeats kept."""
-    return parse_fields(lines, keep).select(*PARSED_COLUMNS[:1], *keep, *PARSED_COLUMNS[1:])
+    return parse_fields(lines, keep, class_rules).select(*PARSED_COLUMNS[:1], *keep, *PARSED_COLUMNS[1:])
 
 
 def parse_rejects(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsift.config import DEFAULT_CONFIG, TriageConfig
+from netsift.config import DEFAULT_CONFIG, SLOW_FAULTS_CONFIG, TriageConfig
+from netsift.operators.anomaly import anomaly_context as events_near_anomalies
 from netsift.operators.anomaly import anomaly_proximity as add_anomaly_proximity
 from netsift.operators.anomaly import counter_anomalies
 from netsift.operators.correlate import cluster_keys as add_cluster_keys
@@ -36,6 +37,7 @@ from netsift.operators.score import (
 )
 from netsift.functions.text import mask_message
 from netsift.plans.pipeline import SCORED_COLUMNS, collector_events, in_time_order, score_events, typed_collector_events, typed_events, with_novelty
+from netsift.rules import SITE_CLASS_RULES, SITE_SCORE_RULES
 from netsift.session import Stager, materialized, work_dir, write_table
 from netsift.sinks.text_reports import cluster_report_lines, explain_blocks, explain_rows, ranked_lines, write_blocks, write_lines
 from netsift.sources.files import read_log_files
@@ -75,8 +77,8 @@ def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_events(_lines(spark, tables_dir), CFG)
 
 
-def _anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counter_anomalies(read_counter_samples(spark, _path(tables_dir, "counter_samples")), CFG.year)
+def _anomalies(spark: SparkSession, tables_dir: str, year: int = CFG.year, keep: tuple[str, ...] = ()) -> DataFrame:
+    return counter_anomalies(read_counter_samples(spark, _path(tables_dir, "counter_samples")), year, keep)
 
 
 def _notes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def scored_table(
     """Score the log lines once and write the scored table, or only its
     `columns`, to a fresh folder of the work area. The folder is the caller's
     to remove once nothing reads the table any more."""
-    anomalies = _anomalies(spark, tables_dir) if with_counters else None
+    anomalies = _anomalies(spark, tables_dir, cfg.year) if with_counters else None
 
     def build(stage: Stager) -> DataFrame:
         scored = score_events(typed_events(_lines(spark, tables_dir), cfg), cfg, anomalies, stage=stage)
@@ -299,6 +301,42 @@ def score_logs_with_counters(spark: SparkSession, tables_dir: str, cfg: TriageCo
     return scored_table(spark, tables_dir, True, "score_logs_with_counters", SCORED_COLUMNS, cfg)
 
 
+def score_with_site_rules(
+    spark: SparkSession,
+    tables_dir: str,
+    class_rules: tuple[tuple[str, str, str], ...] = SITE_CLASS_RULES,
+    score_rules: tuple[tuple[str, str, float], ...] = SITE_SCORE_RULES,
+) -> DataFrame:
+    """Score the log lines with rules that a site adds for its own messages.
+    Everything that depends on an event's action or type score follows them.
+    Without rules the scores are those of `score_logs`."""
+    columns = (
+        "seq", "host", "event_type", "event_action", "template_id", "event_type_score", "event_type_confidence", "event_type_tier",
+        "frequency", "novelty_score", "event_weight", "correlation_id", "correlation_score", "importance_score", "label",
+    )
+    cfg = CFG.with_(class_rules=class_rules, score_rules=score_rules)
+    return scored_table(spark, tables_dir, False, "score_with_site_rules", columns, cfg)
+
+
+def compare_configs(
+    spark: SparkSession, tables_dir: str, proposed: TriageConfig = SLOW_FAULTS_CONFIG, current: TriageConfig = CFG
+) -> DataFrame:
+    """Events whose label would change if `proposed` replaced `current`, with both
+    scores and labels, to review settings before they go live. Counters are on."""
+
+    def build(stage: Stager) -> DataFrame:
+        def scores(cfg: TriageConfig, name: str) -> DataFrame:
+            events = score_events(typed_events(_lines(spark, tables_dir), cfg), cfg, _anomalies(spark, tables_dir, cfg.year), stage=stage)
+            return events.select("seq", "host", "template_id", F.col("importance_score").alias(f"{name}_importance"), F.col("label").alias(f"{name}_label"))
+
+        both = scores(current, "old").join(scores(proposed, "new").drop("host", "template_id"), "seq")
+        return both.where("old_label != new_label").select(
+            "seq", "host", "template_id", "old_importance", "new_importance", "old_label", "new_label"
+        )
+
+    return materialized(spark, "compare_configs", build)
+
+
 def score_log_files(spark: SparkSession, logs_path: str, counters_csv: str | None = None, cfg: TriageConfig = CFG) -> DataFrame:
     """Score raw log files: every text file under `logs_path`, read as one log in
     time order (see `in_time_order`), with the counter-anomaly feature on when
@@ -366,6 +404,17 @@ def anomaly_events(spark: SparkSession, tables_dir: str, scored: DataFrame | Non
 # --- reports ----------------------------------------------------------------------------
 
 
+def anomaly_context(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    """For each counter anomaly, how many log events surround it and which of them
+    matters most. A `scored` table must come from scoring with counters."""
+    columns = ("seq", "host", "template_id", "event_epoch", "importance_score")
+    events = _scored(spark, tables_dir, scored, *columns, with_counters=True)
+    anomalies = _anomalies(spark, tables_dir, keep=("counter",))
+    return materialized(
+        spark, "anomaly_context", lambda stage: events_near_anomalies(anomalies, events, CFG.anomaly_delta_seconds, stage)
+    )
+
+
 def template_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.template_counts(_typed(spark, tables_dir).select("seq", "template_id"), _notes(spark, tables_dir))
 

@@ -53,7 +53,7 @@ SCORED_COLUMNS = (
 
 def typed_events(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed lines with template id, event time and epoch."""
-    parsed = parse_syslog(lines, keep)
+    parsed = parse_syslog(lines, keep, cfg.class_rules)
     ts = parse_header_time(F.col("timestamp"), cfg.year)
     return (
         parsed.withColumn("template_id", template_id_of(F.col("service"), F.col("event_action")))
@@ -85,7 +85,7 @@ def score_events(
     """
     stage = stage or (lambda df, name: df)
     e = events.withColumn("message", mask_message(F.col("message")))
-    e = with_scores(e, masked_col="message")
+    e = with_scores(e, masked_col="message", score_rules=cfg.score_rules)
     e = anomaly_proximity(e, anomalies, cfg.anomaly_delta_seconds)
     e = cluster_keys(e, cfg.correlation_window_seconds)
     e = with_event_weight(e, cfg)
@@ -142,7 +142,7 @@ def collector_events(raw: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> Data
 def typed_collector_events(sequenced: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed events of collector rows that already have `seq`."""
     message = F.coalesce(F.col("message"), F.lit(""))
-    cls = classify(F.col("service"), message)
+    cls = classify(F.col("service"), message, cfg.class_rules)
     ts = parse_header_time(F.col("timestamp"), cfg.year)
     return sequenced.select(
         "seq",

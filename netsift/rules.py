@@ -24,6 +24,22 @@ CLASSIFY_RULES: dict[str, tuple[str, tuple[tuple[tuple[str, ...], str], ...], st
 # Action of any service not listed above; its type is the service itself.
 UNKNOWN_ACTION = "UNKNOWN"
 
+# Site rules for routing, clock and hardware messages that the tables here do not know:
+# (service, needle, action), then (type, action or "*" for any, score).
+SITE_CLASS_RULES: tuple[tuple[str, str, str], ...] = (
+    ("BGP", "adjacency lost", "PEER_LOST"),
+    ("NTP", "unreachable", "PEER_LOST"),
+    ("SYS", "crashed", "CRASH"),
+)
+SITE_SCORE_RULES: tuple[tuple[str, str, float], ...] = (
+    ("BGP", "PEER_LOST", 4.0),
+    ("SYS", "CRASH", 4.0),
+    ("NTP", "*", 2.0),
+    ("POE", "*", 0.5),
+    ("FAN", "UNKNOWN", 2.0),
+    ("PORT", "PORT_UP", 0.5),
+)
+
 # Severity score per upper-cased log level; anything else scores DEFAULT_SEVERITY.
 SEVERITY_SCORES: dict[str, float] = {"INFO": 1.0, "WARN": 2.0, "ERROR": 3.0, "CRITICAL": 4.0}
 DEFAULT_SEVERITY = 1.0

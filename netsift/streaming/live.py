@@ -102,7 +102,7 @@ def with_live_correlation(events: DataFrame) -> DataFrame:
 
 def _enriched(events: DataFrame, cfg: TriageConfig, anomalies: DataFrame | None) -> DataFrame:
     e = events.withColumn("message", mask_message(F.col("message")))
-    e = with_scores(e, masked_col="message")
+    e = with_scores(e, masked_col="message", score_rules=cfg.score_rules)
     e = anomaly_proximity(e, anomalies, cfg.anomaly_delta_seconds)
     return with_event_weight(e, cfg)
 
@@ -147,7 +147,7 @@ def live_gap_alerts(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> Dat
     once per rule and overflowing generated code).
     """
     e = live_typed(lines, cfg).withColumn("message", mask_message(F.col("message")))
-    misses = keep_where(with_scores(e, masked_col="message"), F.col("event_type_tier") == "fallback")
+    misses = keep_where(with_scores(e, masked_col="message", score_rules=cfg.score_rules), F.col("event_type_tier") == "fallback")
     keyed = misses.select(F.col("key_type").alias("event_type"), F.col("key_action").alias("event_action"), "seq")
     schema = StructType(
         [
