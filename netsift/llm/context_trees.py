@@ -109,6 +109,8 @@ class ContextTree:
             one = np.full(len(gram), 0.5)
             path = []
             for depth, (keys, chance, weight) in enumerate(self.levels):
+                if not len(keys):
+                    break
                 context = (gram >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
                 at, there = found_at(keys, context << np.uint64(8) | node)
                 path.append((there, chance[at], weight[at]))
