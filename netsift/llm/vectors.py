@@ -5,8 +5,9 @@ dealt into shards, and each shard gets a hierarchical navigable small-world
 graph, kept as a table row. Every vector then searches every shard of its label.
 A search keeps a beam of the nearest vectors seen so far. Before a shard is
 searched, an audit compares some searches with exact ones and widens the beam
-until it finds all their links. A beam that holds nothing but links is widened
-too, as there may be more.
+until it finds all their links. A beam that holds nothing but links may have
+missed more: its vector is then compared with the whole shard, which costs less
+than walking a dense cluster link by link.
 
 All searches of a task advance together, so a step is a few array operations.
 """
@@ -145,14 +146,12 @@ class Graph:
 
     def links(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """(query, vector) places of all found pairs with a cosine of at least `least`."""
-        found, open_ = [], np.arange(len(queries))
-        while len(open_):
-            ids, sims = self.search(queries[open_], min(beam, len(self.vectors)))
-            full = (sims[:, -1] >= least) & (beam < len(self.vectors))
-            q, k = np.nonzero((sims >= least) & ~full[:, None])
-            found.append((open_[q], self.order[ids[q, k]]))
-            open_, beam = open_[full], 4 * beam
-        return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, int))
+        ids, sims = self.search(queries, min(beam, len(self.vectors)))
+        full = sims[:, -1] >= least
+        q, k = np.nonzero((sims >= least) & ~full[:, None])
+        dense = np.flatnonzero(full)
+        more, v = np.nonzero(queries[dense] @ self.vectors.T >= least)
+        return np.concatenate([q, dense[more]]), self.order[np.concatenate([ids[q, k], v])]
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -171,27 +170,23 @@ def _build(least: float) -> Callable:
     return run
 
 
-def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """As few of the links (a, b) as join the same vectors."""
-    parent: dict[int, int] = {}
-
-    def root(n: int) -> int:
-        while (up := parent.setdefault(n, n)) != n:
-            parent[n] = n = parent[up]
-        return n
-
-    kept = []
-    for x, y in zip(a.tolist(), b.tolist()):
-        p, q = root(x), root(y)
-        if p != q:
-            parent[max(p, q)] = min(p, q)
-            kept.append((x, y))
-    return kept
+def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One link from each vector in the links (a, b) to the first one it is joined with."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = place[: len(a)], place[len(a) :]
+    first = np.arange(len(nodes))
+    while (first[x] != first[y]).any():
+        low = np.minimum(first[x], first[y])
+        for end in (first[x], first[y], x, y):
+            np.minimum.at(first, end, low)
+        first = first[first]
+    other = first != np.arange(len(nodes))
+    return nodes[other], nodes[first[other]]
 
 
 def _search(least: float) -> Callable:
     def run(queries: pd.DataFrame, graphs: pd.DataFrame) -> pd.DataFrame:
-        counts, joined = [], []
+        found = []
         if len(queries):
             vectors, names = _unit(queries["vector"]), queries["id"].to_numpy()
             for packed in graphs["graph"]:
@@ -200,10 +195,10 @@ def _search(least: float) -> Callable:
                     q, v = graph.links(vectors[low : low + 500], least, beam)
                     other = names[low + q] != ids[v]
                     a, b = names[low + q][other], ids[v][other]
-                    counts.append(pd.DataFrame({"a": a, "n": copies[v][other]}).groupby("a", as_index=False)["n"].sum())
-                    joined += _spanning(a, b)
-        links = pd.DataFrame(joined, columns=["a", "b"]).assign(n=0)
-        return pd.concat([*counts, links])[["a", "b", "n"]].astype({"a": "int64", "b": "Int64", "n": "int64"}) if counts else links.astype("int64")
+                    found.append(pd.DataFrame({"a": a, "n": copies[v][other]}).groupby("a", as_index=False)["n"].sum())
+                    found.append(pd.DataFrame(dict(zip("ab", _spanning(a, b)))).assign(n=0))
+        rows = pd.concat(found) if found else pd.DataFrame(columns=["a", "b", "n"])
+        return rows.reindex(columns=["a", "b", "n"]).astype({"a": "int64", "b": "Int64", "n": "int64"})
 
     return run
 
