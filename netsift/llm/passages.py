@@ -10,7 +10,8 @@ Two passes over the texts keep the shuffle small. The first finds which
 minimisers occur at more than one place; only windows around those can be
 repeated. The second resolves repeats within a task before it sends anything,
 so a passage that a third of all texts hold reaches its bucket once per task
-slice instead of once per text.
+slice instead of once per text. Windows around a very common minimiser do not
+share its bucket: each goes to one of its own, named by the window's hash.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from netsift.session import materialized
 
 MINIMISER_WORDS = 8
 FLUSH = 2_000_000
+#: A minimiser at more places than this is common.
+COMMON = 1000
+#: Pieces of a bucket that are held before repeats among them are settled.
+MOST_PIECES = 20_000
 PIECES = pa.schema([("minimiser", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("packed", pa.binary())])
 RANGES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64())])
 
@@ -79,17 +84,18 @@ def _minimiser_counts(length: int) -> Callable:
     return run
 
 
-def _pieces(length: int, filter_bits: int, repeated: object) -> Callable:
+def _pieces(length: int, filter_bits: int, tables: object) -> Callable:
     """Windows around repeated minimisers: those that repeat an earlier window of
     the slice as bare ranges, the others packed as text for their bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = repeated.value
+        repeated, common = tables.value
         for batch in text_slices(batches):
             words = Words(batch.column("text"))
             found = Windows(words, length)
             slot = found.minimisers & np.uint64((1 << filter_bits) - 1)
-            near = np.flatnonzero(bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1))
+            cell, bit = (slot >> np.uint64(6)).astype(np.int64), slot & np.uint64(63)
+            near = np.flatnonzero(repeated[cell] >> bit & np.uint64(1))
             if not len(near):
                 continue
             starts, places, minimisers = found.starts[near], found.places[near], found.minimisers[near]
@@ -102,49 +108,62 @@ def _pieces(length: int, filter_bits: int, repeated: object) -> Callable:
             known = np.zeros(len(near), bool)
             known[order[1:]] = (one[order[1:]] == one[order[:-1]]) & (two[order[1:]] == two[order[:-1]])
 
+            alone = ~known & (common[cell[near]] >> bit[near] & np.uint64(1) == 1)
+
             # A run goes on while windows follow each other, share the minimiser's place and are alike in `known`.
             same = (np.diff(starts) == 1) & (np.diff(text) == 0) & (known[1:] == known[:-1]) & ((np.diff(places) == 0) | known[1:])
+            same &= ~(alone[1:] | alone[:-1])
             first = np.concatenate([[0], np.flatnonzero(~same) + 1])
             count = np.diff(np.append(first, len(near)))
             joined, offsets = words.joined()
             low, high = offsets[starts[first]], offsets[starts[first] + count + length - 1] - 1
             packed = [None if k else joined[a:b] for k, a, b in zip(known[first].tolist(), low.tolist(), high.tolist())]
             # Ranges that are settled go to any bucket, by document, so that none gets them all.
-            bucket = np.where(known[first], mix(doc[first].astype(np.uint64)), minimisers[first])
+            bucket = np.where(known, mix(doc.astype(np.uint64)), np.where(alone, one, minimisers))[first]
             columns = [bucket.view(np.int64), doc[first], at[first], count]
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(packed, pa.binary())], schema=PIECES)
 
     return run
 
 
-def later_windows(pieces: list[tuple[int, int, bytes]], length: int) -> Iterator[tuple[int, int]]:
-    """(doc_id, start) of each window that equals an earlier one, for the packed pieces of one bucket."""
+def sorted_windows(pieces: list[tuple[int, int, bytes]], length: int) -> tuple[list[tuple[int, int, bytes]], list[tuple[int, int]]]:
+    """The first of each distinct window in the packed pieces of one bucket, as a
+    piece of its own, and (doc_id, start) of all the others."""
     windows = []
     for doc, start, packed in pieces:
         begins = list(accumulate((len(word) + 1 for word in packed.split(b" ")), initial=0))
         windows += [(packed[low : high - 1], doc, start + i) for i, (low, high) in enumerate(zip(begins, begins[length:]))]
     windows.sort()
-    for before, now in zip(windows, windows[1:]):
-        if before[0] == now[0]:
-            yield now[1:]
+    firsts, later, last = [], [], None
+    for window, doc, start in windows:
+        if window == last:
+            later.append((doc, start))
+        else:
+            firsts.append((doc, start, window))
+        last = window
+    return firsts, later
 
 
 def _repeats(length: int) -> Callable:
     """Ranges of repeated windows, from pieces that arrive sorted by minimiser and from settled ranges."""
 
     def found(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
-        bucket, pieces = None, []
+        bucket, pieces, most = None, [], MOST_PIECES
         for minimiser, windows, *piece in rows:
             if piece[2] is None:
                 yield from ((piece[0], piece[1] + i) for i in range(windows))
                 continue
             if minimiser != bucket:
                 if len(pieces) > 1:
-                    yield from later_windows(pieces, length)
-                bucket, pieces = minimiser, []
+                    yield from sorted_windows(pieces, length)[1]
+                bucket, pieces, most = minimiser, [], MOST_PIECES
             pieces.append(piece)
+            if len(pieces) > most:
+                pieces, later = sorted_windows(pieces, length)
+                most = len(pieces) + max(len(pieces), MOST_PIECES)
+                yield from later
         if len(pieces) > 1:
-            yield from later_windows(pieces, length)
+            yield from sorted_windows(pieces, length)[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("minimiser", "windows", "doc_id", "start", "packed"))))
@@ -204,8 +223,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 20, filter_bits
     words that stay is kept. A null text stays null and has no words; an empty
     table gives an empty one. doc_id is a whole number without repeats.
 
-    `filter_bits` is the size (as a power of two) of the bit table of repeated
-    minimisers that each task gets. A fuller table only lets more windows
+    `filter_bits` is the size (as a power of two) of the two bit tables, of repeated
+    and of common minimisers, that each task gets. A fuller table only lets more windows
     travel to their buckets; it never changes the result.
     """
     spark = documents.sparkSession
@@ -214,12 +233,15 @@ def remove_repeated_passages(documents: DataFrame, length: int = 20, filter_bits
     def build(stage: Callable) -> DataFrame:
         counts = texts.mapInArrow(_minimiser_counts(length), "minimiser long, places long").groupBy("minimiser").agg(F.sum("places").alias("places"))
         slot = F.col("minimiser").bitwiseAND((1 << filter_bits) - 1)
-        cells = counts.where("places > 1").groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, int(minimiser & 63))")).alias("bits")).toArrow()
-        table = np.zeros(1 << (filter_bits - 6), np.uint64)
-        table[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().view(np.uint64)
-        repeated = spark.sparkContext.broadcast(table)
-
-        pieces = texts.mapInArrow(_pieces(length, filter_bits, repeated), "minimiser long, doc_id long, start long, windows long, packed binary")
+        bit = F.expr("shiftleft(1L, int(minimiser & 63))")
+        cells = counts.where("places > 1").groupBy(F.shiftright(slot, 6).alias("cell"))
+        cells = cells.agg(F.bit_or(bit).alias("repeated"), F.bit_or(F.when(F.col("places") > COMMON, bit).otherwise(0)).alias("common")).toArrow()
+        tables = np.zeros((2, 1 << (filter_bits - 6)), np.uint64)
+        for table, name in zip(tables, ("repeated", "common")):
+            table[cells.column("cell").to_numpy()] = cells.column(name).to_numpy().view(np.uint64)
+        shared = spark.sparkContext.broadcast(tables)
+
+        pieces = texts.mapInArrow(_pieces(length, filter_bits, shared), "minimiser long, doc_id long, start long, windows long, packed binary")
         ranges = pieces.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(_repeats(length), "doc_id long, start long, windows long")
         ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("ranges")).withColumnRenamed("doc_id", "_doc")
 

@@ -1,10 +1,11 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from corpus import ODD, documents, folder, stored, words
 
-from netsift.llm import jobs
+from netsift.llm import jobs, passages
 from netsift.llm.passages import remove_repeated_passages
 
 
@@ -51,3 +52,21 @@ def test_other_columns_and_white_space_stay(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_windows_of_common_minimisers_go_alone(spark, monkeypatch):
+    monkeypatch.setattr(passages, "COMMON", 3)
+    draw = random.Random(5)
+    texts = [" ".join([draw.choice("abc") for _ in range(draw.randint(0, 9))] + [f"p{i}" for i in range(draw.randint(5, 25))]) for _ in range(120)]
+    got = {r.doc_id: (r.n_words, r.n_removed, words(r.text)) for r in remove_repeated_passages(documents(spark, texts).repartition(9), 6).collect()}
+    assert got == brute_force([{"doc_id": i, "text": t} for i, t in enumerate(texts)], 6)
+
+
+def test_a_large_bucket_is_settled_in_parts(monkeypatch):
+    monkeypatch.setattr(passages, "MOST_PIECES", 4)
+    docs = random.Random(2).sample(range(50), 50)
+    pieces = [(7, doc, 3, 2, b"a b c" if doc % 2 else b"b c d") for doc in docs]
+    batch = pa.RecordBatch.from_pylist([dict(zip(passages.PIECES.names, (m, doc, start, n, packed))) for m, doc, start, n, packed in pieces], schema=passages.PIECES)
+    found = [(r["doc_id"], r["start"] + i) for b in passages._repeats(2)([batch]) for r in b.to_pylist() for i in range(r["windows"])]
+    # The windows are a b, b c and c d; documents 0 and 1 are the first with them.
+    assert sorted(found) == sorted([(d, s) for d in range(2, 50) for s in (3, 4)] + [(1, 4)])
