@@ -15,16 +15,21 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsift.llm.words import found_at, packed_grams, text_bytes, text_slices
+from netsift.session import join_small
 
 ORDER = 4
 BITS = 12
 UNKNOWN = "und"
 #: One labelled text in so many sets the rejection limits instead of the models.
 CALIBRATION_PART = 5
+#: Languages with fewer labelled texts learn from all of them and reject nothing.
+LEAST_CALIBRATED = 50
+#: Row counts of more languages than this are joined by a shuffle.
+MOST_BROADCAST = 10_000
 #: Rejection limit over the worst labelled text seen.
 LIMIT_MARGIN = 1.5
 
@@ -98,7 +103,7 @@ class LanguageModels:
             known = np.concatenate([self.known, new])
             order = np.argsort(known)
             self.known, self.bits = known[order], np.concatenate([self.bits.reshape(-1, len(self.names)), rows])[order]
-        return self.bits[found_at(self.known, grams)[0]]
+        return self.bits.reshape(-1, len(self.names))[found_at(self.known, grams)[0]]
 
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per letter of each text under each language, and its number of letters and gaps."""
@@ -123,14 +128,16 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_language_models(labelled: DataFrame, rows_per_language: int = 1500) -> LanguageModels:
     """Models from `labelled` (doc_id, text, lang), null languages and texts skipped.
 
-    At most `rows_per_language` rows of each language are used, chosen by a hash
-    of doc_id over all rows, each with its whole text. A fifth of them sets the
-    rejection limits. That bound also bounds what reaches the driver and tasks.
+    About `rows_per_language` rows of each language are used, or all if it has
+    fewer, each with its whole text. A hash of doc_id draws them from all rows,
+    so every task decides by itself. A fifth of them sets the rejection limits.
+    That number also bounds what reaches the driver and tasks.
     """
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.where("lang is not null and text is not null").select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= rows_per_language)
-    sample = labelled.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    part = F.col("turn") % CALIBRATION_PART
+    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    sample = join_small(labelled.where("text is not null"), sizes, ["lang"], "inner", MOST_BROADCAST)
+    sample = sample.where(F.pmod(F.xxhash64("doc_id"), "rows") < rows_per_language)
+    part = F.when(F.col("rows") < LEAST_CALIBRATED, 1).otherwise(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CALIBRATION_PART)))
     counted = sample.where(part != 0).select("text", "lang").mapInArrow(_gram_counts, "lang string, gram long, n long")
     grams = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas().sort_values(["lang", "gram"])
     names = sorted(grams["lang"].unique())
