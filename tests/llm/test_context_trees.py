@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from corpus import ODD, documents, folder, lower, stored, words
 
-from netsift.llm import jobs
+from netsift.llm import context_trees, jobs
 from netsift.llm.context_trees import DEPTH, END_BYTE, ContextTree, grams, score_texts
 
 
@@ -65,6 +65,21 @@ def test_scores_equal_a_recursive_model(spark):
     assert {r.doc_id: r.score for r in scored} == pytest.approx({i: plain.score(t) for i, t in enumerate(texts)})
 
 
+@pytest.mark.parametrize("most_grams", [context_trees.MOST_GRAMS, 100])
+def test_rare_contexts_of_a_large_corpus_keep_their_nodes(spark, monkeypatch, most_grams):
+    monkeypatch.setattr(context_trees, "MOST_GRAMS", most_grams)
+    rare = ["a quixotic zephyr", "quick jumps vex"]
+    texts = ["the cat sat on the mat and " * 5000] * 8 + rare * 2
+    gram, n = np.unique(grams(pa.array(texts))[0], return_counts=True)
+    levels = []
+    for depth in range(DEPTH + 1):
+        keys, place = np.unique(gram & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+        levels.append((keys, np.bincount(place, n)))
+    whole = ContextTree(levels)
+    scored = {r.doc_id: r.score for r in score_texts(documents(spark, [*texts, "quixotic mats"]), f"doc_id < {len(texts)}").collect()}
+    assert scored == pytest.approx({i: whole._chances(grams(pa.array([t]))[0]).sum() for i, t in enumerate([*texts, "quixotic mats"])})
+
+
 def test_chances_of_all_bytes_add_up_to_one():
     gram = grams(pa.array(["the cat sat on the mat", "that hat"]))[0]
     levels = [np.unique(gram & np.uint64((1 << 8 * (d + 1)) - 1), return_counts=True) for d in range(DEPTH + 1)]
