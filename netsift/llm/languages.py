@@ -88,7 +88,8 @@ class LanguageModels:
     names: list[str]
     models: list[KneserNey]
     mean: np.ndarray = field(default_factory=lambda: np.empty(0))
-    limit: np.ndarray = field(default_factory=lambda: np.empty(0))
+    between: np.ndarray = field(default_factory=lambda: np.empty(0))
+    noise: np.ndarray = field(default_factory=lambda: np.empty(0))
     known: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
     bits: np.ndarray = field(default_factory=lambda: np.empty((0, 0), np.float32))
 
@@ -105,6 +106,13 @@ class LanguageModels:
             self.known, self.bits = known[order], np.concatenate([self.bits.reshape(-1, len(self.names)), rows])[order]
         return self.bits.reshape(-1, len(self.names))[found_at(self.known, grams)[0]]
 
+    def fits(self, best: np.ndarray, bits: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Whether texts of `size` letters take no more bits per letter than their language `best` allows.
+
+        Topic and style set texts apart at any length (`between`); chance does so less the longer they are (`noise`).
+        """
+        return bits - self.mean[best] <= self.between[best] + self.noise[best] / np.sqrt(np.maximum(size, 1))
+
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per letter of each text under each language, and its number of letters and gaps."""
         codes, bounds = letters(texts)
@@ -147,11 +155,16 @@ def fit_language_models(labelled: DataFrame, rows_per_language: int = 1500) -> L
         held = sample.where(part == 0).select("text", F.col("lang").alias("name")).mapInArrow(_measured(models), "lang string, bits double, letters long").toPandas()
         own = {name: held[(held["lang"] == name) & (held["letters"] > 0)] for name in names}
         models.mean = np.array([np.average(h["bits"], weights=h["letters"]) if len(h) else 0.0 for h in own.values()])
-        spread = [((h["bits"] - m) * np.sqrt(h["letters"])).max() if len(h) else np.inf for h, m in zip(own.values(), models.mean)]
-        models.limit = LIMIT_MARGIN * np.maximum(np.array(spread), 1.0)
+        limits = [rejection_limit(h["bits"] - m, h["letters"]) if len(h) else (np.inf, np.inf) for h, m in zip(own.values(), models.mean)]
+        models.between, models.noise = np.array(limits).T
     return models
 
 
+def rejection_limit(excess: np.ndarray, size: np.ndarray) -> tuple[float, float]:
+    """The constant part of a language's limit and the part that shrinks with length, from labelled texts' bits per letter over the mean."""
+    return LIMIT_MARGIN * max(np.max(excess), 0.0), LIMIT_MARGIN * max(np.max(excess * np.sqrt(size)), 1.0)
+
+
 def _measured(models: LanguageModels) -> Callable:
     """Each labelled text's bits per letter under its own language."""
 
@@ -175,7 +188,7 @@ def _identify(shared: object) -> Callable:
             best = bits.argmin(axis=1)
             lowest = bits[np.arange(len(best)), best]
             share = 1 / np.exp2(np.minimum((lowest[:, None] - bits) * size[:, None], 0)).sum(axis=1)
-            accepted = real & ((lowest - models.mean[best]) * np.sqrt(size) <= models.limit[best])
+            accepted = real & models.fits(best, lowest, size)
             names = np.where(real, np.array(models.names, object)[best], UNKNOWN)
             columns = [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(np.where(real, share, 0.0)), pa.array(accepted)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "accepted"])

@@ -51,6 +51,15 @@ def test_foreign_and_odd_texts(spark):
         assert (found[i].lang_pred == "und") == (not any(c.isalpha() for c in text or ""))
 
 
+def test_accepted_texts_stay_accepted_at_any_length(spark):
+    table = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet")
+    models = fit_language_models(table)
+    accepted = {r.doc_id for r in identify_languages(table, models).where("accepted").collect()}
+    texts = [r["text"] for r in stored("sf0.01") if r["doc_id"] in accepted and len(r["text"]) > 200][:40]
+    long = identify_languages(documents(spark, [t * (1 + 200_000 // len(t)) for t in texts]), models).collect()
+    assert len(long) == 40 and all(r.accepted for r in long)
+
+
 def test_few_many_or_no_labels(spark):
     texts = ["good morning to all of you"] * 3 + [None]
     few = documents(spark, texts)
