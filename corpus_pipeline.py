@@ -32,8 +32,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; `lang` stays as it was given."""
-    return _chosen(docs, identify_languages(docs, fit_language_models(docs)).where("accepted"))
+    """Documents in a language that the labelled ones teach, or all if none are labelled; `lang` stays as it was given."""
+    models = fit_language_models(docs)
+    return _chosen(docs, identify_languages(docs, models).where("accepted")) if models.names else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,12 +26,13 @@ BITS = 12
 UNKNOWN = "und"
 #: One labelled text in so many sets the rejection limits instead of the models.
 CALIBRATION_PART = 5
-#: Languages with fewer labelled texts learn from all of them and reject nothing.
+#: Languages with fewer labelled texts learn from all of them and take the limits of the others.
 LEAST_CALIBRATED = 50
 #: Row counts of more languages than this are joined by a shuffle.
 MOST_BROADCAST = 10_000
-#: Rejection limit over the worst labelled text seen.
-LIMIT_MARGIN = 1.5
+#: Rejection limit over this quantile of labelled texts, so that a few wrong labels do not lift it.
+LIMIT_QUANTILE = 0.98
+LIMIT_MARGIN = 3
 
 _CODES: list[np.ndarray] = []
 
@@ -71,6 +72,13 @@ class KneserNey:
             # Shorter grams count the different letters that stand before them.
             grams, counts = np.unique(grams & np.uint64((1 << BITS * (order - 1)) - 1), return_counts=True)
 
+    def halfway_to_unseen(self) -> float:
+        """Bits per letter halfway between guessing among the letters seen and letters never seen.
+
+        Stands for the mean of a language with too few texts to hold any back.
+        """
+        return (np.log2(len(self.tables[-1][1])) + BITS) / 2
+
     def log2(self, grams: np.ndarray) -> np.ndarray:
         chance = np.full(len(grams), 1 / (1 << BITS))
         for order, known, own, contexts, rest in reversed(self.tables):
@@ -154,15 +162,18 @@ def fit_language_models(labelled: DataFrame, rows_per_language: int = 1500) -> L
     if names:
         held = sample.where(part == 0).select("text", F.col("lang").alias("name")).mapInArrow(_measured(models), "lang string, bits double, letters long").toPandas()
         own = {name: held[(held["lang"] == name) & (held["letters"] > 0)] for name in names}
-        models.mean = np.array([np.average(h["bits"], weights=h["letters"]) if len(h) else 0.0 for h in own.values()])
-        limits = [rejection_limit(h["bits"] - m, h["letters"]) if len(h) else (np.inf, np.inf) for h, m in zip(own.values(), models.mean)]
-        models.between, models.noise = np.array(limits).T
+        models.mean = np.array([np.average(h["bits"], weights=h["letters"]) if len(h) else m.halfway_to_unseen() for h, m in zip(own.values(), models.models)])
+        limits = {n: rejection_limit(h["bits"] - m, h["letters"]) for (n, h), m in zip(own.items(), models.mean) if len(h)}
+        # With no language to take limits from, nothing is rejected.
+        pooled = tuple(np.max([*limits.values()], axis=0)) if limits else (np.inf, np.inf)
+        models.between, models.noise = np.array([limits.get(n, pooled) for n in names]).T
     return models
 
 
 def rejection_limit(excess: np.ndarray, size: np.ndarray) -> tuple[float, float]:
     """The constant part of a language's limit and the part that shrinks with length, from labelled texts' bits per letter over the mean."""
-    return LIMIT_MARGIN * max(np.max(excess), 0.0), LIMIT_MARGIN * max(np.max(excess * np.sqrt(size)), 1.0)
+    high = lambda x: np.quantile(x, LIMIT_QUANTILE)
+    return LIMIT_MARGIN * max(high(excess), 0.0), LIMIT_MARGIN * max(high(excess * np.sqrt(size)), 1.0)
 
 
 def _measured(models: LanguageModels) -> Callable:

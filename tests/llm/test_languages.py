@@ -1,12 +1,14 @@
 import zlib
 
+import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 import pytest
 from corpus import ODD, documents, folder, stored
+from pyspark.sql import functions as F
 
 from netsift.llm import jobs
-from netsift.llm.languages import BITS, ORDER, KneserNey, fit_language_models, identify_languages, letters
+from netsift.llm.languages import BITS, ORDER, KneserNey, fit_language_models, identify_languages, letters, rejection_limit
 from netsift.llm.words import packed_grams
 
 
@@ -60,6 +62,26 @@ def test_accepted_texts_stay_accepted_at_any_length(spark):
     assert len(long) == 40 and all(r.accepted for r in long)
 
 
+def test_a_rare_language_does_not_let_foreign_texts_pass(spark):
+    table = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: a language with three labelled texts.
+    rare = spark.createDataFrame([(-1 - i, t, "rare") for i, t in enumerate(["kumo vala tiro nesu", "vala nesu kumo", "tiro kumo vala"])], "doc_id long, text string, lang string")
+    models = fit_language_models(table.union(rare))
+    foreign = "Съешь же ещё этих мягких французских булок да выпей чаю " * 20
+    found = {r.doc_id: (r.lang_pred, r.accepted) for r in identify_languages(documents(spark, [foreign, "nesu tiro vala kumo"]), models).collect()}
+    assert not found[0][1] and found[1] == ("rare", True)
+
+
+def test_one_wrong_label_does_not_lift_the_limit():
+    excess, size = np.linspace(-0.1, 0.1, 300), np.full(300, 1000)
+    assert rejection_limit(np.append(excess, 8.0), np.append(size, 1000)) == pytest.approx(rejection_limit(excess, size), rel=0.05)
+
+
+def test_documents_without_any_label_are_kept(spark):
+    table = documents(spark, ["good morning", "guten Morgen"]).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, table, "").count() == 2
+
+
 def test_few_many_or_no_labels(spark):
     texts = ["good morning to all of you"] * 3 + [None]
     few = documents(spark, texts)
