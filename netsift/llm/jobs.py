@@ -1,5 +1,5 @@
 """Corpus jobs over a folder of tables (`documents.parquet`, `labels.parquet`,
-`embeddings.parquet`, `pages.parquet`).
+`embeddings.parquet`, `pages.parquet`, `benchmark.parquet`).
 
 Each job takes a SparkSession and the folder, applies one operator to a whole
 table and returns one row per document, vector or page. Tokenizer files are
@@ -20,7 +20,9 @@ from netsift.llm.packing import pack_documents
 from netsift.llm.passages import remove_repeated_passages
 from netsift.llm.pieces import encode_pieces
 from netsift.llm.quality import SPACE, quality_verdicts
+from netsift.llm.ranked_search import best_documents
 from netsift.llm.token_files import read_token_files, write_token_files
+from netsift.llm.trie_tokens import decode_documents, encode_documents
 from netsift.llm.vectors import near_duplicate_vectors
 from netsift.llm.warc import read_archives, write_archives
 
@@ -91,3 +93,20 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of each document: how many, their checksum, and whether they decode to its text."""
     encoded = encode_pieces(_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32", "same_text")
+
+
+def trie_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-pair ids of each document: how many, their digest, and that of the text they decode to."""
+    path = tokenizer_file("word_bpe_49k.json")
+    decoded = decode_documents(encode_documents(_table(spark, tables_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 10)

@@ -111,11 +111,11 @@ class Spans:
 
 class Words(Spans):
     """The words of a column of texts. With `kinds`, a word also ends between a
-    byte of kind 1 and one of kind 2."""
+    byte of kind 1 and one of kind 2. `between` marks the bytes that are in no word."""
 
-    def __init__(self, texts: pa.Array, kinds: np.ndarray | None = None):
+    def __init__(self, texts: pa.Array, kinds: np.ndarray | None = None, between: np.ndarray = IS_SPACE):
         self.data, self.offsets = text_bytes(texts)
-        inside = ~IS_SPACE[self.data]
+        inside = ~between[self.data]
         begins, last = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
