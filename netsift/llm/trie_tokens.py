@@ -10,6 +10,7 @@ if pair merging leaves it and the token before it apart; exactly one does.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Iterator
 from os.path import commonprefix
@@ -31,7 +32,8 @@ BATCH_IDS = 4_000_000
 
 
 class TrieEncoder:
-    """Token ids of words by the merges of the tokenizer file at `path`."""
+    """Token ids of words by the merges of the tokenizer file at `path`, in which
+    a token's parts have their own merges before it, as training leaves them."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -42,6 +44,7 @@ class TrieEncoder:
         self.ranks = {(self._symbols(a), self._symbols(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.beginnings = {token[:n] for token in self.ids for n in range(len(token) + 1)}
         self.endings: dict[str, list[tuple[str, int]]] = {}
+        self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
 
     def _symbols(self, token: str) -> str:
@@ -53,20 +56,44 @@ class TrieEncoder:
         """`text` with its last letter marked as the end of a word."""
         return text[:-1] + chr(ord(text[-1]) + LAST) if self.suffix else text
 
-    def _merged(self, left: str, right: str) -> list[str]:
-        """The tokens of `left` + `right` by merging the best pair again and again."""
-        parts = [*left, *right]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _edge(self, token: str, place: int) -> list[tuple[str, float]]:
+        """How pair merging builds `token`, seen from its first (0) or last (-1) part:
+        each form of that part and the rank of the merge that takes it up.
+        Empty if the merges never build the token."""
+        if (token, place) not in self.edges:
+            parts, forms = [*token], []
+            while len(parts) > 1:
+                rank, at = min((self.ranks.get(pair, math.inf), i) for i, pair in enumerate(zip(parts, parts[1:])))
+                if rank == math.inf:
+                    break
+                if at == (0 if place == 0 else len(parts) - 2):
+                    forms.append((parts[place], rank))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.edges[token, place] = [*forms, (token, math.inf)] if len(parts) == 1 else []
+        return self.edges[token, place]
 
     def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether pair merging keeps `left` and `right` as two tokens.
+
+        It joins them if the parts that touch at some time have a merge that comes before
+        the next one inside either token. Of equal ranks, the leftmost merge comes first.
+        """
         if len(self.apart) >= KEPT_PAIRS:
             self.apart.clear()
-        found = self.apart[left, right] = self._merged(left, right) == ([left, right] if left else [right])
+        ends, begins = self._edge(left, -1) if left else [("", math.inf)], self._edge(right, 0)
+        found, i, j = bool(ends and begins), 0, 0
+        while found:
+            (a, until), (b, up_to) = ends[i], begins[j]
+            rank = self.ranks.get((a, b), math.inf)
+            if rank < until and rank <= up_to:
+                found = False
+            elif until == up_to == math.inf:
+                break
+            elif until <= up_to:
+                i += 1
+            else:
+                j += 1
+        self.apart[left, right] = found
         return found
 
     def _tokens_at_end(self, text: str) -> list[tuple[str, int]]:
