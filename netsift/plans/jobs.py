@@ -38,7 +38,7 @@ from netsift.operators.score import (
 from netsift.functions.text import mask_message
 from netsift.plans.pipeline import SCORED_COLUMNS, collector_events, in_time_order, score_events, typed_collector_events, typed_events, with_novelty
 from netsift.rules import SITE_CLASS_RULES, SITE_SCORE_RULES
-from netsift.session import Stager, materialized, work_dir, write_table
+from netsift.session import Stager, by_seq, materialized, work_dir, write_table
 from netsift.sinks.text_reports import cluster_report_lines, explain_blocks, explain_rows, ranked_lines, write_blocks, write_lines
 from netsift.sources.files import read_log_files
 from netsift.sources.tables import (
@@ -94,7 +94,7 @@ def scored_table(
     anomalies = _anomalies(spark, tables_dir, cfg.year) if with_counters else None
 
     def build(stage: Stager) -> DataFrame:
-        scored = score_events(typed_events(_lines(spark, tables_dir), cfg), cfg, anomalies, stage=stage)
+        scored = score_events(typed_events(by_seq(_lines(spark, tables_dir)), cfg), cfg, anomalies, stage=stage.cached)
         return scored.select(*columns) if columns else scored
 
     return materialized(spark, name, build)
@@ -196,8 +196,8 @@ def anomaly_proximity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _frequencies(spark: SparkSession, tables_dir: str, stage: Stager, *extra: str) -> DataFrame:
-    typed = stage(_typed(spark, tables_dir).select("seq", "template_id", "event_epoch", *extra), "typed")
-    return add_frequency(typed, CFG.frequency_window_seconds, CFG.chunk_rows, stage=stage)
+    typed = stage.cached(_typed(spark, tables_dir).select("seq", "template_id", "event_epoch", *extra))
+    return add_frequency(typed, CFG.frequency_window_seconds, CFG.chunk_rows, stage=stage.cached)
 
 
 def burst_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def window_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build(stage: Stager) -> DataFrame:
-        freq = stage(_frequencies(spark, tables_dir, stage, "event_type", "event_action"), "frequency")
+        freq = stage.cached(_frequencies(spark, tables_dir, stage, "event_type", "event_action"))
         return add_novelty(freq, CFG.history_window, CFG.chunk_rows).select("seq", "frequency", "novelty_score")
 
     return materialized(spark, "novelty", build)
@@ -236,7 +236,7 @@ def _correlated(spark: SparkSession, tables_dir: str, running: bool, stage: Stag
     )
     keyed = add_cluster_keys(typed, CFG.correlation_window_seconds)
     if stage is not None:
-        keyed = stage(keyed, "keyed")
+        keyed = stage.cached(keyed)
     return add_correlation(keyed, CFG.chunk_rows, running=running)
 
 
@@ -326,7 +326,7 @@ def compare_configs(
 
     def build(stage: Stager) -> DataFrame:
         def scores(cfg: TriageConfig, name: str) -> DataFrame:
-            events = score_events(typed_events(_lines(spark, tables_dir), cfg), cfg, _anomalies(spark, tables_dir, cfg.year), stage=stage)
+            events = score_events(typed_events(by_seq(_lines(spark, tables_dir)), cfg), cfg, _anomalies(spark, tables_dir, cfg.year), stage=stage.cached)
             return events.select("seq", "host", "template_id", F.col("importance_score").alias(f"{name}_importance"), F.col("label").alias(f"{name}_label"))
 
         both = scores(current, "old").join(scores(proposed, "new").drop("host", "template_id"), "seq")
@@ -348,7 +348,7 @@ def score_log_files(spark: SparkSession, logs_path: str, counters_csv: str | Non
         anomalies = counter_anomalies(read_counter_csv(spark, counters_csv), cfg.year) if counters_csv else None
         typed = stage(typed_events(read_log_files(spark, logs_path), cfg, keep=("source_file", "line_no")), "lines")
         ordered = stage(in_time_order(typed, cfg), "ordered")
-        return score_events(ordered, cfg, anomalies, stage=stage).select("source_file", "line_no", *SCORED_COLUMNS)
+        return score_events(ordered, cfg, anomalies, stage=stage.cached).select("source_file", "line_no", *SCORED_COLUMNS)
 
     return materialized(spark, "score_log_files", build)
 
@@ -481,7 +481,7 @@ def novelty_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def build(stage: Stager) -> DataFrame:
         typed = _typed(spark, tables_dir).select("seq", "template_id", "event_type", "event_action", "event_epoch")
-        return reports.novelty_spikes(with_novelty(stage(typed, "typed"), CFG, stage))
+        return reports.novelty_spikes(with_novelty(stage.cached(typed), CFG, stage.cached))
 
     return materialized(spark, "novelty_spikes", build)
 
@@ -529,7 +529,7 @@ def _collector_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build(stage: Stager) -> DataFrame:
         raw = read_collector_events(spark, _path(tables_dir, "collector_events"))
         events = stage(collector_events(raw, CFG), "sequenced")
-        return score_events(events, CFG, None, stage=stage)
+        return score_events(events, CFG, None, stage=stage.cached)
 
     return materialized(spark, "score_collector_events", build)
 
@@ -568,7 +568,7 @@ def triage_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         ]
         both = lines.select(*columns).unionByName(collected.select(*columns)).orderBy("received_at", "feed", "record_id")
         one_log = stage(both.withColumn("seq", F.monotonically_increasing_id()), "one-log")
-        return score_events(one_log, CFG, _anomalies(spark, tables_dir), stage=stage).select(
+        return score_events(one_log, CFG, _anomalies(spark, tables_dir), stage=stage.cached).select(
             "feed", "record_id", "host", "template_id", "event_type_tier", "anomaly_score", "frequency", "novelty_score", "event_weight",
             "correlation_id", "correlation_score", "importance_score", "label",
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,15 @@ def join_small(
     return big.join(small, on, how)
 
 
+def by_seq(rows: DataFrame) -> DataFrame:
+    """`rows` dealt over all tasks by `seq`, where the scored columns of a line meet again.
+
+    The rows are shuffled once, before the costly text rules instead of after
+    them, so those run in all tasks however few files the rows come from.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "seq")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables a job writes, under the folder that
     `spark.checkpoint.dir` (or `setCheckpointDir`) names.
@@ -80,12 +90,24 @@ class Stager:
         self.spark = spark
         self.root = work_dir(spark, name)
         self._count = 0
+        self._kept: list[DataFrame] = []
 
     def __call__(self, df: DataFrame, name: str = "stage") -> DataFrame:
         self._count += 1
         return write_table(df, f"{self.root}/{self._count:02d}-{name}")
 
+    def cached(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        """Keep `df` on the executors until `close()`, for steps that read it more than once.
+
+        It is computed with the first job that needs it, keeps its
+        partitioning, and lost parts are computed again from what came before.
+        """
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
     def close(self) -> None:
+        while self._kept:
+            self._kept.pop().unpersist()
         if self._count:
             _delete_folder(self.spark, self.root)
             self._count = 0
