@@ -53,10 +53,12 @@ def cluster_keys(df: DataFrame, window_seconds: int = 30, epoch_col: str = "even
     )
 
 
-def correlate(df: DataFrame, chunk_rows: int = 1 << 22, running: bool = False, seq: str = "seq") -> DataFrame:
+def correlate(df: DataFrame, chunk_rows: int = 1 << 22, running: bool = False, seq: str = "seq", events: str | None = None) -> DataFrame:
     """Adds cluster_size (final, or as of arrival when `running`), member,
-    correlation_score and correlation_id to rows that have cluster_key."""
-    o = chunked_positions(df, ["cluster_key"], chunk_rows, seq=seq, with_total=not running).drop("_chunk")
+    correlation_score and correlation_id to rows that have cluster_key. A row
+    stands for as many events as its column `events` says, if named."""
+    weight = F.col(events) if events else None
+    o = chunked_positions(df, ["cluster_key"], chunk_rows, seq=seq, weight=weight, with_total=not running).drop("_chunk")
     size = F.col("_pos") if running else F.col("_total")
     return (
         o.withColumn("cluster_size", size.cast("long"))

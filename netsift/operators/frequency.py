@@ -34,20 +34,26 @@ def burst_frequency(
     epoch_col: str = "event_epoch",
     seq: str = "seq",
     stage: Callable[[DataFrame, str], DataFrame] | None = None,
+    events: str | None = None,
+    latest: str | None = None,
 ) -> DataFrame:
     """Adds `frequency` (bigint) to rows with `seq`, template and epoch columns.
 
+    A row stands for as many events as its column `events` says, if named.
+    `latest` names a column for the running maximum time of the template.
+
     The positioned rows feed both the per-(template, m) count table and the
     join back to it; `stage`, when given, materialises them once so that
     the chunked window is not computed twice.
     """
     timed = F.col(epoch_col).isNotNull()
-    o = chunked_positions(df, [template_col], chunk_rows, seq=seq, counted=timed, running_max=epoch_col)
+    one = F.col(events) if events else F.lit(1)
+    o = chunked_positions(df, [template_col], chunk_rows, seq=seq, weight=F.when(timed, one).otherwise(0), running_max=epoch_col)
     o = o.withColumn("_m", F.when(timed, F.col("_runmax"))).drop("_runmax", "_chunk")
     if stage is not None:
         o = stage(o, "positions")
 
-    counts = o.filter(F.col("_m").isNotNull()).groupBy(template_col, "_m").agg(F.count("*").alias("_n"))
+    counts = o.filter(F.col("_m").isNotNull()).groupBy(template_col, "_m").agg(F.sum(one).alias("_n"))
     older = (
         Window.partitionBy(template_col)
         .orderBy("_m")
@@ -57,7 +63,8 @@ def burst_frequency(
 
     out = o.join(counts, [template_col, "_m"], "left")
     freq = F.when(timed, F.col("_pos") - 1 - F.col("_older")).otherwise(F.lit(0)).cast("long")
-    return out.withColumn("frequency", freq).drop("_m", "_older", "_pos")
+    out = out.withColumn("frequency", freq).drop("_older", "_pos")
+    return out.withColumnRenamed("_m", latest) if latest else out.drop("_m")
 
 
 def window_occupancy(freq: DataFrame, template_col: str = "template_id", epoch_col: str = "event_epoch") -> DataFrame:

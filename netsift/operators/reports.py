@@ -79,9 +79,11 @@ def rule_misses(scored: DataFrame) -> DataFrame:
     return keep_where(_miss_keyed(scored), F.col("_miss")).select("seq", "event_type", "event_action")
 
 
-def gap_alerts(misses: DataFrame, chunk_rows: int = 1 << 22) -> DataFrame:
-    """The 10th, 50th and 200th of the `rule_misses` of each type and action."""
-    numbered = chunked_positions(misses, ["event_type", "event_action"], chunk_rows)
+def gap_alerts(misses: DataFrame, chunk_rows: int = 1 << 22, events: str | None = None) -> DataFrame:
+    """The 10th, 50th and 200th of the `rule_misses` of each type and action. A
+    row stands for as many misses as its column `events` says, if named."""
+    weight = F.col(events) if events else None
+    numbered = chunked_positions(misses, ["event_type", "event_action"], chunk_rows, weight=weight)
     return numbered.filter(F.col("_pos").isin(*GAP_ALERT_COUNTS)).select(
         "event_type", "event_action", F.col("_pos").cast("int").alias("miss_number"), "seq"
     )

@@ -69,11 +69,27 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn("_keep", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_keep")
 
 
+def _path(spark: SparkSession, path: str):
+    """`path` and its file system, which may be any that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _delete_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+    p, files = _path(spark, path)
+    files.delete(p, True)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    p, files = _path(spark, path)
+    return files.exists(p)
+
+
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Give the folder at `path` its final name in one step; nothing may stand there yet."""
+    p, files = _path(spark, path)
+    if folder_exists(spark, target) or not files.rename(p, _path(spark, target)[0]):
+        raise FileExistsError(f"cannot move {path} to {target}")
 
 
 class Stager:

@@ -1,264 +1,268 @@
 """Live scoring over a stream of log lines.
 
 Lines arrive as a streaming DataFrame (`read_syslog_stream`), in line order
-across micro-batches. The per-row rules are the batch Column expressions,
-unchanged; the order-sensitive features are keyed state
-(`netsift.streaming.processors`) under `transformWithStateInPandas`, chained
-in one query. No watermark is set: a late line is scored like any other and
-joins its old cluster, exactly as in the batch jobs.
-
-Every live job produces an append-only log, written by a file sink with a
-checkpoint, so each row is delivered exactly once across stops and restarts.
-Running totals and top-k are logs of updates; `final_*` reduce a log to the
-current state with a small batch aggregate.
+across micro-batches. `run_batches` hands each batch to one of the jobs below.
+They use the batch operators: what earlier lines contribute is carried over as
+a small table whose rows stand for many events, and joins the batch as if those
+events had come first. A burst of one template or cluster is dealt over tasks as
+in the batch jobs. Late lines are scored like any others and join their old
+cluster, and no row is ever revised.
+
+Jobs that need only the line itself return a streaming DataFrame, which
+`stream_table` or `run_available` appends to a parquet table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from netsift.config import DEFAULT_CONFIG, TriageConfig
 from netsift.functions.text import mask_message
 from netsift.operators.anomaly import anomaly_proximity
-from netsift.operators.correlate import cluster_keys, correlation_id_of, correlation_score_of
+from netsift.operators.correlate import cluster_keys, correlate, correlation_score_of
 from netsift.operators.delivery import late_lines
+from netsift.operators.frequency import burst_frequency
 from netsift.operators.lookup import with_scores
-from netsift.operators.novelty import novelty_of, spike_z
+from netsift.operators.novelty import history_stats, novelty_of, with_history
+from netsift.operators.reports import gap_alerts, rule_misses
 from netsift.operators.score import rank_records, with_event_weight, with_importance
 from netsift.plans.pipeline import typed_events
-from netsift.rules import GAP_ALERT_COUNTS, LABELS
-from netsift.session import keep_where
-from netsift.streaming.processors import BucketClusters, BurstWindow, History, KeyTotals, MissAlerts, SpanTotals, TopEntries
+from netsift.rules import LABELS
+from netsift.session import by_seq
+from netsift.streaming.batches import Earlier, Job
+
+Keep = Callable[[DataFrame, str], DataFrame]
+
+#: A micro-batch is small, so bursts are dealt over tasks in parts of so many lines.
+CHUNK_ROWS = 1 << 16
+#: Clusters of the latest so many seconds are carried from batch to batch; older ones are looked up when a late line needs them.
+OPEN_SECONDS = 86_400
+#: Carried rows come before all lines.
+BEFORE = -(1 << 40)
+
+WINDOWS = "template_id string, event_epoch long, events long"
+HISTORY = "seq long, event_type string, event_action string, frequency long"
+CLUSTERS = "cluster_key string, bucket long, events long, first_seq long"
+MISSES = "event_type string, event_action string, events long"
+LABEL_COUNTS = "position int, label string, event_count long"
+TOP = "seq long, importance_score double, label string, host string, template_id string"
+SCORED_SCHEMA = (
+    "seq long, timestamp string, host string, template_id string, severity_score double, event_type_score double, "
+    "event_type_confidence double, frequency long, novelty_score double, event_weight double, correlation_id string, "
+    "correlation_score double, importance_score double, label string"
+)
+SCORED = tuple(column.split()[0] for column in SCORED_SCHEMA.split(", "))
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Running totals and top-k keep one state entry per (group, salt), so a hot
-# group is spread over this many keys and tasks.
-SALTS = 16
-# Live cluster counts are kept per span of this many seconds of correlation
-# buckets: one state entry holds the clusters of one span.
-CLUSTER_STATE_SECONDS = 300
-# Nearly all lines of a live stream belong to the current span, so its clusters
-# are dealt over this many state entries by a hash of their key.
-CLUSTER_STATE_PARTS = 64
 
+def live_typed(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Typed events of lines, as the batch parser gives them."""
+    return typed_events(lines, cfg, keep=("source_file", "line_no"))
 
-def _stateful(df: DataFrame, keys: list[str], processor: StatefulProcessor, new: list[tuple[str, DataType]]) -> DataFrame:
-    """Group by `keys` and run `processor`; its output is the input row plus the `new` columns."""
-    schema = StructType(list(df.schema.fields) + [StructField(n, t) for n, t in new])
-    return df.groupBy(*keys).transformWithStateInPandas(processor, schema, "Append", "None")
 
+# --- features with carried tables -----------------------------------------------------
 
-def live_typed(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Typed events of a line stream (the batch parser), keyed for every live feature."""
-    e = typed_events(lines, cfg, keep=("source_file", "line_no"))
-    return cluster_keys(e, cfg.correlation_window_seconds).withColumn(
-        "key_type", F.upper(F.coalesce(F.col("event_type"), F.lit("")))
-    ).withColumn("key_action", F.upper(F.coalesce(F.col("event_action"), F.lit(""))))
 
+def _frequencies(events: DataFrame, earlier: Earlier, keep: Keep, cfg: TriageConfig) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The events with `frequency`. Carried: how many events each template has at each time of its open window."""
+    slim = events.select("seq", "template_id", "event_type", "event_action", "event_epoch", F.lit(1).cast("long").alias("events"))
+    windows = earlier.last("windows", WINDOWS).withColumn("seq", F.col("event_epoch") + F.lit(BEFORE))
+    both = slim.unionByName(windows, allowMissingColumns=True)
+    counted = burst_frequency(both, cfg.frequency_window_seconds, CHUNK_ROWS, stage=keep, events="events", latest="latest")
+    counted = keep(counted, "frequency")
+    per_time = counted.where("latest is not null").groupBy("template_id", F.col("latest").alias("event_epoch")).agg(F.sum("events").alias("events"))
+    newest = F.max("event_epoch").over(Window.partitionBy("template_id"))
+    still_open = per_time.withColumn("newest", newest).where(F.col("event_epoch") >= F.col("newest") - cfg.frequency_window_seconds).drop("newest")
+    return counted.where("seq >= 0").drop("events", "latest"), {"windows": still_open}
 
-def with_live_frequency(events: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _stateful(events, ["template_id"], BurstWindow(cfg.frequency_window_seconds), [("frequency", LongType())])
 
-
-def with_live_novelty(events: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> DataFrame:
-    h = _stateful(events, ["key_type", "key_action"], History(cfg.history_window), [("hist_n", LongType()), ("hist_sum", LongType()), ("hist_sumsq", LongType())])
-    stats = (F.col("hist_n"), F.col("hist_sum"), F.col("hist_sumsq"))
-    return (
-        h.withColumn("novelty_score", novelty_of(*stats, F.col("frequency")))
-        .withColumn("novelty_z", spike_z(*stats, F.col("frequency")))
-        .drop("hist_n", "hist_sum", "hist_sumsq")
+def _novelties(counted: DataFrame, earlier: Earlier, cfg: TriageConfig) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """seq, frequency and novelty_score. Carried: the last frequencies of each type and action."""
+    key = [F.upper(F.coalesce(c, F.lit(""))).alias(c) for c in ("event_type", "event_action")]
+    rows = counted.select("seq", *key, "frequency", F.lit(False).alias("carried"))
+    both = rows.unionByName(earlier.last("history", HISTORY).withColumn("carried", F.lit(True)))
+    scored = with_history(both, cfg.history_window, CHUNK_ROWS).where("not carried").select(
+        "seq", "frequency", novelty_of(*history_stats(), F.col("frequency")).alias("novelty_score")
     )
+    newest = F.row_number().over(Window.partitionBy("event_type", "event_action").orderBy(F.desc("seq")))
+    last = both.drop("carried").withColumn("age", newest).where(F.col("age") <= cfg.history_window).drop("age")
+    return scored, {"history": last}
 
 
-def _cluster_span(events: DataFrame) -> DataFrame:
-    part = F.pmod(F.xxhash64("cluster_key"), F.lit(CLUSTER_STATE_PARTS)).cast("int")
-    span = F.floor(F.col("bucket") / F.lit(CLUSTER_STATE_SECONDS)).cast("long")
-    return events.withColumn("cluster_span", span).withColumn("cluster_part", part)
+def _known_clusters(keyed: DataFrame, earlier: Earlier) -> DataFrame:
+    """Sizes so far of the clusters that are open, and of older ones that `keyed` rows belong to."""
+    carried = earlier.last("clusters", CLUSTERS)
+    oldest = carried.agg(F.max("bucket") - OPEN_SECONDS).first()[0]
+    late = keyed.where((F.col("bucket") > 0) & (F.col("bucket") < F.lit(oldest))).select("cluster_key", "bucket").distinct()
+    span = late.agg(F.min("bucket"), F.max("bucket")).first() if oldest else (None, None)
+    if span[0] is None:
+        return carried
+    closed = earlier.every("closed_clusters", CLUSTERS).where(F.col("bucket").between(*span)).join(late, ["cluster_key", "bucket"], "left_semi")
+    return carried.unionByName(_largest(closed))
 
 
-def cluster_totals(events: DataFrame) -> DataFrame:
-    """Log of running (size, first seq) per cluster, one entry per touched
-    cluster and micro-batch. Needs seq, bucket and cluster_key."""
-    spanned = _cluster_span(events.select("seq", "bucket", "cluster_key"))
-    schema = StructType(
-        [StructField("cluster_key", StringType()), StructField("running_count", LongType()), StructField("first_seq", LongType())]
-    )
-    return spanned.groupBy("cluster_span", "cluster_part").transformWithStateInPandas(SpanTotals(), schema, "Append", "None")
+def _largest(clusters: DataFrame) -> DataFrame:
+    """One row per cluster. Sizes only grow, so the largest is the newest."""
+    return clusters.groupBy("cluster_key", "bucket").agg(F.max("events").alias("events"), F.min("first_seq").alias("first_seq"))
 
 
-def with_live_correlation(events: DataFrame) -> DataFrame:
-    """Cluster size as of arrival, its score and the member's id. Needs
-    bucket and cluster_key; state is kept per span of buckets."""
-    c = _stateful(_cluster_span(events), ["cluster_span", "cluster_part"], BucketClusters(), [("member", LongType())]).drop("cluster_span", "cluster_part")
-    return (
-        c.withColumn("size", F.col("member"))
-        .withColumn("correlation_score", correlation_score_of(F.col("size")))
-        .withColumn("correlation_id", correlation_id_of(F.col("cluster_key"), F.col("member")))
-    )
+def _clusters(keyed: DataFrame, earlier: Earlier, keep: Keep) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """`keyed` (seq, bucket, cluster_key) with every carried cluster as one row. Carried: each cluster's size and first seq."""
+    rows = keyed.select("seq", "cluster_key", "bucket", F.lit(1).cast("long").alias("events"), F.col("seq").alias("first_seq"))
+    both = keep(rows.unionByName(_known_clusters(keyed, earlier).withColumn("seq", F.lit(BEFORE))), "clusters")
+    sizes = both.groupBy("cluster_key", "bucket").agg(F.sum("events").alias("events"), F.min("first_seq").alias("first_seq"))
+    sizes = keep(sizes, "sizes")
+    newest = sizes.agg(F.max("bucket")).first()[0] or 0
+    is_open = (F.col("bucket") == 0) | (F.col("bucket") >= newest - OPEN_SECONDS)
+    return both, {"clusters": sizes.where(is_open), "closed_clusters": sizes.where(~is_open)}
 
 
-def _enriched(events: DataFrame, cfg: TriageConfig, anomalies: DataFrame | None) -> DataFrame:
-    e = events.withColumn("message", mask_message(F.col("message")))
-    e = with_scores(e, masked_col="message", score_rules=cfg.score_rules)
-    e = anomaly_proximity(e, anomalies, cfg.anomaly_delta_seconds)
-    return with_event_weight(e, cfg)
-
-
-LIVE_SCORED_COLUMNS = (
-    "seq",
-    "timestamp",
-    "host",
-    "template_id",
-    "severity_score",
-    "event_type_score",
-    "event_type_confidence",
-    "frequency",
-    "novelty_score",
-    "event_weight",
-    "correlation_id",
-    "correlation_score",
-    "importance_score",
-    "label",
-)
+def _sized(both: DataFrame) -> DataFrame:
+    """seq, cluster_key, size as of arrival, correlation_score and correlation_id of the lines."""
+    sized = correlate(both.select("seq", "cluster_key", "events"), CHUNK_ROWS, running=True, events="events")
+    return sized.where("seq >= 0").select("seq", "cluster_key", F.col("cluster_size").alias("size"), "correlation_score", "correlation_id")
 
 
-def live_scores(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG, anomalies: DataFrame | None = None) -> DataFrame:
-    """Scored rows of a line stream: the batch columns, with the cluster
-    score as of arrival (rows are never revised)."""
-    e = _enriched(live_typed(lines, cfg), cfg, anomalies)
-    e = e.select(
-        "seq", "timestamp", "host", "template_id", "event_epoch", "key_type", "key_action", "bucket", "cluster_key",
-        "severity_score", "event_type_score", "event_type_confidence", "event_weight",
-    )
-    e = with_live_novelty(with_live_frequency(e, cfg), cfg)
-    e = with_live_correlation(e)
-    return with_importance(e, cfg).select(*LIVE_SCORED_COLUMNS)
+def _keyed(lines: DataFrame, cfg: TriageConfig) -> DataFrame:
+    return cluster_keys(live_typed(lines, cfg), cfg.correlation_window_seconds).select("seq", "bucket", "cluster_key")
+
+
+# --- jobs for `run_batches` -------------------------------------------------------------
+
+
+def live_frequency(cfg: TriageConfig = DEFAULT_CONFIG) -> Job:
+    """Rows (seq, template_id, event_epoch, frequency), equal to those of the batch job."""
+
+    def job(lines: DataFrame, earlier: Earlier, keep: Keep) -> dict[str, DataFrame]:
+        counted, carried = _frequencies(keep(live_typed(lines, cfg).select("seq", "template_id", "event_type", "event_action", "event_epoch"), "typed"), earlier, keep, cfg)
+        return {"rows": counted.select("seq", "template_id", "event_epoch", "frequency")} | carried
+
+    return job
+
+
+def live_novelty(cfg: TriageConfig = DEFAULT_CONFIG) -> Job:
+    """Rows (seq, frequency, novelty_score), equal to those of the batch job."""
+
+    def job(lines: DataFrame, earlier: Earlier, keep: Keep) -> dict[str, DataFrame]:
+        typed = keep(live_typed(lines, cfg).select("seq", "template_id", "event_type", "event_action", "event_epoch"), "typed")
+        counted, windows = _frequencies(typed, earlier, keep, cfg)
+        scored, history = _novelties(counted, earlier, cfg)
+        return {"rows": scored} | windows | history
+
+    return job
+
+
+def live_correlation(cfg: TriageConfig = DEFAULT_CONFIG) -> Job:
+    """Rows (seq, cluster_key, size, correlation_score, correlation_id) with each cluster's size as of arrival."""
+
+    def job(lines: DataFrame, earlier: Earlier, keep: Keep) -> dict[str, DataFrame]:
+        both, carried = _clusters(keep(_keyed(lines, cfg), "keyed"), earlier, keep)
+        return {"rows": _sized(both)} | carried
+
+    return job
+
+
+def live_cluster_sizes(cfg: TriageConfig = DEFAULT_CONFIG) -> Job:
+    """Only keeps the size and first seq of every cluster; `cluster_sizes` reads them."""
 
+    def job(lines: DataFrame, earlier: Earlier, keep: Keep) -> dict[str, DataFrame]:
+        return _clusters(keep(_keyed(lines, cfg), "keyed"), earlier, keep)[1]
 
-def live_gap_alerts(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row when a type and action reaches an alert count of fallback-tier rows.
+    return job
 
-    Rows that are not misses are dropped with `keep_where` rather than a
-    filter: a filter on the tier would be pushed below the projection that
-    masks the message and copy the masking into every rule test (running it
-    once per rule and overflowing generated code).
+
+def live_scores(cfg: TriageConfig = DEFAULT_CONFIG, anomalies: DataFrame | None = None, top: int = 0, labels: bool = False) -> Job:
+    """Scored rows: the batch columns, with the cluster score as of arrival.
+
+    With `labels` it also keeps the number of rows per label so far, and with
+    `top` that many of the most important rows so far.
     """
-    e = live_typed(lines, cfg).withColumn("message", mask_message(F.col("message")))
-    misses = keep_where(with_scores(e, masked_col="message", score_rules=cfg.score_rules), F.col("event_type_tier") == "fallback")
-    keyed = misses.select(F.col("key_type").alias("event_type"), F.col("key_action").alias("event_action"), "seq")
-    schema = StructType(
-        [
-            StructField("event_type", StringType()),
-            StructField("event_action", StringType()),
-            StructField("miss_number", IntegerType()),
-            StructField("seq", LongType()),
-        ]
-    )
-    return keyed.groupBy("event_type", "event_action").transformWithStateInPandas(
-        MissAlerts(GAP_ALERT_COUNTS), schema, "Append", "None"
-    )
 
+    def job(lines: DataFrame, earlier: Earlier, keep: Keep) -> dict[str, DataFrame]:
+        e = live_typed(by_seq(lines), cfg).withColumn("message", mask_message(F.col("message")))
+        e = anomaly_proximity(with_scores(e, masked_col="message", score_rules=cfg.score_rules), anomalies, cfg.anomaly_delta_seconds)
+        e = with_event_weight(cluster_keys(e, cfg.correlation_window_seconds), cfg)
+        e = keep(e.drop("message", "raw_line", "event_time", "source_file", "line_no"), "enriched")
+        counted, windows = _frequencies(e, earlier, keep, cfg)
+        novelties, history = _novelties(counted, earlier, cfg)
+        both, clusters = _clusters(e, earlier, keep)
+        rows = with_importance(e.join(novelties, "seq").join(_sized(both).drop("cluster_key"), "seq"), cfg).select(*SCORED)
+        if top or labels:
+            rows = keep(rows, "rows")
+        tables = {"rows": rows} | windows | history | clusters
+        if labels:
+            tables["labels"] = _label_counts(rows, earlier)
+        if top:
+            best = rows.select("seq", "importance_score", "label", "host", "template_id").unionByName(earlier.last("top", TOP))
+            tables["top"] = rank_records(best, top).drop("rank")
+        return tables
 
-def live_late_lines(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG, min_delay_seconds: int = 60) -> DataFrame:
-    """Each arriving line whose arrival differs from its header time by more
-    than `min_delay_seconds`, flagged as it lands (no state: the test needs
-    only the line itself)."""
-    return late_lines(typed_events(lines, cfg, keep=("received_at",)), min_delay_seconds)
+    return job
 
 
-def _salt(seq: Column) -> Column:
-    return F.pmod(seq, F.lit(SALTS)).cast("int")
+def _label_counts(rows: DataFrame, earlier: Earlier) -> DataFrame:
+    names = earlier.spark.createDataFrame([(i, label, 0) for i, label in enumerate(LABELS, 1)], LABEL_COUNTS)
+    new = rows.groupBy("label").agg(F.count("*").alias("event_count"))
+    counts = names.union(earlier.last("labels", LABEL_COUNTS)).drop("position").union(new).groupBy("label").agg(F.sum("event_count").alias("event_count"))
+    return names.drop("event_count").join(F.broadcast(counts), "label").select("position", "label", "event_count")
 
 
-def running_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Log of running (count, first seq) per group, one entry per salted
-    group and micro-batch."""
-    salted = rows.select(*keys, "seq", _salt(F.col("seq")).alias("salt"))
-    schema = StructType(
-        [salted.schema[k] for k in [*keys, "salt"]]
-        + [StructField("running_count", LongType()), StructField("first_seq", LongType())]
-    )
-    return salted.groupBy(*keys, "salt").transformWithStateInPandas(
-        KeyTotals((*keys, "salt")), schema, "Append", "None"
-    )
+def live_gap_alerts(cfg: TriageConfig = DEFAULT_CONFIG) -> Job:
+    """A row when a type and action reaches an alert count of lines that no scoring rule covers."""
 
+    def job(lines: DataFrame, earlier: Earlier, keep: Keep) -> dict[str, DataFrame]:
+        e = live_typed(by_seq(lines), cfg).withColumn("message", mask_message(F.col("message")))
+        new = rule_misses(with_scores(e, masked_col="message", score_rules=cfg.score_rules)).withColumn("events", F.lit(1).cast("long"))
+        both = keep(new.unionByName(earlier.last("misses", MISSES).withColumn("seq", F.lit(BEFORE))), "misses")
+        counts = both.groupBy("event_type", "event_action").agg(F.sum("events").alias("events"))
+        return {"rows": gap_alerts(both, CHUNK_ROWS, events="events").where("seq >= 0"), "misses": counts}
 
-def final_totals(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Current totals per group from a running-totals log: the largest count
-    of every salted group (counts only grow), summed over salts."""
-    per_salt = log.groupBy(*keys, "salt").agg(
-        F.max("running_count").alias("_n"), F.min("first_seq").alias("_first")
-    )
-    return per_salt.groupBy(*keys).agg(
-        F.sum("_n").cast("long").alias("event_count"), F.min("_first").alias("first_seq")
-    )
+    return job
 
 
-def final_cluster_summary(log: DataFrame) -> DataFrame:
-    """Current size, score and first seq per cluster from a `cluster_totals` log."""
-    totals = log.groupBy("cluster_key").agg(
-        F.max("running_count").cast("long").alias("cluster_size"), F.min("first_seq").alias("first_seq")
-    )
-    return totals.select(
-        "cluster_key", "cluster_size", correlation_score_of(F.col("cluster_size")).alias("correlation_score"), "first_seq"
-    )
+# --- results so far ---------------------------------------------------------------------
 
 
-def final_label_distribution(log: DataFrame) -> DataFrame:
+def cluster_sizes(done: Earlier) -> DataFrame:
+    """cluster_key, cluster_size, correlation_score and first_seq of every cluster so far."""
+    sizes = _largest(done.last("clusters", CLUSTERS).unionByName(done.every("closed_clusters", CLUSTERS)))
+    return sizes.select("cluster_key", F.col("events").alias("cluster_size"), correlation_score_of(F.col("events")).alias("correlation_score"), "first_seq")
+
+
+def label_distribution(done: Earlier) -> DataFrame:
     """Five rows, one per label in order, zeros included."""
-    totals = final_totals(log, ["label"])
-    counts = totals.agg(
-        *[F.coalesce(F.sum(F.when(F.col("label") == lab, F.col("event_count"))), F.lit(0)).cast("long").alias(f"_n_{lab}") for lab in LABELS]
-    )
-    stack = ", ".join(f"{i + 1}, '{lab}', _n_{lab}" for i, lab in enumerate(LABELS))
-    return counts.select(F.expr(f"stack({len(LABELS)}, {stack}) as (position, label, event_count)")).select(
-        F.col("position").cast("int"), "label", "event_count"
-    )
+    return done.last("labels", LABEL_COUNTS)
+
+
+def top_events(done: Earlier) -> DataFrame:
+    """The most important rows so far, with their rank."""
+    return rank_records(done.last("top", TOP), None).select("rank", "seq", "importance_score", "label", "host", "template_id")
 
 
-def top_entries(scored: DataFrame, k: int = 10) -> DataFrame:
-    """Log of rows entering the top k of their salt bucket."""
-    rows = scored.select("seq", "importance_score", "label", "host", "template_id", _salt(F.col("seq")).alias("salt"))
-    return _stateful(rows, ["salt"], TopEntries(k), [])
+# --- jobs that need only the line itself ------------------------------------------------
 
 
-def final_top(log: DataFrame, k: int = 10) -> DataFrame:
-    return rank_records(log.drop("salt"), k).select("rank", "seq", "importance_score", "label", "host", "template_id")
+def live_late_lines(lines: DataFrame, cfg: TriageConfig = DEFAULT_CONFIG, min_delay_seconds: int = 60) -> DataFrame:
+    """Each line whose arrival differs from its header time by more than `min_delay_seconds`."""
+    return late_lines(typed_events(lines, cfg, keep=("received_at",)), min_delay_seconds)
 
 
 def run_available(df: DataFrame, table_path: str, checkpoint_path: str) -> StreamingQuery:
     """Append every row available now to the parquet table at `table_path`
-    and stop. The checkpoint records what was read and written, so a later
-    run over the same checkpoint resumes after the last complete
-    micro-batch, with no loss and no repeats."""
-    spark = df.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    query = (
-        df.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    and stop. A later run over the same checkpoint resumes after the last
+    complete micro-batch, with no loss and no repeats."""
+    query = _appended(df, table_path, checkpoint_path).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
 def stream_table(df: DataFrame, table_path: str, checkpoint_path: str, interval: str = "10 seconds") -> StreamingQuery:
     """Keep appending the stream to the table, one micro-batch per `interval`."""
-    spark = df.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    return (
-        df.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-        .trigger(processingTime=interval)
-        .start()
-    )
+    return _appended(df, table_path, checkpoint_path).trigger(processingTime=interval).start()
+
+
+def _appended(df: DataFrame, table_path: str, checkpoint_path: str):
+    return df.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint_path).outputMode("append")
