@@ -256,8 +256,12 @@ def _scored(shared: object) -> Callable:
             others = np.concatenate([[0], np.cumsum(~there)])[words.first]
             gram, bounds = grams(texts)
             place, distinct = pd.factorize(gram)
-            at, common_gram = found_at(common_grams, distinct)
-            logs_of = np.where(common_gram, chances[at], 0.0) if len(chances) else np.zeros(len(distinct))
+            # In order, so that neighbours are looked up in the same part of the large table.
+            order = np.argsort(distinct)
+            at, is_common = found_at(common_grams, distinct[order])
+            common_gram, logs_of = np.empty(len(distinct), bool), np.zeros(len(distinct))
+            common_gram[order] = is_common
+            logs_of[order[is_common]] = chances[at[is_common]]
             rare = ~common_gram[place]
             columns = [
                 batch.column("doc_id"), np.diff(words.first) + 1, np.diff(words.offsets), np.add.reduceat(logs_of[place], bounds[:-1]), n_known, known,

@@ -220,3 +220,15 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     if not models.names:
         return documents.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     return documents.select("doc_id", "text").mapInArrow(_identify(documents.sparkSession.sparkContext.broadcast(models)), schema)
+
+
+def keep_accepted(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """The rows of `documents` whose text `identify_languages` accepts, with their own columns, judged where they are read."""
+    shared = documents.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(next(judge(iter([batch]))).column("accepted"))
+
+    judge = _identify(shared)
+    return documents.mapInArrow(run, documents.schema)

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from netsift.llm.tokens import encoded
 from netsift.session import materialized
@@ -101,20 +100,30 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _packed(capacity: int, names: list[str]) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
+def _packed(capacity: int, names: list[str], group: int | None = None) -> Callable:
+    """Packs all pieces of a task together, or `group` of them at a time."""
+
+    def placed(held: list[pa.RecordBatch], first: int) -> tuple[pa.Table, int]:
         table = pa.Table.from_batches(held).combine_chunks()
         lengths = table.column("length").to_numpy()
         sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-        first = TaskContext.get().partitionId() << 32
-        for k, members in enumerate(best_two_fit(lengths, capacity)):
+        bins = best_two_fit(lengths, capacity)
+        for k, members in enumerate(bins):
             sequence[members] = first + k
             offset[members] = np.cumsum(lengths[members]) - lengths[members]
         columns = [*(table.column(n) for n in names), pa.array(sequence), pa.array(offset)]
-        yield from pa.Table.from_arrays(columns, names=[*names, "sequence_id", "offset"]).to_batches(2000)
+        return pa.Table.from_arrays(columns, names=[*names, "sequence_id", "offset"]), first + len(bins)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, first = [], TaskContext.get().partitionId() << 32
+        for batch in batches:
+            held.append(batch)
+            if group and sum(b.num_rows for b in held) >= group:
+                table, first = placed(held, first)
+                yield from table.to_batches(2000)
+                held = []
+        if held:
+            yield from placed(held, first)[0].to_batches(2000)
 
     return run
 
@@ -138,6 +147,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group: int = GROUP) ->
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end: int = 0, capacity: int = 2048, with_ids: bool = True) -> DataFrame:
-    """Tokenise `documents` (doc_id, text) and pack them into sequences of at most `capacity` ids."""
+    """Tokenise `documents` (doc_id, text) and pack them into sequences of at most `capacity` ids.
+
+    Returns the columns of `token_pieces`, sequence_id and offset. A null or
+    empty text is one piece with the end id alone, a long one several pieces;
+    an empty table gives an empty one. With their ids, pieces are packed in the
+    tasks that tokenise them, so that the ids are written once; without, all
+    tasks' pieces are dealt into large groups, which leaves fewer gaps.
+    """
     pieces = token_pieces(documents, tokenizer, end, capacity)
-    return pack_pieces(pieces if with_ids else pieces.drop("ids"), capacity, GROUP // 4 if with_ids else GROUP)
+    if not with_ids:
+        return pack_pieces(pieces.drop("ids"), capacity)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
+    return pieces.mapInArrow(_packed(capacity, pieces.columns, GROUP // 4), schema)

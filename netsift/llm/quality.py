@@ -18,10 +18,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsift.session import materialized
+from netsift.session import join_small, keep_where, materialized
 
 SPACE = r"[\x20\x09-\x0D]"
 SIGNS = "#*$%&|<>"
+#: Up to so many ids of labelled documents go to every task; more are joined in a shuffle.
+MOST_LABELS = 2_000_000
 #: Score cutoffs that are tried, strictest first.
 CUTOFFS = (0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0, 3.0)
 
@@ -127,6 +129,17 @@ def certified_cutoffs(labelled: DataFrame, false_rejections: float, risk: float)
     return passed.where("caught > 0").groupBy("stratum").agg(F.max(F.struct("caught", "cutoff"))["cutoff"].alias("cutoff"))
 
 
+def _judged(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """`measured` rows with base_failed and kept."""
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = measured.withColumn("stratum", _stratum()).join(cutoffs, "stratum", "left").withColumn("base_failed", base_failed)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("cutoff").isNull() | (F.col("score") < F.col("cutoff"))))
+
+
+def _stratum() -> Column:
+    return F.coalesce(F.col("stratum").cast("string"), F.lit(""))
+
+
 def quality_verdicts(documents: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejections: float = 0.02, risk: float = 0.05) -> DataFrame:
     """`documents` with the counts of `text_measures`, base_failed and kept.
 
@@ -139,12 +152,23 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, stratum: str = "la
 
     def build(stage: Callable) -> DataFrame:
         measured = stage(text_measures(documents.select("doc_id", F.col(stratum).alias("stratum"), "text")).drop("text"), "measures")
-        measured = measured.withColumn("stratum", F.coalesce(F.col("stratum").cast("string"), F.lit("")))
         known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-        cutoffs = certified_cutoffs(measured.join(known, "doc_id"), false_rejections, risk)
-        judged = measured.join(cutoffs, "stratum", "left")
-        base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-        judged = judged.withColumn("base_failed", base_failed)
-        return judged.withColumn("kept", ~F.col("base_failed") & (F.col("cutoff").isNull() | (F.col("score") < F.col("cutoff"))))
+        return _judged(measured, certified_cutoffs(measured.withColumn("stratum", _stratum()).join(known, "doc_id"), false_rejections, risk))
 
     return materialized(documents.sparkSession, "quality", build)
+
+
+def keep_quality(documents: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejections: float = 0.02, risk: float = 0.05) -> DataFrame:
+    """The rows of `documents` that `quality_verdicts` keeps, with their own columns.
+
+    Only labelled documents are measured ahead, for the cutoffs. All others are
+    measured where they are read, so no text is shuffled for its verdict.
+    """
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    texts = documents.select("doc_id", F.col(stratum).alias("stratum"), "text")
+    labelled = join_small(texts, known.select("doc_id").distinct(), ["doc_id"], "left_semi", MOST_LABELS)
+    measured = text_measures(labelled).drop("text").withColumn("stratum", _stratum())
+    build = lambda stage: certified_cutoffs(stage(measured, "measures").join(known, "doc_id"), false_rejections, risk)
+    cutoffs = materialized(documents.sparkSession, "cutoffs", build)
+    whole = documents.select(F.col(stratum).alias("stratum"), "text", F.struct(*documents.columns).alias("document"))
+    return keep_where(_judged(text_measures(whole), cutoffs), F.col("kept")).select("document.*")
