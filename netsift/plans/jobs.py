@@ -10,7 +10,6 @@ write them under a fresh folder of the session's shared work area
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +24,9 @@ from netsift.operators.correlate import correlate as add_correlation
 from netsift.operators.frequency import burst_frequency as add_frequency
 from netsift.operators.frequency import window_occupancy as occupancy_of
 from netsift.operators.lookup import describe_templates as add_descriptions
-from netsift.operators.lookup import event_type_score_of, severity_score_of, with_scores
+from netsift.operators.lookup import severity_score_of, with_scores
 from netsift.operators.novelty import novelty as add_novelty
-from netsift.operators.parse import classify, log_level_of, parse_fields, parse_rejects as rejected_lines, parse_syslog as parse_lines
+from netsift.operators.parse import classify, parse_fields, parse_rejects as rejected_lines, parse_syslog as parse_lines
 from netsift.operators import delivery, reports
 from netsift.operators.score import (
     actionable_records as keep_actionable,
