@@ -40,6 +40,7 @@ from netsift.rules import SITE_CLASS_RULES, SITE_SCORE_RULES
 from netsift.session import Stager, by_seq, materialized, work_dir, write_table
 from netsift.sinks.text_reports import cluster_report_lines, explain_blocks, explain_rows, ranked_lines, write_blocks, write_lines
 from netsift.sources.files import read_log_files
+from netsift.sources.settings import read_settings
 from netsift.sources.tables import (
     read_collector_events,
     read_counter_csv,
@@ -72,8 +73,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored_lines(spark, _path(tables_dir, "syslog_lines"))
 
 
-def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed_events(_lines(spark, tables_dir), CFG)
+def _typed(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
+    return typed_events(_lines(spark, tables_dir), cfg)
 
 
 def _anomalies(spark: SparkSession, tables_dir: str, year: int = CFG.year, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -188,96 +189,94 @@ def read_counter_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _anomalies(spark, tables_dir)
 
 
-def anomaly_proximity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed(spark, tables_dir).select("seq", "event_epoch")
-    out = add_anomaly_proximity(typed, _anomalies(spark, tables_dir), CFG.anomaly_delta_seconds)
+def anomaly_proximity(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
+    typed = _typed(spark, tables_dir, cfg).select("seq", "event_epoch")
+    out = add_anomaly_proximity(typed, _anomalies(spark, tables_dir, cfg.year), cfg.anomaly_delta_seconds)
     return out.select("seq", "event_epoch", "anomaly_score", "near_count")
 
 
-def _frequencies(spark: SparkSession, tables_dir: str, stage: Stager, *extra: str) -> DataFrame:
-    typed = stage.cached(_typed(spark, tables_dir).select("seq", "template_id", "event_epoch", *extra))
-    return add_frequency(typed, CFG.frequency_window_seconds, CFG.chunk_rows, stage=stage.cached)
+def _frequencies(spark: SparkSession, tables_dir: str, stage: Stager, cfg: TriageConfig, *extra: str) -> DataFrame:
+    typed = stage.cached(_typed(spark, tables_dir, cfg).select("seq", "template_id", "event_epoch", *extra))
+    return add_frequency(typed, cfg.frequency_window_seconds, cfg.chunk_rows, stage=stage.cached)
 
 
-def burst_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def burst_frequency(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
     return materialized(
         spark,
         "burst_frequency",
-        lambda stage: _frequencies(spark, tables_dir, stage).select("seq", "template_id", "event_epoch", "frequency"),
+        lambda stage: _frequencies(spark, tables_dir, stage, cfg).select("seq", "template_id", "event_epoch", "frequency"),
     )
 
 
-def window_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialized(spark, "window_occupancy", lambda stage: occupancy_of(_frequencies(spark, tables_dir, stage)))
+def window_occupancy(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
+    return materialized(spark, "window_occupancy", lambda stage: occupancy_of(_frequencies(spark, tables_dir, stage, cfg)))
 
 
-def novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
+def novelty(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
     def build(stage: Stager) -> DataFrame:
-        freq = stage.cached(_frequencies(spark, tables_dir, stage, "event_type", "event_action"))
-        return add_novelty(freq, CFG.history_window, CFG.chunk_rows).select("seq", "frequency", "novelty_score")
+        freq = stage.cached(_frequencies(spark, tables_dir, stage, cfg, "event_type", "event_action"))
+        return add_novelty(freq, cfg.history_window, cfg.chunk_rows).select("seq", "frequency", "novelty_score")
 
     return materialized(spark, "novelty", build)
 
 
-def event_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed(spark, tables_dir)
+def event_weight(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
+    typed = _typed(spark, tables_dir, cfg)
     e = with_scores(typed.withColumn("masked", mask_message(F.col("message"))), masked_col="masked")
-    e = add_anomaly_proximity(e, _anomalies(spark, tables_dir), CFG.anomaly_delta_seconds)
-    return with_event_weight(e, CFG).select("seq", "severity_score", "event_type_score", "anomaly_score", "event_weight")
+    e = add_anomaly_proximity(e, _anomalies(spark, tables_dir, cfg.year), cfg.anomaly_delta_seconds)
+    return with_event_weight(e, cfg).select("seq", "severity_score", "event_type_score", "anomaly_score", "event_weight")
 
 
 # --- correlation ------------------------------------------------------------------------
 
 
-def _correlated(spark: SparkSession, tables_dir: str, running: bool, stage: Stager | None = None) -> DataFrame:
-    typed = _typed(spark, tables_dir).select(
+def _correlated(spark: SparkSession, tables_dir: str, running: bool, stage: Stager, cfg: TriageConfig) -> DataFrame:
+    typed = _typed(spark, tables_dir, cfg).select(
         "seq", "timestamp", "host", "service", "event_type", "event_action", "event_epoch"
     )
-    keyed = add_cluster_keys(typed, CFG.correlation_window_seconds)
-    if stage is not None:
-        keyed = stage.cached(keyed)
-    return add_correlation(keyed, CFG.chunk_rows, running=running)
+    keyed = add_cluster_keys(typed, cfg.correlation_window_seconds)
+    return add_correlation(stage.cached(keyed), cfg.chunk_rows, running=running)
 
 
-def cluster_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed(spark, tables_dir).select("seq", "host", "event_type", "event_action", "event_epoch")
-    return add_cluster_keys(typed, CFG.correlation_window_seconds).select("seq", "bucket", "cluster_key")
+def cluster_keys(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
+    typed = _typed(spark, tables_dir, cfg).select("seq", "host", "event_type", "event_action", "event_epoch")
+    return add_cluster_keys(typed, cfg.correlation_window_seconds).select("seq", "bucket", "cluster_key")
 
 
-def correlate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlate(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
     return materialized(
         spark,
         "correlate",
-        lambda stage: _correlated(spark, tables_dir, False, stage).select(
+        lambda stage: _correlated(spark, tables_dir, False, stage, cfg).select(
             "seq", "cluster_key", "cluster_size", "correlation_score", "correlation_id"
         ),
     )
 
 
-def correlate_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlate_running(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
     return materialized(
         spark,
         "correlate_running",
-        lambda stage: _correlated(spark, tables_dir, True, stage).select(
+        lambda stage: _correlated(spark, tables_dir, True, stage, cfg).select(
             "seq", "cluster_key", F.col("cluster_size").alias("size"), "correlation_score", "correlation_id"
         ),
     )
 
 
-def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_summary(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
     return materialized(
-        spark, "cluster_summary", lambda stage: summarise_clusters(_correlated(spark, tables_dir, False, stage))
+        spark, "cluster_summary", lambda stage: summarise_clusters(_correlated(spark, tables_dir, False, stage, cfg))
     )
 
 
-def cluster_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_storms(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
     """Correlation clusters whose score has reached its ceiling (7 or more
     members in one bucket), largest first: the storms to triage first.
 
     Only cluster keys are needed, so this is one aggregation over the parsed
     lines, without the order-sensitive windows of the scoring plan."""
-    typed = _typed(spark, tables_dir).select("seq", "host", "event_type", "event_action", "event_epoch")
-    keyed = add_cluster_keys(typed, CFG.correlation_window_seconds)
+    typed = _typed(spark, tables_dir, cfg).select("seq", "host", "event_type", "event_action", "event_epoch")
+    keyed = add_cluster_keys(typed, cfg.correlation_window_seconds)
     return reports.cluster_storms(keyed).orderBy(F.col("cluster_size").desc(), F.col("first_seq"))
 
 
@@ -336,22 +335,25 @@ def compare_configs(
     return materialized(spark, "compare_configs", build)
 
 
-def score_log_files(spark: SparkSession, logs_path: str, counters_csv: str | None = None, cfg: TriageConfig = CFG) -> DataFrame:
-    """Score raw log files: every text file under `logs_path`, read as one log in
-    time order (see `in_time_order`), with the counter-anomaly feature on when
-    `counters_csv` names a CSV export of counter samples. A missing folder or
-    export is an error. Returns the scored columns with each line's source
-    file and line number."""
-
+def _scored_files(spark: SparkSession, logs_path: str, counters_csv: str | None, cfg: TriageConfig, columns: tuple[str, ...]) -> DataFrame:
     def build(stage: Stager) -> DataFrame:
         anomalies = counter_anomalies(read_counter_csv(spark, counters_csv), cfg.year) if counters_csv else None
         typed = stage(typed_events(read_log_files(spark, logs_path), cfg, keep=("source_file", "line_no")), "lines")
         ordered = stage(in_time_order(typed, cfg), "ordered")
-        return score_events(ordered, cfg, anomalies, stage=stage.cached).select("source_file", "line_no", *SCORED_COLUMNS)
+        return score_events(ordered, cfg, anomalies, stage=stage.cached).select("source_file", "line_no", *columns)
 
     return materialized(spark, "score_log_files", build)
 
 
+def score_log_files(spark: SparkSession, logs_path: str, counters_csv: str | None = None, cfg: TriageConfig = CFG) -> DataFrame:
+    """Score raw log files: every text file under `logs_path`, read as one log in
+    time order (see `in_time_order`), with the counter-anomaly feature on when
+    `counters_csv` names a CSV export of counter samples. A missing folder or
+    export is an error. Returns the scored columns with each line's source
+    file and line number."""
+    return _scored_files(spark, logs_path, counters_csv, cfg, SCORED_COLUMNS)
+
+
 def importance_score(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
     return _scored(spark, tables_dir, scored, "seq", "event_weight", "event_type_confidence", "novelty_score", "correlation_score", "importance_score").select(
         "seq", "event_weight", "event_type_confidence", "novelty_score", "correlation_score", "importance_score"
@@ -475,12 +477,12 @@ def critical_clusters(spark: SparkSession, tables_dir: str, scored: DataFrame |
     return reports.critical_clusters(_scored(spark, tables_dir, scored, "cluster_key", "label", "seq"))
 
 
-def novelty_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def novelty_spikes(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
     """Needs burst counts and their history only, so nothing else is scored."""
 
     def build(stage: Stager) -> DataFrame:
-        typed = _typed(spark, tables_dir).select("seq", "template_id", "event_type", "event_action", "event_epoch")
-        return reports.novelty_spikes(with_novelty(stage.cached(typed), CFG, stage.cached))
+        typed = _typed(spark, tables_dir, cfg).select("seq", "template_id", "event_type", "event_action", "event_epoch")
+        return reports.novelty_spikes(with_novelty(stage.cached(typed), cfg, stage.cached))
 
     return materialized(spark, "novelty_spikes", build)
 
@@ -501,9 +503,9 @@ def write_ranked_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written_lines(ranked_lines(ranked), work_dir(spark, "ranked_report"))
 
 
-def write_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    correlated = materialized(spark, "correlated", lambda stage: _correlated(spark, tables_dir, False, stage))
-    return _written_lines(cluster_report_lines(correlated, CFG.chunk_rows), work_dir(spark, "cluster_report"))
+def write_cluster_report(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
+    correlated = materialized(spark, "correlated", lambda stage: _correlated(spark, tables_dir, False, stage, cfg))
+    return _written_lines(cluster_report_lines(correlated, cfg.chunk_rows), work_dir(spark, "cluster_report"))
 
 
 def explain_scores(spark: SparkSession, tables_dir: str, scored: DataFrame | None = None) -> DataFrame:
@@ -578,16 +580,32 @@ def triage_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the whole batch run ----------------------------------------------------------------
 
 
-def triage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score once, then deliver every side output from the written table:
-    ranked report, cluster report, top-10 gap report and the summary row."""
-    root = work_dir(spark, "triage_run")
-    scored = scored_table(spark, tables_dir, name="triage_run-scored")
-    ranked = rank(scored, None, chunk_rows=CFG.chunk_rows)
+def _delivered(scored: DataFrame, root: str, cfg: TriageConfig) -> tuple[DataFrame, DataFrame]:
+    """Write every side output of a scored table under `root`: ranked report, cluster
+    report, top-10 gap report and the summary row. Returns the ranked rows and the summary."""
+    ranked = rank(scored, None, chunk_rows=cfg.chunk_rows)
     _written_lines(ranked_lines(ranked), root + "/ranked_report")
-    _written_lines(cluster_report_lines(scored, CFG.chunk_rows), root + "/cluster_report")
+    _written_lines(cluster_report_lines(scored, cfg.chunk_rows), root + "/cluster_report")
     write_table(reports.gap_report(scored, 10), root + "/gap_report")
-    summary = reports.scoring_summary(scored)
-    return write_table(summary, root + "/summary").select(
+    return ranked, write_table(reports.scoring_summary(scored), root + "/summary")
+
+
+def triage_run(spark: SparkSession, tables_dir: str, cfg: TriageConfig = CFG) -> DataFrame:
+    """Score the stored lines once, deliver all reports and return the summary row."""
+    scored = scored_table(spark, tables_dir, name="triage_run-scored", cfg=cfg)
+    return _delivered(scored, work_dir(spark, "triage_run"), cfg)[1].select(
         "total", "ignore", "low", "medium", "high", "critical", "noise_ratio", "actionable", "critical_count"
     )
+
+
+def triage_files(spark: SparkSession, logs_path: str, counters_csv: str | None = None, settings: str | None = None, report_dir: str | None = None) -> DataFrame:
+    """The whole triage of raw log files, with the settings file at `settings`.
+
+    Scores the files as `score_log_files` does, writes all reports under
+    `report_dir` (a fresh folder of the work area by default) and returns the
+    scored rows with their rank. A missing folder, export or settings file is an error.
+    """
+    cfg = read_settings(spark, settings) if settings else CFG
+    scored = _scored_files(spark, logs_path, counters_csv, cfg, (*SCORED_COLUMNS, "cluster_key", "member"))
+    ranked = _delivered(scored, report_dir or work_dir(spark, "triage_files"), cfg)[0]
+    return ranked.select("rank", "source_file", F.col("line_no").alias("file_line"), *SCORED_COLUMNS)

@@ -3,11 +3,13 @@
 import model
 import pytest
 from conftest import data_dir
+from pyspark.errors import AnalysisException
 from test_feeds_model import SCORES, table
 
 from netsift import rules
 from netsift.config import DEFAULT_CONFIG
 from netsift.plans import jobs
+from netsift.sources.settings import read_settings
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -73,3 +75,26 @@ def test_anomaly_context(spark, scale):
         want.append((s["sample_id"], s["host"], s["counter"], at, len(near), own, *(top.get(c) for c in ("seq", "host", "template_id", "importance_score"))))
     got = jobs.anomaly_context(spark, data_dir(scale)).collect()
     assert want and sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_feature_jobs_follow_their_settings(spark):
+    cfg = DEFAULT_CONFIG.with_(frequency_window_seconds=300, history_window=5, correlation_window_seconds=600)
+    want = model.score(parsed("odd"), window=300, history=5, corr_window=600)
+    for job, columns in (
+        (jobs.burst_frequency, ("seq", "frequency")),
+        (jobs.novelty, ("seq", "novelty_score")),
+        (jobs.correlate, ("seq", "cluster_size", "correlation_id")),
+    ):
+        got = job(spark, data_dir("odd"), cfg).select(*columns).collect()
+        assert sorted(map(tuple, got)) == sorted(tuple(e[c] for c in columns) for e in want)
+    labels = model.score(parsed("odd"), cuts=(0.5, 1.0, 1.2, 1.4))
+    summary = jobs.triage_run(spark, data_dir("odd"), DEFAULT_CONFIG.with_(threshold_high=1.2, threshold_critical=1.4)).first()
+    assert (summary.high, summary.critical) == tuple(sum(e["label"] == name for e in labels) for name in ("high", "critical"))
+
+
+def test_settings_file(spark, tmp_path):
+    path = tmp_path / "settings.txt"
+    path.write_text("# made up\nw1: 0.4 # share\nthreshold_high:1.7\n anomaly_proximity_delta_seconds : 60\nyear:\nclass_rules: x\nunknown: 1\nw1: 0.3\n")
+    assert read_settings(spark, str(path)) == DEFAULT_CONFIG.with_(w1=0.3, threshold_high=1.7, anomaly_delta_seconds=60)
+    with pytest.raises(AnalysisException):
+        read_settings(spark, str(tmp_path / "absent"))
