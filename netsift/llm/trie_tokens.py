@@ -26,9 +26,9 @@ from netsift.llm.words import LOWER_CODES, Spans, Words, text_slices
 #: Added to the last letter of a word: letters at the end of a word merge by rules of their own.
 LAST = 0x10000
 #: So many decisions on pairs of tokens are remembered.
-KEPT_PAIRS = 2_000_000
+KEPT_PAIRS = 500_000
 #: Token ids in one batch that a task returns.
-BATCH_IDS = 4_000_000
+BATCH_IDS = 1_000_000
 
 
 class TrieEncoder:
@@ -213,7 +213,10 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_file(path)
         # Without a decoder of its own, a file's tokens are joined by spaces.
-        tokens = None if tokenizer.decoder else np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], object)
+        tokens = None
+        if not tokenizer.decoder:
+            tokens = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], object)
+            del tokenizer
         for batch in batches:
             lists = batch.column("ids")
             ends = np.asarray(lists.offsets)
