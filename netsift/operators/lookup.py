@@ -80,7 +80,7 @@ def event_type_score_of(
         F.struct(wildcard.alias("score"), F.lit(WILDCARD_CONFIDENCE).alias("confidence"), F.lit("wildcard").alias("tier")),
     )
     has_text = msg != ""
-    for _name, score, confidence, pattern in PATTERN_RULES:
+    for score, confidence, pattern in PATTERN_RULES:
         result = result.when(has_text & msg.rlike(_PATTERN_FLAGS + pattern), _scored(score, confidence, "pattern"))
     for score, words in KEYWORD_RULES:
         hit = None

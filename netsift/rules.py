@@ -63,19 +63,19 @@ TYPE_SCORES: dict[str, dict[str, float]] = {
 EXACT_CONFIDENCE = 1.0
 WILDCARD_CONFIDENCE = 0.85
 
-# Tier 3: (name, score, confidence, pattern), tried in order, case-insensitive and unanchored.
-PATTERN_RULES: tuple[tuple[str, float, float, str], ...] = (
-    ("TIMEOUT", 3.8, 0.65, r"timeout|timed.out|unreachable"),
-    ("LINK_DOWN", 3.5, 0.75, r"(link|interface|port).*(down|fail)"),
-    ("NEIGHBOR_LOST", 3.5, 0.75, r"(neighbor|adjacency).*(lost|drop|down)"),
-    ("AUTH_FAIL", 3.4, 0.80, r"(auth|authentication).*(fail|error|reject)"),
-    ("ACL_DENY", 3.0, 0.70, r"(acl|access.list).*(deny|block|drop)"),
-    ("RESOURCE_PRESSURE", 2.8, 0.70, r"(cpu|memory|buffer).*(high|exceed|full)"),
-    ("QUEUE_DROP", 2.5, 0.72, r"(queue|buffer).*(drop|overflow)"),
-    ("CONN_DROP", 2.2, 0.65, r"(session|connection).*(reset|drop|close)"),
-    ("VLAN_MISMATCH", 2.0, 0.68, r"(vlan|trunk).*(mismatch|error)"),
-    ("LINK_UP", 1.2, 0.60, r"(link|interface|port).*(up|recover|active)"),
-    ("CONN_OK", 0.9, 0.65, r"(session|connection).*(established|success)"),
+# Tier 3: (score, confidence, pattern), tried in order, case-insensitive and unanchored.
+PATTERN_RULES: tuple[tuple[float, float, str], ...] = (
+    (3.8, 0.65, r"timeout|timed.out|unreachable"),
+    (3.5, 0.75, r"(link|interface|port).*(down|fail)"),
+    (3.5, 0.75, r"(neighbor|adjacency).*(lost|drop|down)"),
+    (3.4, 0.80, r"(auth|authentication).*(fail|error|reject)"),
+    (3.0, 0.70, r"(acl|access.list).*(deny|block|drop)"),
+    (2.8, 0.70, r"(cpu|memory|buffer).*(high|exceed|full)"),
+    (2.5, 0.72, r"(queue|buffer).*(drop|overflow)"),
+    (2.2, 0.65, r"(session|connection).*(reset|drop|close)"),
+    (2.0, 0.68, r"(vlan|trunk).*(mismatch|error)"),
+    (1.2, 0.60, r"(link|interface|port).*(up|recover|active)"),
+    (0.9, 0.65, r"(session|connection).*(established|success)"),
 )
 
 # Tier 4: (score, keywords), tried in order; a keyword is a plain substring of the lower-cased message.

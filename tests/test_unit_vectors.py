@@ -133,18 +133,15 @@ def test_correlation(spark):
     scores = spark.range(1, 8).select(correlation_score_of(F.col("id")).alias("s")).collect()
     assert [r["s"] for r in scores] == [1.0, 1.585, 2.0, 2.3219, 2.585, 2.8074, 3.0]
     assert spark.range(1).select(correlation_id_of(F.lit("h|A|B|0"), F.lit(1))).first()[0] == "corr-70356-001"
-    base = epoch("Mar 12 10:00:00")
-    rows = [(i + 1, "sw1", "PORT", "PORT_UP", base + 60 * i) for i in range(5)]
-    rows += [(10, "sw2", "PORT", "PORT_UP", base), (11, "sw1", "PORT", "PORT_UP", base + 29), (12, "sw1", "PORT", "PORT_UP", None)]
-    df = spark.createDataFrame(rows, "seq bigint, host string, event_type string, event_action string, event_epoch bigint")
-    five = df.filter("seq <= 10")
-    wide = correlate(cluster_keys(five, 300), 2).orderBy("seq").collect()
-    assert [r["correlation_score"] for r in wide] == [2.585] * 5 + [1.0]
-    running = correlate(cluster_keys(five, 300), 2, running=True).filter("seq <= 5").orderBy("seq").collect()
-    assert [r["correlation_score"] for r in running] == [1.0, 1.585, 2.0, 2.3219, 2.585]
-    narrow = {r["seq"]: r for r in cluster_keys(df, 30).collect()}
-    assert narrow[11]["bucket"] == base and narrow[2]["bucket"] == base + 60 and narrow[12]["bucket"] == 0
-    assert narrow[10]["cluster_key"] != narrow[1]["cluster_key"]
+    # Two-minute clusters: three drops, then two; a second host, and an event without a time.
+    base = epoch("Mar 3 08:00:00")
+    rows = [(n, "edge-7", "LINK", "FLAP", base + after) for n, after in enumerate([0, 45, 119, 120, 130])]
+    rows += [(5, "edge-8", "LINK", "FLAP", base + 45), (6, "edge-7", "LINK", "FLAP", None)]
+    keyed = cluster_keys(spark.createDataFrame(rows, "seq bigint, host string, event_type string, event_action string, event_epoch bigint"), 120)
+    assert [r.bucket for r in keyed.orderBy("seq").collect()] == [base] * 3 + [base + 120] * 2 + [base, 0]
+    scores = lambda running: [r.correlation_score for r in correlate(keyed, 2, running=running).orderBy("seq").collect()]
+    assert scores(False) == [2.0, 2.0, 2.0, 1.585, 1.585, 1.0, 1.0]
+    assert scores(True) == [1.0, 1.585, 2.0, 1.0, 1.585, 1.0, 1.0]
 
 
 def test_anomaly_proximity(spark):
@@ -191,10 +188,11 @@ def test_weight_rejects_invalid_input(spark, sev, ts, an):
 
 
 def test_summary(spark):
-    labels = ["ignore"] * 50 + ["low"] * 30 + ["medium"] * 20 + ["high"] * 10 + ["critical"] * 5
-    df = spark.createDataFrame([(lab,) for lab in labels], "label string")
-    s = scoring_summary(df).first()
-    assert (s["total"], s["noise_ratio"], s["actionable"], s["critical_count"]) == (115, 80 / 115, 35, 5)
+    counts = {"ignore": 3, "low": 1, "medium": 2, "high": 0, "critical": 7}
+    scored = spark.createDataFrame([(label,) for label, n in counts.items() for _ in range(n)], "label string")
+    s = scoring_summary(scored).first()
+    assert {label: s[label] for label in counts} == counts
+    assert (s["total"], s["noise_ratio"], s["actionable"], s["critical_count"]) == (13, 4 / 13, 9, 7)
     empty = spark.createDataFrame([], "label string")
     e = scoring_summary(empty).first()
     assert (e["total"], e["noise_ratio"], e["ignore_pct"]) == (0, 0.0, 0.0)
