@@ -3,11 +3,13 @@
 Vectors are compared within their label. Each label's distinct vectors are
 dealt into shards, and each shard gets a hierarchical navigable small-world
 graph, kept as a table row. Every vector then searches every shard of its label.
-A search keeps a beam of the nearest vectors seen so far. Before a shard is
-searched, an audit compares some searches with exact ones and widens the beam
-until it finds all their links. A beam that holds nothing but links may have
-missed more: its vector is then compared with the whole shard, which costs less
-than walking a dense cluster link by link.
+A search keeps a beam of the nearest vectors seen so far. Each graph is audited
+before its last vectors join: the beam widens until every one of them that has a
+link in the graph finds one, and twice that beam is used. Vectors that no search
+leads to, not even one for themselves, are compared with every query. A vector that finds a link in a shard
+is compared with that whole shard, so all its links there count. A vector that
+was found from another shard, but found nothing there itself, is compared with
+that shard afterwards.
 
 All searches of a task advance together, so a step is a few array operations.
 """
@@ -27,9 +29,13 @@ from netsift.session import materialized
 
 NEIGHBOURS = 16
 BEAM = 32
+#: Least vectors of a shard; shards of large labels grow with the square root of the label.
 SHARD = 4000
+SHARD_GROWTH = 20
 BLOCK = 1000
-AUDITED = 64
+AUDITED = 256
+#: Cosines that a task holds at once.
+COSINES = 2_000_000
 
 
 def _top(ids: np.ndarray, sims: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,24 +55,27 @@ class Graph:
 
     `layers[0]` links all vectors; each layer above links about one in
     NEIGHBOURS of those below. Vectors join in blocks that double in size, each
-    linked to what a search finds and to the nearest of its own block.
+    linked to what a search finds and to the nearest of its own block. Those at
+    the places `held` are left out until `fill` lets them join.
     """
 
-    def __init__(self, vectors: np.ndarray):
+    def __init__(self, vectors: np.ndarray, held: np.ndarray | list[int] = ()):
         self.vectors = vectors
         level = np.floor(-np.log(np.random.default_rng(0).random(len(vectors))) / np.log(NEIGHBOURS)).astype(int)
+        level[np.asarray(held, int)] = -1
         # Higher vectors join first, so every layer is a prefix of the one below.
         self.order = np.argsort(-level, kind="stable")
         self.vectors = vectors[self.order]
-        sizes = [int((level >= k).sum()) for k in range(level.max() + 1)] if len(vectors) else [0]
+        self.loose = np.empty(0, np.int64)
         self.layers: list[np.ndarray] = []
-        for size in reversed(sizes):
-            self.layers.insert(0, np.full((size, 2 * NEIGHBOURS), -1, np.int32))
-            self._fill(size)
+        for k in range(level.max(initial=0), -1, -1):
+            size = int((level >= k).sum())
+            self.layers.insert(0, np.full((size if k else len(vectors), 2 * NEIGHBOURS), -1, np.int32))
+            self.fill(0, size)
 
-    def _fill(self, size: int) -> None:
+    def fill(self, done: int, size: int) -> None:
+        """Link the vectors from place `done` up to `size` into the lowest layer so far."""
         links = self.layers[0]
-        done = 0
         while done < size:
             new = np.arange(done, min(size, max(2 * done, 64), done + 512))
             near = self.vectors[new] @ self.vectors[new].T
@@ -135,23 +144,24 @@ class Graph:
             ids[active], sims[active] = _top(np.hstack([ids[active], next_]), np.hstack([sims[active], near]), beam)
         return ids, sims
 
-    def audited_beam(self, least: float) -> int:
-        """The narrowest beam (doubling from BEAM) that finds every link of the audited vectors."""
-        sample = self.vectors[np.linspace(0, len(self.vectors) - 1, min(AUDITED, len(self.vectors))).astype(int)]
-        exact = (sample @ self.vectors.T >= least).sum(axis=1)
-        beam = BEAM
-        while beam < len(self.vectors) and ((self.search(sample, beam)[1] >= least).sum(axis=1) < np.minimum(exact, beam)).any():
-            beam *= 2
-        return beam
-
-    def links(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query, vector) places of all found pairs with a cosine of at least `least`."""
-        ids, sims = self.search(queries, min(beam, len(self.vectors)))
-        full = sims[:, -1] >= least
-        q, k = np.nonzero((sims >= least) & ~full[:, None])
-        dense = np.flatnonzero(full)
-        more, v = np.nonzero(queries[dense] @ self.vectors.T >= least)
-        return np.concatenate([q, dense[more]]), self.order[np.concatenate([ids[q, k], v])]
+    def links(self, queries: np.ndarray, own: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """(query, vector) places of all pairs with a cosine of at least `least`, for queries whose search finds one.
+
+        `own` says which queries are vectors of this graph, and so find themselves.
+        """
+        sims = np.hstack([self.search(queries, min(beam, len(self.vectors)))[1], queries @ self.vectors[self.loose].T])
+        return self.compared(queries, np.flatnonzero((sims >= least).sum(axis=1) > own), least)
+
+    def find_loose(self, least: float, beam: int) -> None:
+        """Note the vectors whose own search ends far from them."""
+        step = min(500, max(1, COSINES // max(len(self.vectors), 1)))
+        best = [self.search(self.vectors[low : low + step], beam)[1][:, 0] for low in range(0, len(self.vectors), step)]
+        self.loose = np.flatnonzero(np.concatenate(best) < least)
+
+    def compared(self, queries: np.ndarray, chosen: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """(query, vector) places of all pairs with a cosine of at least `least`, for the chosen queries."""
+        q, v = np.nonzero(queries[chosen] @ self.vectors.T >= least)
+        return chosen[q], self.order[v]
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -160,11 +170,31 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def audited_graph(vectors: np.ndarray, least: float) -> tuple[Graph, int]:
+    """A graph over `vectors`, and a beam that finds a link of each vector that has one.
+
+    Up to AUDITED vectors with links join last; until then they are searched for
+    as vectors of other shards are. They come from a random sample of the shard.
+    """
+    size, held = len(vectors), []
+    sample, step = np.random.default_rng(1).permutation(size)[: 16 * AUDITED], max(1, COSINES // max(size, 1))
+    for low in range(0, len(sample), step):
+        part = sample[low : low + step]
+        held.extend(part[(vectors[part] @ vectors.T >= least).sum(axis=1) > 1])
+    held = held[: min(AUDITED, size // 2)]
+    graph, inside, beam = Graph(vectors, held), size - len(held), BEAM
+    linked = vectors[held][(vectors[held] @ graph.vectors[:inside].T >= least).any(axis=1)]
+    while len(linked) and beam < size and (graph.search(linked, beam)[1][:, 0] < least).any():
+        beam *= 2
+    graph.fill(inside, size)
+    graph.find_loose(least, beam)
+    return graph, 2 * beam
+
+
 def _build(least: float) -> Callable:
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
-        graph = Graph(_unit(rows["vector"]))
-        packed = pickle.dumps((rows["id"].to_numpy(), rows["copies"].to_numpy(), graph, graph.audited_beam(least)))
+        packed = pickle.dumps((rows["id"].to_numpy(), rows["copies"].to_numpy(), *audited_graph(_unit(rows["vector"]), least)))
         return pd.DataFrame({"grp": [key[0]], "shard": [key[1]], "graph": [packed]})
 
     return run
@@ -184,21 +214,33 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[other], nodes[first[other]]
 
 
-def _search(least: float) -> Callable:
-    def run(queries: pd.DataFrame, graphs: pd.DataFrame) -> pd.DataFrame:
+def _search(least: float, whole: bool) -> Callable:
+    """Links of a block of vectors (all of one shard, `home`) in another shard, or in their own.
+
+    Rows with `n` say how many vectors `a` is linked with in `shard`. Rows with
+    `b` join the linked vectors to groups. The others say that `a` was found from
+    `shard`. With `whole`, vectors are compared with all others without a search.
+    """
+
+    def run(key: tuple, queries: pd.DataFrame, graphs: pd.DataFrame) -> pd.DataFrame:
+        grp, home, shard, _ = key
         found = []
         if len(queries):
             vectors, names = _unit(queries["vector"]), queries["id"].to_numpy()
             for packed in graphs["graph"]:
                 ids, copies, graph, beam = pickle.loads(packed)
-                for low in range(0, len(names), 500):
-                    q, v = graph.links(vectors[low : low + 500], least, beam)
+                step = min(500, max(1, COSINES // len(ids)))
+                for low in range(0, len(names), step):
+                    part = vectors[low : low + step]
+                    q, v = graph.compared(part, np.arange(len(part)), least) if whole else graph.links(part, np.full(len(part), home == shard), least, beam)
                     other = names[low + q] != ids[v]
                     a, b = names[low + q][other], ids[v][other]
-                    found.append(pd.DataFrame({"a": a, "n": copies[v][other]}).groupby("a", as_index=False)["n"].sum())
-                    found.append(pd.DataFrame(dict(zip("ab", _spanning(a, b)))).assign(n=0))
-        rows = pd.concat(found) if found else pd.DataFrame(columns=["a", "b", "n"])
-        return rows.reindex(columns=["a", "b", "n"]).astype({"a": "int64", "b": "Int64", "n": "int64"})
+                    found.append(pd.DataFrame({"a": a, "n": copies[v][other]}).groupby("a", as_index=False)["n"].sum().assign(shard=shard))
+                    found.append(pd.DataFrame(dict(zip("ab", _spanning(a, b)))))
+                    if not whole:
+                        found.append(pd.DataFrame({"a": np.unique(b)}).assign(shard=home))
+        rows = pd.concat(found) if found else pd.DataFrame()
+        return rows.reindex(columns=["a", "b", "n", "shard"]).astype({"a": "int64", "b": "Int64", "n": "Int64", "shard": "Int32"}).drop_duplicates().assign(grp=grp)
 
     return run
 
@@ -209,7 +251,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     Returns vec_id, n_links (other vectors linked directly), component_id (the
     smallest vec_id reachable by links) and kept (whether that is itself).
     Vectors link with nothing if their label is null, or if they are null,
-    empty, zero or hold null or non-finite components. Equal vectors are one
+    empty, zero or hold null or non-finite components. vec_id is a whole number
+    that is never null and never repeats. Equal vectors are one
     entry of the search, so a large group of copies costs as much as one
     vector. Vectors of different lengths are never compared.
     """
@@ -225,19 +268,32 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
         firsts = named.groupBy("same").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         entries = stage(firsts.join(named, (firsts["id"] == named["vec_id"]) & (firsts["same"] == named["same"])).select("id", "copies", "grp", "vector"), "entries")
 
-        sizes = entries.groupBy("grp").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-        dealt = entries.join(sizes, "grp").withColumn("shard", F.pmod(F.xxhash64("id"), "shards").cast("int"))
+        n = F.count("*")
+        sizes = entries.groupBy("grp").agg(F.ceil(n / F.greatest(F.lit(SHARD), SHARD_GROWTH * F.sqrt(n))).cast("int").alias("shards"), n.alias("size"))
+        # Blocks of about BLOCK vectors, all of one shard.
+        sizes = sizes.select("grp", "shards", F.ceil(F.col("size") / F.col("shards") / BLOCK).cast("int").alias("blocks"))
+        dealt = entries.join(sizes, "grp").withColumn("home", F.pmod(F.xxhash64("id"), "shards").cast("int"))
+        dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), "blocks").cast("int"))
         # Stated numbers of partitions: few bytes take long to search, so size is no guide.
-        shards, searches = sizes.agg(F.coalesce(F.sum("shards"), F.lit(1)), F.coalesce(F.sum(F.col("shards") * F.col("blocks")), F.lit(1))).first()
-        graphs = stage(dealt.repartition(shards, "grp", "shard").groupBy("grp", "shard").applyInPandas(_build(least), "grp string, shard int, graph binary"), "graphs")
-        queries = dealt.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), "blocks").cast("int"))
-        queries = queries.select("id", "vector", "grp", "block", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-        spread = graphs.join(sizes, "grp").select("grp", "shard", "graph", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        by = ["grp", "shard", "block"]
-        queries, spread = (side.repartition(searches, *by) for side in (queries, spread))
-        found = stage(queries.groupBy(*by).cogroup(spread.groupBy(*by)).applyInPandas(_search(least), "a long, b long, n long"), "found")
-
-        counts = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("links"))
+        shards, searches = sizes.agg(F.coalesce(F.sum("shards"), F.lit(1)), F.coalesce(F.sum(F.col("shards") * F.col("shards") * F.col("blocks")), F.lit(1))).first()
+        graphs = stage(dealt.repartition(shards, "grp", "home").groupBy("grp", "home").applyInPandas(_build(least), "grp string, shard int, graph binary"), "graphs")
+
+        def searched(queries: DataFrame, tasks: int, whole: bool) -> DataFrame:
+            """Links of `queries` (id, vector, grp, home, shard, block), whose graphs go only where there are any."""
+            by = ["grp", "home", "shard", "block"]
+            used = queries.select(*by).distinct().join(graphs, ["grp", "shard"]).select(*by, "graph").toDF(*by, "graph")
+            sides = [side.repartition(tasks, *by).groupBy(*by) for side in (queries.select("id", "vector", *by), used)]
+            return stage(sides[0].cogroup(sides[1]).applyInPandas(_search(least, whole), "a long, b long, n long, shard int, grp string"), "found")
+
+        every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+        found = searched(dealt.select("id", "vector", "grp", "home", "block", every), searches, False)
+        # Found from a shard in which they found nothing themselves.
+        missed = found.where("b is null and n is null").select("a", "shard").distinct().join(found.where("n is not null").select("a", "shard"), ["a", "shard"], "left_anti")
+        missed = stage(missed, "missed")
+        if not missed.isEmpty():
+            found = found.union(searched(dealt.join(missed, F.col("id") == F.col("a")), shards, True))
+
+        counts = found.where("n is not null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("links"))
         groups = connected_components(found.where("b is not null").select("a", "b"), stage)
         merged = firsts.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
         merged = merged.select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))

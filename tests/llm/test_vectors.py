@@ -51,6 +51,20 @@ def test_copies_dense_clusters_and_odd_vectors(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_every_link_across_shards_counts(spark):
+    # Made-up near copies: 9,000 vectors of one label in three shards, many at cosines close to the limit.
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(1500, 24))
+    rows = np.concatenate([np.repeat(centres, 5, axis=0), np.repeat(centres[:3], 500, axis=0)])
+    rows += draw.normal(size=rows.shape) * 0.14 * draw.random((len(rows), 1))
+    table = [(i, v.tolist(), 1) for i, v in enumerate(rows)]
+    names = ("vec_id", "embedding", "label")
+    expected = brute_force([dict(zip(names, r)) for r in table], 0.98)
+    assert sum(n for n, _, _ in expected.values()) > 100_000
+    got = as_dict(near_duplicate_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, label int")))
+    assert {i: (got[i], e) for i, e in expected.items() if got[i] != e} == {}
+
+
 def test_graph_search_recall():
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(3000, 32))
