@@ -4,6 +4,7 @@ The model file is a protocol buffer. From its fields this module rebuilds the
 normaliser, the metaspace marker for spaces, the unigram scores or pair merges,
 and the fallback to bytes for unknown characters. Every distinct part of a text
 is encoded by both libraries once per process, and any difference stops the job.
+Texts that the model normalises are compared with that library's form as well.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, models, normalizers
+from tokenizers import Regex, Tokenizer, models, normalizers
 
 from netsift.llm.tokens import UnitTokens
 from netsift.llm.words import Spans, gather, text_bytes, text_slices
@@ -27,8 +28,8 @@ MARK = "▁"
 #: Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 BPE = 2
-#: A model file with these bytes added does not put a space before a text.
-NO_PREFIX = b"\x1a\x02\x18\x00"
+#: A model file with these bytes added takes texts as they are: no character map, no space before them, all spaces kept.
+AS_IS = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -73,19 +74,26 @@ class PieceModel:
         self.charsmap = normaliser.get(2, b"")
         self.prefix = bool(normaliser.get(3, 1))
         self.trim = bool(normaliser.get(4, 1))
+        self.unknown_text = trainer.get(44, " \u2047 ".encode())
         self.unknown = next(i for i, p in enumerate(self.pieces) if p[2] == UNKNOWN)
 
     def normalizer(self) -> normalizers.Normalizer:
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         if self.trim:
-            steps += [normalizers.Strip(), normalizers.Replace("  ", " ")]
+            # Marks in the text itself only count as spaces at its end.
+            steps += [normalizers.Replace(Regex(rf"\A +|[ {MARK}]+\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
         return normalizers.Sequence(steps)
 
     def tokenizer(self) -> Tokenizer:
-        """The model alone, for text that is normalised and marks its spaces."""
+        """The model alone, for text that is normalised and marks its spaces.
+
+        A unigram model gives unknown characters as such, also where they fall back to bytes.
+        """
         usable = {text: i for i, (text, _, kind) in enumerate(self.pieces) if kind in (NORMAL, USER_DEFINED)}
         if not self.is_bpe:
-            return Tokenizer(models.Unigram([(t, s) for t, s, _ in self.pieces], self.unknown, self.byte_fallback))
+            # Marked text holds no spaces, so it never matches the stand-ins of control and byte pieces.
+            pieces = [(t, s) if usable.get(t) == i else (f" {i}", 0.0) for i, (t, s, _) in enumerate(self.pieces)]
+            return Tokenizer(models.Unigram(pieces, self.unknown, False))
         # Pairs join in the order of the joined piece's score.
         merges = [
             (-self.pieces[i][1], usable[text[:cut]], usable[text[cut:]], text[:cut], text[cut:])
@@ -122,18 +130,24 @@ class PieceTokens(UnitTokens):
         self.model = PieceModel(data)
         self.tokenizer, self.cuts = self.model.tokenizer(), self.model.cuts()
         self.normalizer = self.model.normalizer() if self.model.trim or self.model.charsmap else None
-        plain = data if self.model.trim or self.model.charsmap else data + NO_PREFIX
-        self.peer = sentencepiece.SentencePieceProcessor(model_proto=plain) if plain is not data else None
-        texts = [bytes([int(t[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL else t.replace(MARK, " ").encode() for t, _, kind in self.model.pieces]
+        self.peer = sentencepiece.SentencePieceProcessor(model_proto=data + AS_IS)
+        # The same without the space before a text, which is added later.
+        self.peer_normalizer = sentencepiece.SentencePieceProcessor(model_proto=data + b"\x1a\x02\x18\x00") if self.normalizer else None
+        byte_ids = {int(t[3:5], 16): i for i, (t, _, kind) in enumerate(self.model.pieces) if kind == BYTE}
+        self.byte_ids = byte_ids if self.model.byte_fallback and not self.model.is_bpe else None
+        fixed = {CONTROL: b"", UNKNOWN: self.model.unknown_text}
+        texts = [bytes([int(t[3:5], 16)]) if kind == BYTE else fixed.get(kind, t.replace(MARK, " ").encode()) for t, _, kind in self.model.pieces]
         self.text_sizes = np.array([len(t) for t in texts])
         self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         self.text_data = np.frombuffer(b"".join(texts), np.uint8)
+        self.spaced = np.array([t.startswith(MARK) and kind not in (UNKNOWN, CONTROL, BYTE) for t, _, kind in self.model.pieces])
 
     def units(self, texts: pa.Array) -> tuple[Spans, np.ndarray]:
-        # A text's own marks are spaces to the model.
-        texts = pc.replace_substring(pc.fill_null(texts, ""), MARK, " ")
+        texts = pc.fill_null(texts, "")
         if self.normalizer:
-            texts = pa.array([self.normalizer.normalize_str(t) for t in texts.to_pylist()], pa.string())
+            texts = pa.array([self._normalized(t) for t in texts.to_pylist()], pa.string())
+        # A text's own marks are spaces to the model.
+        texts = pc.replace_substring(texts, MARK, " ")
         if self.model.prefix:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
         found = Spans()
@@ -146,12 +160,27 @@ class PieceTokens(UnitTokens):
         found.first = np.searchsorted(found.starts, offsets)
         return found, found.hashes()
 
+    def _normalized(self, text: str) -> str:
+        own, other = self.normalizer.normalize_str(text), self.peer_normalizer.normalize(text)
+        if own.replace(" ", MARK) != other:
+            raise ValueError(f"the two libraries normalise {text[:80]!r} differently")
+        return own
+
+    def _with_bytes(self, unit: str) -> list[int]:
+        """A unigram model's ids of a marked unit, with unknown characters as their bytes."""
+        found, ids = self.tokenizer.encode(unit, add_special_tokens=False), []
+        for i, (start, end) in zip(found.ids, found.offsets):
+            ids += [self.byte_ids[b] for b in unit[start:end].encode()] if i == self.model.unknown else [i]
+        return ids
+
     def ids_of(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast([u.replace(" ", MARK) for u in units], add_special_tokens=False)]
-        if self.peer:
-            for unit, own, other in zip(units, ids, self.peer.encode(units, num_threads=1)):
-                if own != other:
-                    raise ValueError(f"the two libraries encode {unit[:80]!r} differently: {own[:20]} and {other[:20]}")
+        marked = [u.replace(" ", MARK) for u in units]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+        if self.byte_ids:
+            ids = [self._with_bytes(u) if self.model.unknown in x else x for u, x in zip(marked, ids)]
+        for unit, own, other in zip(units, ids, self.peer.encode(units, num_threads=1)):
+            if own != other:
+                raise ValueError(f"the two libraries encode {unit[:80]!r} differently: {own[:20]} and {other[:20]}")
         return np.fromiter((i for x in ids for i in x), np.uint32), np.array([len(x) for x in ids])
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
@@ -159,8 +188,17 @@ class PieceTokens(UnitTokens):
         sizes = self.text_sizes[ids]
         data = self.text_data[gather(self.text_starts[ids], sizes)].tobytes()
         ends = np.concatenate([[0], np.cumsum(sizes)])[bounds].tolist()
-        skip = int(self.model.prefix)
-        return [data[a + (skip if data[a : a + 1] == b" " else 0) : b].decode(errors="replace") for a, b in zip(ends, ends[1:])]
+        skipped = [self._leading_spaces(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+        return [data[a + skip : b].decode(errors="replace") for a, b, skip in zip(ends, ends[1:], skipped)]
+
+    def _leading_spaces(self, ids: np.ndarray) -> int:
+        """How many spaces at the start of decoded ids are not the text's: one, or one of each leading piece if the model trims texts."""
+        count = 0
+        for i in ids if self.model.prefix or self.model.trim else ():
+            count += int(self.spaced[i])
+            if self.text_sizes[i] > int(self.spaced[i]) or (count and not self.model.trim):
+                break
+        return count
 
 
 #: One encoder for each model file that this process has used.

@@ -1,11 +1,14 @@
+import itertools
 import random
+import struct
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from corpus import ODD, documents, folder, stored
 
 from netsift.llm import jobs
-from netsift.llm.pieces import decode_pieces, encode_pieces
+from netsift.llm.pieces import BYTE, CONTROL, NORMAL, UNKNOWN, PieceTokens, decode_pieces, encode_pieces
 
 MODEL = "piece_bpe_32k.model"
 
@@ -35,3 +38,44 @@ def test_stored_texts_survive(spark, peer, scale):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert encode_pieces(documents(spark, []), jobs.tokenizer_file(MODEL)).count() == 0
+
+
+def message(*fields):
+    """A protocol buffer message of (number, value) fields."""
+    out = b""
+    for number, value in fields:
+        if isinstance(value, float):
+            out += bytes([number << 3 | 5]) + struct.pack("<f", value)
+            continue
+        head, size = (number << 3, value) if isinstance(value, int) else (number << 3 | 2, len(value))
+        for n in (head, size):
+            while n > 127:
+                out, n = out + bytes([n & 127 | 128]), n >> 7
+            out += bytes([n])
+        out += b"" if isinstance(value, int) else value
+    return out
+
+
+def made_up_model(kind, fallback, trim, prefix):
+    """A small model file: a few letters and joined pieces, without a character map."""
+    pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL)]
+    pieces += [(f"<0x{b:02X}>", 0.0, BYTE) for b in range(256)] if fallback else []
+    usable = ["th", "▁t", "he", "▁the", "▁▁", "s>", "▁a", "an", "▁an", *"▁aehnst<>0x\n."]
+    pieces += [(text, -1.0 - i / 4, NORMAL) for i, text in enumerate(usable)]
+    listed = [(1, message((1, t.encode()), (2, score), (3, k))) for t, score, k in pieces]
+    return message(*listed, (2, message((3, kind), (35, int(fallback)))), (3, message((3, int(prefix)), (4, int(trim)))))
+
+
+@pytest.mark.parametrize("kind", [1, 2], ids=["unigram", "pairs"])
+def test_other_models_encode_and_decode_as_in_sentencepiece(tmp_path, kind):
+    draw = random.Random(2)
+    signs = ["the", "an", "a", " ", "   ", "\n", "<s>", "<0x0A>", "</s>", "<unk>", "é", "中", "😀", "▁", "t", "h", "e", "."]
+    texts = ["", " ", "  a  ", "é中 é"] + ["".join(draw.choice(signs) for _ in range(draw.randint(1, 20))) for _ in range(1500)]
+    for number, settings in enumerate(itertools.product([False, True], repeat=3)):
+        path = tmp_path / f"{number}.model"
+        path.write_bytes(made_up_model(kind, *settings))
+        peer, tokens = sentencepiece.SentencePieceProcessor(model_file=str(path)), PieceTokens(str(path))
+        ids, bounds = tokens.encode(pa.array(texts))
+        for text, a, b, decoded in zip(texts, bounds, bounds[1:], tokens.decode(ids, bounds)):
+            assert (settings, text, ids[a:b].tolist()) == (settings, text, peer.encode(text))
+            assert (settings, text, decoded) == (settings, text, peer.decode(ids[a:b].tolist()))
