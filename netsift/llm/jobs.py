@@ -81,7 +81,7 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages as web archives and report each record as read back from them."""
-    return read_archives(write_archives(_table(spark, tables_dir, "pages")), with_html=False).drop("url")
+    return read_archives(write_archives(_table(spark, tables_dir, "pages")), with_html=False).drop("url", "record_id")
 
 
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 An archive begins with a skippable frame that holds a compression dictionary.
 After it stands one frame per WARC record, so any record decodes alone. Pages
 with the same payload are stored once, and the others point to the first.
+Archives by other writers can be read as well, with all their record types.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import struct
 from collections.abc import Callable, Iterator
@@ -26,6 +28,7 @@ LEAST_REVISIT = 100
 READ_BYTES = 64 << 10
 PAGE_ID = "<urn:page:{}>"
 END = b"\r\n"
+ZSTD_START = b"\x28\xb5\x2f\xfd"
 
 
 def _head(first: str, fields: dict[str, object]) -> bytes:
@@ -103,11 +106,16 @@ def write_archives(pages: DataFrame) -> DataFrame:
     return write_table(rows.mapInArrow(_write(work_dir(spark, "archives")), "path string, records long"), work_dir(spark, "archive-list"))
 
 
+def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict:
+    """The dictionary of a leading frame, which may be compressed itself."""
+    return zstandard.ZstdCompressionDict(zstandard.ZstdDecompressor().decompressobj().decompress(data) if data.startswith(ZSTD_START) else data)
+
+
 def frames(source: object) -> Iterator[bytes]:
     """The content of each frame of an archive, with the dictionary of its leading frame."""
     start = source.read(8)
     magic, size = struct.unpack("<II", start) if len(start) == 8 else (0, 0)
-    dictionary = zstandard.ZstdCompressionDict(source.read(size)) if magic == DICTIONARY_FRAME else None
+    dictionary = _dictionary(source.read(size)) if magic == DICTIONARY_FRAME else None
     unpacker = zstandard.ZstdDecompressor(dict_data=dictionary)
     data = b"" if dictionary else start
     while data := data or source.read(READ_BYTES):
@@ -121,39 +129,66 @@ def frames(source: object) -> Iterator[bytes]:
 
 
 def _fields(head: bytes, version: str) -> dict[str, str]:
-    first, *lines = head.decode().split("\r\n")
+    first, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
     if not first.startswith(version):
         raise ValueError(f"expected {version}, found {first[:40]!r}")
-    return {k.lower(): v.strip() for k, v in (line.split(":", 1) for line in lines)}
+    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+
+
+def _page_id(name: str | None) -> int | None:
+    """The page that a record id names, if `write_archives` gave it."""
+    number = (name or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if name == PAGE_ID.format(number) else None
+
+
+def _digest_fits(stated: str, payload: bytes) -> bool:
+    """Whether a payload has its stated digest; digests of other kinds than SHA-256 and SHA-1 are not judged."""
+    kind, _, value = stated.partition(":")
+    if kind.lower() not in ("sha256", "sha1"):
+        return True
+    found = hashlib.new(kind.lower(), payload)
+    return value.lower() in (found.hexdigest(), base64.b32encode(found.digest()).decode().lower())
 
 
-def parse_record(data: bytes) -> dict:
-    """The page in a WARC record; raises ValueError if a header, length or digest is wrong."""
+def parse_record(data: bytes) -> dict | None:
+    """The page in a WARC record, or None for a record that is neither response nor revisit.
+
+    Raises ValueError if a header, length or digest is wrong. Lengths and
+    digests that a record does not state are taken from its payload, and are
+    null or as stated for revisits, which have none.
+    """
     head, _, rest = data.partition(END + END)
     warc = _fields(head, "WARC/1.")
-    length = int(warc["content-length"])
+    name, kind, length = warc.get("warc-record-id"), warc.get("warc-type"), int(warc["content-length"])
     if len(rest) != length + 4 or rest[length:] != END + END:
-        raise ValueError(f"{warc['warc-record-id']}: the block has another length than its header says")
-    http_head, _, payload = rest[:length].partition(END + END)
-    stated = int(_fields(http_head, "HTTP/1.")["content-length"])
-    digest = warc["warc-payload-digest"].removeprefix("sha256:")
-    revisit = warc["warc-type"] == "revisit"
-    if (payload or stated) and not revisit and (len(payload) != stated or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"{warc['warc-record-id']}: the payload has another length or digest than its header says")
-    page = lambda name: int(warc[name].removeprefix("<urn:page:").removesuffix(">"))
+        raise ValueError(f"{name}: the block has another length than its header says")
+    if kind not in ("response", "revisit"):
+        return None
+    http, payload = {}, rest[:length]
+    if payload and warc.get("content-type", "application/http").startswith("application/http"):
+        http_head, _, payload = payload.partition(END + END)
+        http = _fields(http_head.removesuffix(END), "HTTP/")
+    size, digest = http.get("content-length"), warc.get("warc-payload-digest", "")
+    if kind == "response":
+        # Cut or chunked payloads differ from what their server announced.
+        whole = "warc-truncated" not in warc and "transfer-encoding" not in http
+        if whole and (int(size or len(payload)) != len(payload) or not _digest_fits(digest, payload)):
+            raise ValueError(f"{name}: the payload has another length or digest than its header says")
+        size, digest = len(payload), hashlib.sha256(payload).hexdigest()
     return {
-        "page_id": page("warc-record-id"),
-        "payload_bytes": stated,
-        "payload_digest": digest,
-        "record_type": warc["warc-type"],
-        "refers_to": page("warc-refers-to") if revisit else None,
+        "page_id": _page_id(name),
+        "payload_bytes": None if size is None else int(size),
+        "payload_digest": digest.removeprefix("sha256:") or None,
+        "record_type": kind,
+        "refers_to": _page_id(warc.get("warc-refers-to")),
         "url": warc.get("warc-target-uri"),
-        "html": None if revisit else payload.decode(),
+        "record_id": name,
+        "html": payload.decode(errors="replace") if kind == "response" else None,
     }
 
 
 SCHEMA = pa.schema(
-    [("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()), ("html", pa.string())]
+    [("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()), ("record_id", pa.string()), ("html", pa.string())]
 )
 
 
@@ -166,22 +201,27 @@ def _read(names: list[str]) -> Callable:
                 count, held = 0, []
                 with open_file(path) as source:
                     for data in frames(source):
-                        held.append(parse_record(data))
                         count += 1
+                        if page := parse_record(data):
+                            held.append(page)
                         if len(held) == 200:
                             yield pa.RecordBatch.from_pylist(held, schema=schema)
                             held = []
                 if held:
                     yield pa.RecordBatch.from_pylist(held, schema=schema)
-                if count != expected:
+                if expected is not None and count != expected:
                     raise ValueError(f"{path} holds {count} records instead of {expected}")
 
     return run
 
 
 def read_archives(files: DataFrame, with_html: bool = True) -> DataFrame:
-    """One row per record of the listed archives: page_id, payload_bytes, payload_digest,
-    record_type (response or revisit), refers_to, url and, if asked for, html (null for revisits)."""
+    """One row per response or revisit in the listed archives (path, records; null if their number is unknown).
+
+    Returns page_id and refers_to (null for records that `write_archives` did
+    not name), payload_bytes, payload_digest, record_type, url, record_id and, if
+    asked for, html (null for revisits; bytes that are no UTF-8 become U+FFFD).
+    """
     names = [n for n in SCHEMA.names if with_html or n != "html"]
     types = {pa.int64(): "long", pa.string(): "string"}
     schema = ", ".join(f"{n} {types[SCHEMA.field(n).type]}" for n in names)

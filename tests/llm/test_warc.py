@@ -1,7 +1,10 @@
+import base64
 import hashlib
 import io
+import struct
 
 import pytest
+import zstandard
 from corpus import folder, stored
 
 from netsift.llm import jobs
@@ -44,3 +47,38 @@ def test_damaged_records_are_refused():
             parse_record(damaged)
     with pytest.raises(Exception):
         list(frames(io.BytesIO(b"\x28\xb5\x2f\xfd\x00")))
+
+
+def test_archives_by_other_writers(spark, tmp_path):
+    # A made-up archive: other record types, foreign ids, missing lengths and a compressed dictionary.
+    body = b"<p>caf\xe9</p>" * 20
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+    def record(kind, block, *fields):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}-{len(block)}>", *fields, f"Content-Length: {len(block)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    records = [
+        record("warcinfo", b"software: made up\r\n", "Content-Type: application/warc-fields"),
+        record("request", b"GET / HTTP/1.1\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+        record("response", b"HTTP/1.1 200 OK\r\nX-Long: a\r\n b\r\n\r\n" + body, f"WARC-Payload-Digest: {sha1}", "Content-Type: application/http"),
+        record("response", b"example.org. 60 IN A 192.0.2.1", "Content-Type: text/dns"),
+        record("revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n", f"WARC-Payload-Digest: {sha1}", "WARC-Refers-To: <urn:uuid:first>"),
+        record("revisit", b""),
+        record("metadata", b"", "Content-Type: application/warc-fields"),
+    ]
+    dictionary = zstandard.ZstdCompressionDict(b"HTTP/1.1 200 OK WARC-Record-ID Content-Length " * 20)
+    packed, packer = zstandard.compress(dictionary.as_bytes()), zstandard.ZstdCompressor(dict_data=dictionary)
+    path = tmp_path / "foreign.warc.zst"
+    path.write_bytes(struct.pack("<II", 0x184D2A5D, len(packed)) + packed + b"".join(map(packer.compress, records)))
+    rows = read_archives(spark.createDataFrame([(str(path), None)], "path string, records long")).collect()
+    dns = b"example.org. 60 IN A 192.0.2.1"
+    assert [tuple(r)[:5] for r in rows] == [
+        (None, len(body), hashlib.sha256(body).hexdigest(), "response", None),
+        (None, len(dns), hashlib.sha256(dns).hexdigest(), "response", None),
+        (None, None, sha1, "revisit", None),
+        (None, None, None, "revisit", None),
+    ]
+    assert rows[0].html == body.decode(errors="replace") and rows[0].record_id.startswith("<urn:uuid:response")
+    with pytest.raises(ValueError):
+        parse_record(records[2].replace(b"<p>", b"<b>"))
