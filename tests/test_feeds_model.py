@@ -1,5 +1,6 @@
 """Jobs over collector events, both feeds and port changes, checked against the row model."""
 
+import gzip
 import re
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from netsift.config import DEFAULT_CONFIG
 from netsift.operators.reports import port_outages
 from netsift.plans import jobs
+from netsift.sinks.text_reports import write_blocks, write_lines
 
 SCORES = ["template_id", "frequency", "novelty_score", "event_weight", "correlation_id", "correlation_score", "importance_score", "label"]
 
@@ -127,3 +129,14 @@ def test_text_files_of_a_run_hold_the_reported_lines(spark, scale, lines):
     folder = got.inputFiles()[0].rsplit("/rows/", 1)[0]
     text = [r.value for r in spark.read.text(folder + "/text").select("value").collect()]
     assert Counter(t for t in text if t and t[0] != "#") == Counter(f"{r.name} = {r.value}" for r in rows)
+
+
+def test_text_reports_are_small_files_in_line_order(spark, tmp_path):
+    ids = spark.range(1, 20_001, numPartitions=4)
+    write_lines(ids.select(F.col("id").alias("line_number"), F.concat(F.lit("host = switch "), "id").alias("line")), f"{tmp_path}/lines")
+    write_blocks(ids.select(F.col("id").alias("seq"), F.concat(F.lit("# line "), "id", F.lit("\nhost = switch "), "id").alias("block")), f"{tmp_path}/blocks")
+    wanted = {"lines": [f"host = switch {i}" for i in range(1, 20_001)], "blocks": [t for i in range(1, 20_001) for t in (f"# line {i}", f"host = switch {i}")]}
+    for name, text in wanted.items():
+        files = sorted((tmp_path / name).glob("part-*"))
+        assert [t for file in files for t in gzip.decompress(file.read_bytes()).decode().splitlines()] == text
+        assert 3 * sum(file.stat().st_size for file in files) < sum(len(t) + 1 for t in text)
