@@ -25,13 +25,10 @@ from netsift.session import materialized
 GROUP = 50_000
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, end: int = 0, capacity: int = 2048) -> DataFrame:
-    """The token ids of each document's text and the id `end`, cut only where they exceed `capacity`.
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
-    Returns doc_id, piece (from 0), start (ids of the document before it),
-    length, ids_crc32 (of the ids as little-endian unsigned 32-bit numbers) and
-    ids. A null or empty text is one piece with the end id alone.
-    """
+
+def _tokenised(tokenizer: str, end: int, capacity: int) -> Callable:
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
 
@@ -48,7 +45,17 @@ def token_pieces(documents: DataFrame, tokenizer: str, end: int = 0, capacity: i
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
+    return run
+
+
+def token_pieces(documents: DataFrame, tokenizer: str, end: int = 0, capacity: int = 2048) -> DataFrame:
+    """The token ids of each document's text and the id `end`, cut only where they exceed `capacity`.
+
+    Returns doc_id, piece (from 0), start (ids of the document before it),
+    length, ids_crc32 (of the ids as little-endian unsigned 32-bit numbers) and
+    ids. A null or empty text is one piece with the end id alone.
+    """
+    return documents.select("doc_id", "text").mapInArrow(_tokenised(tokenizer, end, capacity), PIECES)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -155,8 +162,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int = 0, capacity:
     tasks that tokenise them, so that the ids are written once; without, all
     tasks' pieces are dealt into large groups, which leaves fewer gaps.
     """
-    pieces = token_pieces(documents, tokenizer, end, capacity)
     if not with_ids:
-        return pack_pieces(pieces.drop("ids"), capacity)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
-    return pieces.mapInArrow(_packed(capacity, pieces.columns, GROUP // 4), schema)
+        return pack_pieces(token_pieces(documents, tokenizer, end, capacity).drop("ids"), capacity)
+    tokenised = _tokenised(tokenizer, end, capacity)
+    packed = _packed(capacity, [column.split()[0] for column in PIECES.split(", ")], GROUP // 4)
+    # One step for both, so that a task needs one Python process and the ids stay in it.
+    return documents.select("doc_id", "text").mapInArrow(lambda batches: packed(tokenised(batches)), f"{PIECES}, sequence_id long, offset long")
