@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsift.functions.time import epoch_seconds
+from netsift.session import keep_where
 
 
 def late_lines(events: DataFrame, min_delay_seconds: int = 60) -> DataFrame:
@@ -20,11 +21,8 @@ def late_lines(events: DataFrame, min_delay_seconds: int = 60) -> DataFrame:
     when late, negative when the header runs ahead. Rows without a valid
     header time are left out."""
     delay = epoch_seconds(F.col("received_at")) - F.col("event_epoch")
-    return (
-        events.withColumn("delay_seconds", delay)
-        .filter(F.abs(F.col("delay_seconds")) > min_delay_seconds)
-        .select("seq", "host", "template_id", "timestamp", "received_at", "delay_seconds")
-    )
+    late = keep_where(events.withColumn("delay_seconds", delay), F.abs(F.col("delay_seconds")) > min_delay_seconds)
+    return late.select("seq", "host", "template_id", "timestamp", "received_at", "delay_seconds")
 
 
 def repeated_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

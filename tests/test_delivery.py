@@ -6,11 +6,13 @@ from collections import defaultdict
 import duckdb
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 import model
-from netsift.operators import reports
+from netsift.operators import delivery, reports
 from netsift.operators.correlate import cluster_keys
 from netsift.plans import jobs
+from netsift.plans.pipeline import typed_events
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -47,6 +49,18 @@ def test_late_lines(spark, stored):
     assert got == want
 
 
+def test_late_lines_read_each_header_once(spark):
+    """A filter would run the header's pattern again for every part of the time that it compares."""
+    lines = spark.range(5).select(
+        F.col("id").alias("seq"), F.lit("2024-01-01").cast("timestamp_ntz").alias("received_at"),
+        F.concat(F.lit("<13>Jan 01 00:00:0"), "id", F.lit(" sw-1 PORT: made up for the test")).alias("value"),
+    )
+    typed = typed_events(lines, keep=("received_at",))
+    plan = delivery.late_lines(typed)._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_replace" in plan
+    assert not [step for step in plan.splitlines() if "Filter" in step and "regexp_replace" in step]
+
+
 def test_host_case_variants(spark, stored):
     tables, rows = stored
     per_host = defaultdict(list)
